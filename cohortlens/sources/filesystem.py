@@ -1,0 +1,64 @@
+"""Small file operations on whatever file system Spark is configured for (HDFS, object stores, local)."""
+
+from dataclasses import dataclass
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder as Spark sees it."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything lies here."""
+        filesystem, path = self._resolve()
+        return filesystem.exists(path)
+
+    def is_folder(self) -> bool:
+        """Whether this is a folder rather than a file. Fails if it is neither."""
+        filesystem, path = self._resolve()
+        return filesystem.getFileStatus(path).isDirectory()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        filesystem, path = self._resolve()
+        if not filesystem.exists(path):
+            return []
+        statuses = filesystem.listStatus(path)
+        return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
+
+    def stamp(self) -> str:
+        """A text that changes when files here are added, dropped or rewritten."""
+        filesystem, path = self._resolve()
+        content = filesystem.getContentSummary(path)
+        modified = filesystem.getFileStatus(path).getModificationTime()
+        return f"{self.path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
+
+    def write_text(self, text: str) -> None:
+        """Create a small file. Fails if it exists."""
+        filesystem, path = self._resolve()
+        stream = filesystem.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        filesystem, path = self._resolve()
+        stream = filesystem.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

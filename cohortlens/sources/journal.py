@@ -1,0 +1,37 @@
+"""Remembering which stages of a long run have finished."""
+
+import logging
+from collections.abc import Callable, Sequence
+
+from cohortlens.sources.filesystem import Location
+from cohortlens.sources.tables import Versions
+
+logger = logging.getLogger(__name__)
+
+
+class RunJournal:
+    """Goes on with the last run if it is unfinished and had the same inputs; otherwise begins a new one."""
+
+    def __init__(self, location: Location, inputs: Sequence[Location]):
+        runs = Versions(location)
+        stamp = "\n".join(source.stamp() for source in inputs)
+        last = next(iter(runs.live()), None)
+        if last is None or (last / "finished").exists() or (last / "inputs").read_text() != stamp:
+            with runs.publish() as last:
+                (last / "inputs").write_text(stamp)
+        self._folder = last
+
+    def run(self, *stages: Callable[[], object]) -> None:
+        """Call the stages in turn, skipping those that this run has finished. A stage is known by its name."""
+        for stage in stages:
+            marker = self._folder / f"{stage.__name__}.done"
+            if marker.exists():
+                logger.info("Stage %s has already finished.", stage.__name__)
+                continue
+            stage()
+            marker.write_text("")
+            logger.info("Stage %s finished.", stage.__name__)
+
+    def finish(self) -> None:
+        """Close the run, so that the next one starts afresh."""
+        (self._folder / "finished").write_text("")

@@ -1,0 +1,122 @@
+"""Parquet tables that stay readable while they are replaced or updated.
+
+Every write goes to a new numbered folder, which counts only once a marker file has been put into it. A write
+that fails therefore leaves the earlier state untouched. One writer at a time is assumed.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cohortlens.sources.filesystem import Location
+
+# After this many upserts a table is rewritten as one snapshot, which keeps reading cheap.
+MAX_CHANGE_SETS = 16
+
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_VERSION_NAME = re.compile(rf"\d+-({_SNAPSHOT}|{_CHANGES})")
+_MARKER = "_COMMITTED"
+
+
+class Versions:
+    """The numbered folders of one table, model or index."""
+
+    def __init__(self, root: Location):
+        self.root = root
+
+    @contextmanager
+    def publish(self, kind: str = _SNAPSHOT) -> Iterator[Location]:
+        """Hand out a new folder to fill; it becomes visible if the block ends without an error."""
+        last = max((int(name.partition("-")[0]) for name in self._names()), default=0)
+        folder = self.root / f"{last + 1:010d}-{kind}"
+        yield folder
+        (folder / _MARKER).write_text("")
+
+    def live(self) -> list[Location]:
+        """The newest complete snapshot, then the complete change sets after it; empty before any write."""
+        folders: list[Location] = []
+        for name in reversed(self._names()):
+            if (self.root / name / _MARKER).exists():
+                folders.insert(0, self.root / name)
+                if name.endswith(_SNAPSHOT):
+                    break
+        return folders
+
+    def require_live(self) -> list[Location]:
+        """Like ``live``, but fails before any write."""
+        folders = self.live()
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been stored at {self.root.path}.")
+        return folders
+
+    def superseded(self) -> list[Location]:
+        """Folders that new readers no longer need. They are never deleted here: old readers may use them."""
+        snapshot = self.require_live()[0]
+        folders = (self.root / name for name in self._names())
+        return [folder for folder in folders if folder.path < snapshot.path]
+
+    def _names(self) -> list[str]:
+        return [name for name in self.root.names() if _VERSION_NAME.fullmatch(name)]
+
+
+class StoredTable:
+    """A table in a folder. ``key`` names the non-null columns that identify a row for ``upsert``."""
+
+    def __init__(self, location: Location, key: Sequence[str] = ()):
+        self.key = list(key)
+        self.versions = Versions(location)
+        self._spark = location.spark
+        self._schema: StructType | None = None
+
+    def exists(self) -> bool:
+        """Whether a write has ever completed."""
+        return bool(self.versions.live())
+
+    def read(self) -> DataFrame:
+        """The rows as of now; later writes do not affect the returned DataFrame."""
+        snapshot, *change_sets = self.versions.require_live()
+        rows = self._scan([snapshot])
+        if not change_sets:
+            return rows
+        key = self._require_key()
+        changes = self._scan(change_sets)
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("_file"))
+        newest = (
+            changes.withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where(F.col("_age") == 1)
+            .select(*rows.columns)
+        )
+        return newest.unionByName(rows.join(changes.select(*key), key, "left_anti"))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Create or replace the table, and return its rows as read back."""
+        with self.versions.publish() as folder:
+            rows.write.parquet(folder.path)
+        self._schema = rows.schema
+        return self._scan([folder])
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert ``rows``, one per key, replacing stored rows of the same key. Only ``rows`` are written."""
+        self._require_key()
+        earlier = len(self.versions.live())
+        if not earlier:
+            self.replace(rows)
+            return
+        with self.versions.publish(_CHANGES) as folder:
+            rows.write.parquet(folder.path)
+        if earlier >= MAX_CHANGE_SETS:
+            self.replace(self.read())
+
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+        reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _require_key(self) -> list[str]:
+        if not self.key:
+            raise ValueError(f"Open {self.versions.root.path} with its key columns to write or read upserts.")
+        return self.key

@@ -1,0 +1,39 @@
+"""The shared folder that holds checkpoints and the output of jobs that were given no folder of their own."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortlens.sources.filesystem import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="cohortlens-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return Location(spark, folder)
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
+    """The caller's output folder, or else a fresh one in the shared folder."""
+    if output_dir is not None:
+        return Location(spark, output_dir)
+    return shared_folder(spark) / f"output-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
