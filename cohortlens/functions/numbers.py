@@ -1,6 +1,7 @@
 """Parsing and arithmetic that never raise on bad input."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def coarsen(value: Column, bits: int) -> Column:
     return scaled - (scaled - bounded)
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of finite doubles. Unlike ``lit``, it takes one call to the JVM, not one per element."""
+    return F.expr(f"cast(array({', '.join(f'{value!r}D' for value in values)}) as array<double>)")
+
+
 def stable_mean(values: Column) -> Column:
     """Mean of a short array, null if it is empty.
 

@@ -10,14 +10,12 @@ from cohortlens.clinical import EMBEDDING_DIM
 
 def vector_problem(vector: Column, dim: int = EMBEDDING_DIM) -> Column:
     """Why a vector cannot be searched, or null if it can."""
-    largest, smallest = F.array_max(vector), F.array_min(vector)
-    # array_contains gives null when it finds no match but meets a null. Unlike exists(), it is compiled.
-    has_gap = ~F.array_contains(vector, F.lit(math.nan).cast("float")).eqNullSafe(False)
+    all_finite = F.forall(vector, lambda element: F.abs(element) < math.inf)
     return (
         F.when(vector.isNull(), "null_vector")
         .when(F.size(vector) != dim, "wrong_length")
-        .when(has_gap | (largest == math.inf) | (smallest == -math.inf), "not_finite")
-        .when((F.get(vector, 0) == 0) & (largest == smallest), "zero_vector")
+        .when(~all_finite.eqNullSafe(True), "not_finite")
+        .when(F.forall(vector, lambda element: element == 0), "zero_vector")
     )
 
 
@@ -39,5 +37,16 @@ def fingerprint(vector: Column) -> Column:
 
 def euclidean_distance(left: Column, right: Column) -> Column:
     """Straight-line distance between two vectors of equal length."""
-    differences = F.zip_with(left, right, lambda a, b: a - b)
-    return F.sqrt(F.aggregate(differences, F.lit(0.0), lambda total, gap: total + gap * gap))
+    return length(F.zip_with(as_doubles(left), as_doubles(right), lambda a, b: a - b))
+
+
+def cosine_distance(left: Column, right: Column) -> Column:
+    """One minus the cosine similarity of two vectors in the same row; null if one is all zero."""
+    products = F.zip_with(as_doubles(left), as_doubles(right), lambda a, b: a * b)
+    dot = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return 1 - F.try_divide(dot, length(left) * length(right))
+
+
+def length(vector: Column) -> Column:
+    """A vector's Euclidean length."""
+    return F.sqrt(F.aggregate(as_doubles(vector), F.lit(0.0), lambda total, element: total + element * element))

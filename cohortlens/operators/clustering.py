@@ -39,7 +39,8 @@ def cluster_patients(
     arranged = usable.repartition(partitions, "patient_id").sortWithinPartitions("patient_id")
     points = materialize(with_direction(arranged, "features"))
 
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_PASSES, tol=TOLERANCE, predictionCol="cluster_id")
+    # MLlib's block solver fails when there are fewer distinct vectors than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_PASSES, tol=TOLERANCE, solver="row", predictionCol="cluster_id")
     members = kmeans.fit(points).transform(points) if size else points.withColumn("cluster_id", F.lit(0))
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     summaries = members.groupBy("cluster_id").agg(centre, F.count("*").alias("cluster_size"), *aggregates)

@@ -68,7 +68,7 @@ def answer_resumably(
 
     for instalment in _instalments(materialize(pending), policy.prompts_per_instalment):
         table.upsert(_ask(instalment, questions, provider, policy))
-    replies = salted_join(requests.select("patient_id", "request_key"), table.read(), ["request_key"], ["patient_id"])
+    replies = salted_join(requests.select("patient_id", "request_key"), table.read(), ["request_key"])
     return _with_answers(patients, replies, questions)
 
 

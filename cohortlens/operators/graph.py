@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         tasks = math.ceil(pointers.count() / rows_per_task)
         merged = materialize(pointers.distinct().repartition(tasks, "node").mapInArrow(_merge_pointers, pointers.schema))
         parents = merged.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next_root"))
-        jumped = salted_join(merged, parents, ["root"], ["node"], "left")
+        jumped = salted_join(merged, parents, ["root"], "left")
         pointers = materialize(jumped.select("node", F.coalesce("next_root", "root").alias("root")))
     return pointers
 
@@ -59,7 +59,7 @@ def spread_labels(links: DataFrame, start: float, steps: int = SPREAD_STEPS) ->
             F.count("label").cast("int").alias("labelled_neighbors"),
         )
     )
-    open_links = SaltedRows(materialize(links.where(F.col("label").isNull())), ["neighbor_id"], ["patient_id"])
+    open_links = SaltedRows(materialize(links.where(F.col("label").isNull())), ["neighbor_id"])
 
     scores = patients.withColumn("spread_score", F.lit(start))
     for step in range(1, steps + 1):

@@ -26,7 +26,7 @@ def impute_medians(registry: DataFrame, measured: DataFrame, scope: Sequence[str
     medians = _two_pass_medians(patients, scope)
     registered = patients.where("_registered")
     if scope:
-        registered = salted_join(registered, medians, scope, ["patient_id"], "left")
+        registered = salted_join(registered, medians, scope, "left")
     else:
         registered = registered.withColumns(
             {name: F.lit(median).cast("double") for name, median in medians.first().asDict().items()}

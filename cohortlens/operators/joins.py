@@ -15,16 +15,16 @@ MAX_HOT_KEYS = 10_000
 class SaltedRows:
     """The many side of a many-to-few join, with each hot key split into parts of one task's size.
 
-    Keys are counted once, on construction, so ``rows`` should be cheap to read twice. ``spread_by`` names the
-    columns that tell a key's rows apart; hashing them keeps a row in the same part when a task is retried.
+    Keys are counted once, on construction, so ``rows`` should be a table or a checkpoint. A row's part follows
+    from the partition it is read from. That splits even identical rows, and a retried task chooses the same parts.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         self._hot = _hot_keys(rows, self._keys)
         self._rows = rows
         if self._hot is not None:
-            salt = F.pmod(F.xxhash64(*spread_by), F.col("_parts"))
+            salt = F.pmod(F.spark_partition_id(), F.col("_parts"))
             self._rows = self._with_parts(rows).withColumn("_salt", salt).drop("_parts")
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -39,11 +39,9 @@ class SaltedRows:
         return rows.join(F.broadcast(self._hot), self._keys, "left").fillna({"_parts": 1})
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``lookup`` once; see ``SaltedRows``."""
-    return SaltedRows(rows, keys, spread_by).join(lookup, how)
+    return SaltedRows(rows, keys).join(lookup, how)
 
 
 def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:

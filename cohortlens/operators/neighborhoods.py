@@ -27,10 +27,13 @@ MAX_ALERTS = 500
 # The wording shown with every alert, flagged or not.
 ALERT_SUMMARY = "Neighbor evidence supports elevated risk"
 
+# Every task of a draw hands its own first rows, vectors included, to one last task; this bounds what that receives.
+_MAX_DRAW_TASKS = 8_192
+
 
 def draw_patients(embeddings: DataFrame, count: int, seed: int = SEED) -> DataFrame:
     """A repeatable random draw of ``count`` patients with usable vectors, in the order drawn."""
-    usable = embeddings.where(is_usable(F.col("embedding")))
+    usable = embeddings.where(is_usable(F.col("embedding"))).coalesce(_MAX_DRAW_TASKS)
     return usable.orderBy(draw_order(F.col("patient_id"), seed), "patient_id").limit(count)
 
 

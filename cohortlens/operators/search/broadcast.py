@@ -1,7 +1,7 @@
 """Exact search when one side is small: it goes to every task, and the other side is read once.
 
-Queries have the columns query_id and embedding. The base has neighbor_id, any payload, and embedding. The
-caller has checked the size of the side that is broadcast.
+Queries have the columns query_id and embedding. The base has neighbor_id, any payload, and embedding. The small
+side comes as an Arrow table, which the caller collects after checking its size.
 """
 
 from collections.abc import Iterator
@@ -9,18 +9,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from cohortlens.operators.ranks import first_rows
-from cohortlens.operators.search.kernel import as_matrix, best_matches, hit_table, ranks_within, unit_rows
+from cohortlens.operators.search.kernel import (
+    LARGEST_DISTANCE,
+    as_matrix,
+    best_matches,
+    hit_table,
+    ranks_within,
+    unit_rows,
+)
 
 # Each scan task emits k rows per query, so this bounds the rows that meet in one query's final merge.
 MAX_SCAN_TASKS = 32_768
 
 
-def hit_schema(queries: DataFrame, base: DataFrame, ranked: bool = False) -> StructType:
+def hit_schema(queries: StructType, base: StructType, ranked: bool = False) -> StructType:
     """query_id, the base's columns without the vector, distance and, if ``ranked``, hit_rank."""
-    given = [queries.schema["query_id"], *(field for field in base.schema if field.name != "embedding")]
+    given = [queries["query_id"], *(field for field in base if field.name != "embedding")]
     schema = StructType([StructField(field.name, field.dataType) for field in given]).add("distance", DoubleType())
     return schema.add("hit_rank", IntegerType()) if ranked else schema
 
@@ -30,37 +38,42 @@ def keep_best(candidates: DataFrame, k: int, query_id: str = "query_id") -> Data
     return first_rows(candidates, [query_id], ["distance", "neighbor_id"], k, rank="hit_rank")
 
 
-def search_few_queries(queries: DataFrame, base: DataFrame, k: int) -> DataFrame:
+def search_few_queries(queries: pa.Table, base: DataFrame, k: int) -> DataFrame:
     """Broadcast the queries. Every task keeps their running best over its share of the base."""
-    collected = queries.toArrow()
-    shared = base.sparkSession.sparkContext.broadcast((collected["query_id"], as_matrix(collected["embedding"])))
+    spark, schema = base.sparkSession, hit_schema(from_arrow_schema(queries.schema), base.schema)
+    if not queries.num_rows:
+        return keep_best(spark.createDataFrame([], schema), k)
+    shared = spark.sparkContext.broadcast((queries["query_id"].combine_chunks(), as_matrix(queries["embedding"])))
     order = [(column, "ascending") for column in ("query_id", "distance", "neighbor_id")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, query_matrix = shared.value
         query_vectors = unit_rows(query_matrix)
-        best = None
+        best, reach = None, np.full(len(query_vectors), LARGEST_DISTANCE)
         for batch in batches:
             block = pa.table(batch).sort_by("neighbor_id")
-            rows, found, distance = best_matches(query_vectors, unit_rows(as_matrix(block["embedding"])), k)
+            base_vectors = unit_rows(as_matrix(block["embedding"]))
+            rows, found, distance = best_matches(query_vectors, base_vectors, k, max_distance=reach)
             # Until the end, query_id holds the query's row number.
             hits = hit_table(pa.array(rows), block.drop_columns("embedding").take(found), distance)
             if best is not None:
                 hits = pa.concat_tables([best, hits]).sort_by(order)
-                hits = hits.take(np.flatnonzero(ranks_within(hits["query_id"].to_numpy()) <= k))
-            best = hits
+            ranks = ranks_within(hits["query_id"].to_numpy())
+            best, last = hits.take(np.flatnonzero(ranks <= k)), hits.take(np.flatnonzero(ranks == k))
+            reach[last["query_id"].to_numpy()] = last["distance"].to_numpy()
         if best is not None:
             yield from best.set_column(0, "query_id", query_ids.take(best["query_id"])).to_batches()
 
-    return keep_best(base.coalesce(MAX_SCAN_TASKS).mapInArrow(scan, hit_schema(queries, base)), k)
+    return keep_best(base.coalesce(MAX_SCAN_TASKS).mapInArrow(scan, schema), k)
 
 
-def search_small_base(queries: DataFrame, base: DataFrame, k: int) -> DataFrame:
+def search_small_base(queries: DataFrame, base: pa.Table, k: int) -> DataFrame:
     """Broadcast the base. Every task answers its own queries in full, so nothing needs merging."""
-    collected = base.toArrow().sort_by("neighbor_id")
-    shared = base.sparkSession.sparkContext.broadcast(
-        (collected.drop_columns("embedding"), as_matrix(collected["embedding"]))
-    )
+    spark, schema = queries.sparkSession, hit_schema(queries.schema, from_arrow_schema(base.schema), ranked=True)
+    if not base.num_rows:
+        return spark.createDataFrame([], schema)
+    ordered = base.sort_by("neighbor_id")
+    shared = spark.sparkContext.broadcast((ordered.drop_columns("embedding"), as_matrix(ordered["embedding"])))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         neighbors, base_matrix = shared.value
@@ -70,4 +83,4 @@ def search_small_base(queries: DataFrame, base: DataFrame, k: int) -> DataFrame:
             hits = hit_table(batch["query_id"].take(rows), neighbors.take(found), distance)
             yield from hits.append_column("hit_rank", pa.array(ranks_within(rows))).to_batches()
 
-    return queries.mapInArrow(answer, hit_schema(queries, base, ranked=True))
+    return queries.mapInArrow(answer, schema)

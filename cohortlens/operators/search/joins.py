@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortlens.clinical import EMBEDDING_DIM
 from cohortlens.functions.vectors import is_usable
-from cohortlens.operators.search.broadcast import hit_schema, search_few_queries, search_small_base
+from cohortlens.operators.search.broadcast import search_few_queries, search_small_base
 from cohortlens.operators.search.cells import Cells
 from cohortlens.operators.search.kernel import as_matrix, unit_rows
 from cohortlens.operators.search.partitioned import CellIndex, sample_rows
@@ -20,8 +21,9 @@ from cohortlens.settings import BROADCAST_VECTORS
 from cohortlens.sources.filesystem import Location
 from cohortlens.sources.tables import Versions
 
-# Up to this many queries, broadcasting them is so cheap that the base is not even counted.
+# Up to this many queries, broadcasting them is so cheap that nothing is counted first.
 FEW_QUERIES = 2_048
+_MIN_QUERIES_PER_TASK = 256
 
 # An approximate index is tuned on this many of its own vectors to find this share of their true neighbours.
 TUNING_QUERIES = 512
@@ -41,30 +43,26 @@ def nearest(
     """Exactly the ``k`` nearest base rows of every query, or all if there are fewer. Ids must be unique."""
     _check_k(k)
     spark = base.sparkSession
-    is_self_join = queries is base
-    queries, base = _as_queries(queries, query_id, dim), _as_base(base, base_id, payload, dim)
-
     limit = BROADCAST_VECTORS.of(spark)
+    query_vectors, base_vectors = _as_queries(queries, query_id, dim), _as_base(base, base_id, payload, dim)
+
+    few_queries = None if queries is base else _all_rows_up_to(query_vectors, min(FEW_QUERIES, limit))
+    if few_queries is not None:
+        return _as_hits(search_few_queries(few_queries, base_vectors, k), query_id)
+
+    # Counting unusable rows too still bounds the size, and reads no vector.
     query_count = _count_up_to(queries, limit + 1)
-    if is_self_join:
-        base_count = query_count
-    elif query_count > min(FEW_QUERIES, limit):
-        base_count = _count_up_to(base, limit + 1)
+    base_count = query_count if queries is base else _count_up_to(base, limit + 1)
+    if min(query_count, base_count) > limit:
+        hits = CellIndex.build(base_vectors, k).search_exactly(query_vectors)
+    elif query_count <= limit < base_count:
+        hits = search_few_queries(query_vectors.toArrow(), base_vectors, k)
     else:
-        base_count = limit + 1
-
-    if query_count == 0 or base_count == 0:
-        hits = spark.createDataFrame([], hit_schema(queries, base, ranked=True))
-    elif min(query_count, base_count) > limit:
-        hits = CellIndex.build(base, k).search_exactly(queries)
-    elif query_count < base_count:
-        hits = search_few_queries(queries, base, k)
-    elif query_count > limit:
-        hits = search_small_base(queries, base, k)
-    else:
-        # So few queries fill only a file or two, yet are enough work for all cores.
-        tasks = min(spark.sparkContext.defaultParallelism, 1 + query_count // 256)
-        hits = search_small_base(queries.repartition(tasks, "query_id"), base, k)
+        if query_count <= limit:
+            # So few queries fill only a file or two, yet are enough work for many cores.
+            tasks = min(spark.sparkContext.defaultParallelism, 1 + query_count // _MIN_QUERIES_PER_TASK)
+            query_vectors = query_vectors.repartition(tasks, "query_id")
+        hits = search_small_base(query_vectors, base_vectors.toArrow(), k)
     return _as_hits(hits, query_id)
 
 
@@ -155,7 +153,7 @@ def _probes_for_recall(index: CellIndex, recall: float) -> int:
     if size <= 1:
         return 1
     sample = sample_rows(index.vectors, size, TUNING_QUERIES, "tuning").rename_columns(["query_id", "embedding"])
-    hits = search_few_queries(index.vectors.sparkSession.createDataFrame(sample), index.vectors, index.k + 1)
+    hits = search_few_queries(sample, index.vectors, index.k + 1)
     truth = drop_self_matches(hits, index.k, "query_id").select("query_id", "cell").toArrow()
 
     similarity = unit_rows(as_matrix(sample["embedding"])) @ index.cells.centres.T
@@ -169,6 +167,14 @@ def _check_k(k: int) -> None:
         raise ValueError(f"A search needs k of at least 1, not {k}.")
 
 
+def _all_rows_up_to(rows: DataFrame, limit: int) -> pa.Table | None:
+    """All rows, or None if there are more than ``limit``."""
+    taken = rows.take(limit + 1)
+    if len(taken) > limit:
+        return None
+    return pa.Table.from_pylist([row.asDict() for row in taken], to_arrow_schema(rows.schema))
+
+
 def _count_up_to(rows: DataFrame, limit: int) -> int:
     """The number of rows, or ``limit`` if there are more; reads only as many partitions as that takes."""
     return len(rows.select().take(limit))

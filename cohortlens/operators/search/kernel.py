@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 DISTANCE_DECIMALS = 9
+LARGEST_DISTANCE = 2.0
 
 # Similarities computed at once, and pairs measured at once. Both bound a task's working memory.
 _SCREENED_PAIRS = 1 << 22
@@ -99,7 +100,7 @@ def _measure(queries: np.ndarray, base: np.ndarray, query_rows: np.ndarray, base
     similarity = np.empty(len(query_rows))
     for pairs in _pieces(np.arange(len(query_rows)), _MEASURED_PAIRS):
         similarity[pairs] = np.einsum("ij,ij->i", queries[query_rows[pairs]], base[base_rows[pairs]])
-    return np.round(np.clip(1 - similarity, 0, 2), DISTANCE_DECIMALS)
+    return np.round(np.clip(1 - similarity, 0, LARGEST_DISTANCE), DISTANCE_DECIMALS)
 
 
 def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:

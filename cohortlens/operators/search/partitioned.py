@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.functions.draws import uniform
 from cohortlens.functions.vectors import fingerprint
@@ -22,7 +23,7 @@ from cohortlens.operators.joins import salted_join
 from cohortlens.operators.ranks import first_rows
 from cohortlens.operators.search.broadcast import hit_schema, keep_best
 from cohortlens.operators.search.cells import Cells, angle, nearest_centre, place_centres, row_slices
-from cohortlens.operators.search.kernel import Block, as_matrix, best_matches, hit_table, unit_rows
+from cohortlens.operators.search.kernel import LARGEST_DISTANCE, Block, as_matrix, best_matches, hit_table, unit_rows
 from cohortlens.settings import VECTORS_PER_TASK
 from cohortlens.sources.workspace import materialize
 
@@ -36,7 +37,6 @@ SAMPLE_PER_CELL = 32
 FIRST_PROBES = 4
 
 MAX_TASKS = 100_000
-_LARGEST_DISTANCE = 2.0
 
 CellChoice = Callable[..., np.ndarray]
 
@@ -83,13 +83,13 @@ class CellIndex:
     def _per_distinct_vector(self, queries: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Search once for each distinct vector, and hand the hits to all queries that have it."""
         if not self.cells.sizes.any():
-            return queries.sparkSession.createDataFrame([], hit_schema(queries, self._base, ranked=True))
+            return queries.sparkSession.createDataFrame([], hit_schema(queries.schema, self._base_schema, ranked=True))
         marked = materialize(queries.withColumn("_copy_of", fingerprint(F.col("embedding"))))
         distinct = first_rows(marked, ["_copy_of"], ["query_id"], 1).select(
             F.col("_copy_of").alias("query_id"), "embedding"
         )
         hits = keep_best(find(distinct), self.k).withColumnRenamed("query_id", "_copy_of")
-        return salted_join(marked.drop("embedding"), hits, ["_copy_of"], ["query_id"]).drop("_copy_of")
+        return salted_join(marked.drop("embedding"), hits, ["_copy_of"]).drop("_copy_of")
 
     def _all_candidates(self, queries: DataFrame) -> DataFrame:
         """Hits in the closest cells, then in every other cell that could hold one as good as the k-th of those."""
@@ -99,7 +99,7 @@ class CellIndex:
         bounded = first_visit.join(reach, "query_id", "left").select(
             "query_id",
             "embedding",
-            F.coalesce("distance", F.lit(_LARGEST_DISTANCE)).alias("max_distance"),
+            F.coalesce("distance", F.lit(LARGEST_DISTANCE)).alias("max_distance"),
             F.flatten("route.cells").alias("seen"),
         )
 
@@ -113,7 +113,7 @@ class CellIndex:
 
     def _to_closest(self, queries: DataFrame, probes: int) -> DataFrame:
         k = self.k
-        unbounded = queries.withColumn("max_distance", F.lit(_LARGEST_DISTANCE))
+        unbounded = queries.withColumn("max_distance", F.lit(LARGEST_DISTANCE))
         return self._route(unbounded, lambda cells, vectors: cells.closest(vectors, probes, k))
 
     def _route(self, queries: DataFrame, choose: CellChoice, *inputs: str) -> DataFrame:
@@ -138,7 +138,7 @@ class CellIndex:
         """Bring routed queries together with their cells, and return each query's best hits per tile."""
         spark, k = routed.sparkSession, self.k
         stops = routed.select("query_id", "embedding", "max_distance", F.inline("route"))
-        schema = hit_schema(routed, self._base)
+        schema = hit_schema(routed.schema, self._base_schema)
         visitors = dict(stops.groupBy("region").count().collect())
         if not visitors:
             return spark.createDataFrame([], schema)
@@ -177,8 +177,8 @@ class CellIndex:
         return np.unique((np.cumsum(sizes) - sizes) // max(capacity, 1), return_inverse=True)[1].astype(np.int32)
 
     @property
-    def _base(self) -> DataFrame:
-        return self.vectors.drop("cell")
+    def _base_schema(self) -> StructType:
+        return self.vectors.drop("cell").schema
 
 
 def sample_rows(base: DataFrame, size: int, wanted: int, purpose: str) -> pa.Table:

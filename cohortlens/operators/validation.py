@@ -26,16 +26,14 @@ def cross_validated_scores(patients: DataFrame, settings: Mapping[str, TreeSetti
     spark = patients.sparkSession
     patients = materialize(patients.withColumn("fold", fold_number(F.col("patient_id"), folds)))
 
-    def score_fold(fold: int) -> list[DataFrame]:
+    def score_fold(fold: int) -> DataFrame:
         training = TrainingCounts(patients.where(F.col("fold") != fold), F.col("icu_admit"))
-        models = run_together(spark, *(partial(training.fit, trees) for trees in settings.values()))
         held_out = patients.where(F.col("fold") == fold)
-        return [
-            model.score(held_out, "prob").withColumn("setting", F.lit(name)) for name, model in zip(settings, models)
-        ]
+        for name, model in zip(settings, training.fit_each(list(settings.values()))):
+            held_out = model.score(held_out, name)
+        return held_out.unpivot(patients.columns, list(settings), "setting", "prob")
 
-    scored = run_together(spark, *(partial(score_fold, fold) for fold in range(folds)))
-    return reduce(DataFrame.union, (rows for of_fold in scored for rows in of_fold))
+    return reduce(DataFrame.union, run_together(spark, *(partial(score_fold, fold) for fold in range(folds))))
 
 
 def labs_and_text_scores(patients: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def rare_pattern_components(spark: SparkSession, data_dir: str, k: int = COHORT_
         .select("anchor_id", F.coalesce("root", "anchor_id").alias("cluster_id"))
     )
     sizes = anchors.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return salted_join(anchors, sizes, ["cluster_id"], ["anchor_id"]).select("anchor_id", "cluster_id", "cluster_size")
+    return salted_join(anchors, sizes, ["cluster_id"]).select("anchor_id", "cluster_id", "cluster_size")
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:

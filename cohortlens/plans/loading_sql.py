@@ -1,7 +1,7 @@
 """DuckDB definitions of the jobs in ``loading``."""
 
 from cohortlens.plans.records_sql import ENCOUNTER_NOTES, FIRST_LABS
-from cohortlens.plans.shared_sql import LABS, usable
+from cohortlens.plans.shared_sql import LABS, SEARCHABLE, usable
 
 ACCEPTED_LINES = f"""
 typed AS MATERIALIZED (
@@ -21,6 +21,12 @@ LOAD_EMBEDDINGS_JSONL = f"""WITH {ACCEPTED_LINES}
 SELECT line_no, patient_id IS NOT NULL AS accepted, patient_id, note, icu_admit, embedding
 FROM embedding_lines LEFT JOIN accepted USING (line_no)"""
 
+EMBEDDING_DRIFT = f"""WITH {ACCEPTED_LINES}, {SEARCHABLE}
+SELECT patient_id, line_no, accepted.note IS DISTINCT FROM searchable.note AS note_changed,
+       abs(round(1 - list_cosine_similarity(embedding, vector), 9)) AS distance
+FROM accepted JOIN searchable ON id = patient_id
+QUALIFY line_no = max(line_no) OVER (PARTITION BY patient_id)"""
+
 UPSERT_EMBEDDINGS = f"""WITH {ACCEPTED_LINES}
 SELECT patient_id, note, embedding,
        CASE WHEN patient_id IN (SELECT patient_id FROM patient_embeddings) THEN 'updated' ELSE 'inserted' END AS origin,

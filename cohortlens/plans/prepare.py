@@ -30,9 +30,10 @@ def prepare_patients_end_to_end(
 ) -> DataFrame:
     """Build patient features from raw records, train two ICU classifiers, embed the texts and export it all.
 
-    Writes the table ``patient_features``, the exports ``features_csv``, ``embeddings_jsonl`` and
-    ``icu_probabilities_csv``, and last a ``run_report`` with the inputs' sizes and the held-out accuracy.
-    Any of the four sources may be absent. Every output is replaced whole, so a stopped run is simply repeated.
+    Writes the tables ``patient_features`` and ``patient_embeddings``, which the warehouse jobs can read; the
+    exports ``features_csv``, ``embeddings_jsonl`` and ``icu_probabilities_csv``; and last a ``run_report`` with the
+    inputs' sizes and the held-out accuracy. Any of the four sources may be absent. Every output is replaced whole,
+    so a stopped run is simply repeated.
     """
     folder, output = RecordFolder(spark, data_dir), output_folder(spark, output_dir)
     features = StoredTable(output / "patient_features").replace(patient_features(folder.records()))
@@ -44,6 +45,7 @@ def prepare_patients_end_to_end(
         export_csv(embedded.drop("target"), output, "features_csv")
         note, label = F.col("combined_text").alias("note"), F.col("target").alias("icu_admit")
         export_jsonl(embedded.select("patient_id", note, label, "embedding"), output, "embeddings_jsonl")
+        StoredTable(output / "patient_embeddings").replace(embedded.select("patient_id", note, "embedding"))
         return embedded
 
     def score_and_export() -> DataFrame:

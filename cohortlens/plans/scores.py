@@ -27,6 +27,11 @@ def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_sweep(_judged_probabilities(spark, data_dir), ["model_name"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each tool's probabilities, tenth by tenth, with the share of patients who did go to the ICU."""
+    return metrics.calibration(_judged_probabilities(spark, data_dir), ["model_name"])
+
+
 def lab_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the lab limits behind the fallback labels, singly and together, against the known outcomes."""
     rules = {**{lab: any_above_limit(lab) for lab in LAB_LIMITS}, "either": any_above_limit(*LAB_LIMITS)}
@@ -40,7 +45,7 @@ def lab_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged score of a named tool whose patient has an outcome, as model_name, score and label."""
     scores = read_table(spark, data_dir, "outside_scores").dropna(subset=["patient_id", "model_name"])
-    judged = salted_join(scores, read_outcomes(spark, data_dir), ["patient_id"], ["model_name", "prob", "scored_ts"])
+    judged = salted_join(scores, read_outcomes(spark, data_dir), ["patient_id"])
     return judged.select("model_name", F.col("prob").alias("score"), F.col("icu_admit").alias("label"))
 
 

@@ -36,7 +36,14 @@ SELECT DISTINCT model_name, prob AS threshold,
 FROM probabilities
 WINDOW tool AS (PARTITION BY model_name), reached AS (PARTITION BY model_name ORDER BY prob DESC)"""
 
+SCORE_CALIBRATION = f"""WITH {_PROBABILITIES}
+SELECT model_name, CAST(least(floor(prob * 10), 9) AS INTEGER) AS band, count(*) AS total, avg(prob) AS mean_prob,
+       avg(label) AS icu_share
+FROM probabilities GROUP BY ALL"""
+
+_RULES = {"wbc": "wbc > 12", "creatinine": "creatinine > 2", "either": "wbc > 12 OR creatinine > 2"}
+
 LAB_RULE_CONFUSION = f"WITH {LABS} " + " UNION ALL ".join(
     f"SELECT '{name}' AS rule_name, {confusion('icu_admit', f'({rule}) IS TRUE')} FROM labs"
-    for name, rule in {"wbc": "wbc > 12", "creatinine": "creatinine > 2", "either": "wbc > 12 OR creatinine > 2"}.items()
+    for name, rule in _RULES.items()
 )

@@ -39,6 +39,14 @@ def export_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def site_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per site and file the lines that load and those that do not, by cause, to send back to the site."""
+    lines = read_table(spark, data_dir, "export_lines")
+    counts = (F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in site_exports.LINE_STATUSES)
+    parsed = site_exports.parse_lines(lines, site_exports.discover_layouts(lines))
+    return parsed.groupBy("folder", "source", "file_name").agg(*counts)
+
+
 def load_encounters_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all sites' encounters into ``site_encounters`` and quarantine bad lines; returns every line."""
     columns = [F.col("text").alias("note"), F.col("icu_admit")]

@@ -71,6 +71,13 @@ EXPORT_COLUMN_DISCOVERY = f"""WITH {_LAYOUTS}
 SELECT folder, source, id_column, list_select(header, text_positions) AS text_columns, layout_status AS status
 FROM layouts"""
 
+SITE_DELIVERY_REPORT = f"""WITH {_PARSED}
+SELECT folder, source, file_name, count(*) FILTER (status = 'ok') AS ok_lines,
+       count(*) FILTER (status = 'no_id_column') AS no_id_column_lines,
+       count(*) FILTER (status = 'malformed') AS malformed_lines,
+       count(*) FILTER (status = 'no_patient') AS no_patient_lines
+FROM judged GROUP BY ALL"""
+
 LOAD_ENCOUNTERS_CSV = f"""WITH {_PARSED}
 SELECT line_no, folder, status, patient_id, text AS note, icu_admit
 FROM judged LEFT JOIN sound USING (line_no, folder, source) WHERE source = 'encounters'"""

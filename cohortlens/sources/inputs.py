@@ -6,16 +6,52 @@ from pyspark.sql import functions as F
 from cohortlens.clinical import LABS
 from cohortlens.functions.numbers import finite_decimal
 from cohortlens.sources.filesystem import Location
+from cohortlens.sources.tables import StoredTable
+
+_PARQUET = ".parquet"
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> Location | None:
+    """Where the table ``name`` lies: in the Parquet file or folder ``<name>.parquet``, or else in a stored table.
+
+    One job's output folder can therefore be the next one's data folder.
+    """
+    folder = Location(spark, data_dir)
+    if (folder / f"{name}{_PARQUET}").exists():
+        return folder / f"{name}{_PARQUET}"
+    return folder / name if StoredTable(folder / name).exists() else None
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    """Where the table ``name`` lies: a Parquet file, or a folder of them, called ``<name>.parquet``."""
-    return Location(spark, data_dir) / f"{name}.parquet"
+    """Like ``find_table``, for a table that must exist."""
+    location = find_table(spark, data_dir, name)
+    if location is None:
+        raise FileNotFoundError(f"Found no table {name} in {data_dir}.")
+    return location
+
+
+def is_plain_parquet(table: Location) -> bool:
+    """Whether a table that ``find_table`` found is a Parquet file or folder rather than a stored table."""
+    return table.path.endswith(_PARQUET)
+
+
+def open_table(table: Location) -> DataFrame:
+    """The rows of a table that ``find_table`` found."""
+    return table.spark.read.parquet(table.path) if is_plain_parquet(table) else StoredTable(table).read()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is stored."""
-    return spark.read.parquet(table_location(spark, data_dir, name).path)
+    return open_table(table_location(spark, data_dir, name))
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal out a table that lies in too few files to keep the cores busy, ahead of costly work on each row.
+
+    A large table has enough partitions and is left as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() * 2 <= cores else table
 
 
 def parse_labs(features: DataFrame) -> DataFrame:

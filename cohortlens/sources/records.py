@@ -11,7 +11,7 @@ from cohortlens.functions.text import join_fields
 from cohortlens.sources.discovery import CONDITIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_SOURCES, RecordSource
 from cohortlens.sources.files import read_first_csv
 from cohortlens.sources.filesystem import Location
-from cohortlens.sources.inputs import read_table, table_location
+from cohortlens.sources.inputs import find_table, open_table
 from cohortlens.sources.schemas import SCHEMAS
 
 
@@ -87,9 +87,10 @@ class RecordFolder:
         return condition_records(self._raw_or_empty(CONDITIONS))
 
     def _find(self, source: RecordSource) -> DataFrame | None:
-        if not table_location(self._spark, self._data_dir, source.name).exists():
+        location = find_table(self._spark, self._data_dir, source.name)
+        if location is None:
             return read_first_csv(Location(self._spark, self._data_dir), source.file_names)
-        table = read_table(self._spark, self._data_dir, source.name)
+        table = open_table(location)
         # In the encounters table ``id`` is the encounter's own, and must not be taken for a patient's.
         return table.withColumnRenamed("id", "encounter_id") if source is ENCOUNTERS else table
 

@@ -24,7 +24,7 @@ from cohortlens.sources.discovery import (
 from cohortlens.sources.records import Records
 from cohortlens.sources.workspace import materialize
 
-OK = "ok"
+LINE_STATUSES = OK, NO_ID_COLUMN, MALFORMED, NO_PATIENT = "ok", "no_id_column", "malformed", "no_patient"
 
 
 def choose_files(lines: DataFrame, sources: Sequence[RecordSource] = RECORD_SOURCES) -> DataFrame:
@@ -106,9 +106,9 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, carry: Sequence[str] = ())
     fields = F.col("fields")
     field = {role: field_at(fields, F.col(f"{role}_position")) for role in named}
     status = (
-        F.when(F.col("id_position").isNull(), "no_id_column")
-        .when(has_unclosed_quote(F.col("line")) | (F.size(fields) != F.col("column_count")), "malformed")
-        .when(field["id"].isNull(), "no_patient")
+        F.when(F.col("id_position").isNull(), NO_ID_COLUMN)
+        .when(has_unclosed_quote(F.col("line")) | (F.size(fields) != F.col("column_count")), MALFORMED)
+        .when(field["id"].isNull(), NO_PATIENT)
         .otherwise(OK)
     )
     text = F.when(
@@ -122,7 +122,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, carry: Sequence[str] = ())
         "value": field["value"],
     }
     return (
-        salted_join(lines, positions, ["folder", "file_name"], ["line_no"])
+        salted_join(lines, positions, ["folder", "file_name"])
         .where(F.col("line_no") > F.col("header_line_no"))
         .withColumn("fields", split_fields(F.col("line")))
         .withColumn("status", status)

@@ -4,6 +4,7 @@ Every write goes to a new numbered folder, which counts only once a marker file
 that fails therefore leaves the earlier state untouched. One writer at a time is assumed.
 """
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -20,10 +21,11 @@ MAX_CHANGE_SETS = 16
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _VERSION_NAME = re.compile(rf"\d+-({_SNAPSHOT}|{_CHANGES})")
 _MARKER = "_COMMITTED"
+_KEY_FILE = "_KEY"
 
 
 class Versions:
-    """The numbered folders of one table, model or index."""
+    """The numbered folders of one table, model or index. Nothing here deletes any; see ``superseded``."""
 
     def __init__(self, root: Location):
         self.root = root
@@ -54,7 +56,7 @@ class Versions:
         return folders
 
     def superseded(self) -> list[Location]:
-        """Folders that new readers no longer need. They are never deleted here: old readers may use them."""
+        """Folders that new readers no longer need, for a retention job to clear once old readers are done."""
         snapshot = self.require_live()[0]
         folders = (self.root / name for name in self._names())
         return [folder for folder in folders if folder.path < snapshot.path]
@@ -64,7 +66,7 @@ class Versions:
 
 
 class StoredTable:
-    """A table in a folder. ``key`` names the non-null columns that identify a row for ``upsert``."""
+    """A table in a folder. A writer that upserts names in ``key`` the non-null columns that identify a row."""
 
     def __init__(self, location: Location, key: Sequence[str] = ()):
         self.key = list(key)
@@ -76,21 +78,20 @@ class StoredTable:
         """Whether a write has ever completed."""
         return bool(self.versions.live())
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not affect the returned DataFrame."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, or ``only`` those with the given keys. Later writes do not affect the result."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "left_semi").select(*rows.columns)
+
         snapshot, *change_sets = self.versions.require_live()
-        rows = self._scan([snapshot])
+        rows = wanted(self._scan([snapshot]))
         if not change_sets:
             return rows
-        key = self._require_key()
-        changes = self._scan(change_sets)
-        newest_first = Window.partitionBy(*key).orderBy(F.desc("_file"))
-        newest = (
-            changes.withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .select(*rows.columns)
-        )
+        key = self.key or json.loads((change_sets[0] / _KEY_FILE).read_text())
+        changes = wanted(self._scan(change_sets).withColumn("_file", F.col("_metadata.file_path")))
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_file")))
+        newest = changes.withColumn("_age", age).where(F.col("_age") == 1).select(*rows.columns)
         return newest.unionByName(rows.join(changes.select(*key), key, "left_anti"))
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -102,21 +103,22 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, replacing stored rows of the same key. Only ``rows`` are written."""
-        self._require_key()
+        if not self.key:
+            raise ValueError(f"Open {self.versions.root.path} with its key columns to upsert into it.")
         earlier = len(self.versions.live())
         if not earlier:
             self.replace(rows)
             return
         with self.versions.publish(_CHANGES) as folder:
             rows.write.parquet(folder.path)
+            (folder / _KEY_FILE).write_text(json.dumps(self.key))
         if earlier >= MAX_CHANGE_SETS:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as one snapshot: a plain Parquet folder that any engine can read."""
+        self.replace(self.read())
 
     def _scan(self, folders: Sequence[Location]) -> DataFrame:
         reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
         return reader.parquet(*(folder.path for folder in folders))
-
-    def _require_key(self) -> list[str]:
-        if not self.key:
-            raise ValueError(f"Open {self.versions.root.path} with its key columns to write or read upserts.")
-        return self.key

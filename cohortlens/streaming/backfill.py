@@ -3,9 +3,10 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cohortlens.sources.filesystem import Location
-from cohortlens.sources.inputs import table_location
+from cohortlens.sources.inputs import is_plain_parquet, open_table, table_location
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import Versions
 
@@ -17,26 +18,26 @@ MAX_FILES_PER_BATCH = 1_000
 def stream_table(data_dir: str, name: str, staging: Location, batches: int = MIN_BATCHES) -> DataFrame:
     """The input table ``name`` as a stream with its declared schema.
 
-    A table that is a folder is read in place, and files added later are picked up. A table that is one file
+    A Parquet folder is read in place, and files added later are picked up. A single file or a stored table
     cannot be taken in steps, so it is split once into ``staging``; a restarted stream finds the same files there.
     """
     spark, schema = staging.spark, SCHEMAS[name]
     source = table_location(spark, data_dir, name)
-    if not source.is_folder():
+    if not (is_plain_parquet(source) and source.is_folder()):
         source = _split_once(source, schema, Versions(staging), batches)
     files = len(spark.read.schema(schema).parquet(source.path).inputFiles())
     files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
 
 
-def _split_once(file: Location, schema: str, copies: Versions, batches: int) -> Location:
+def _split_once(table: Location, schema: str, copies: Versions, batches: int) -> Location:
     if not copies.live():
-        rows = file.spark.read.schema(schema).parquet(file.path)
+        rows = open_table(table).to(StructType.fromDDL(schema))
         files_per_batch = max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
         with copies.publish() as folder:
             rows.repartition(batches * files_per_batch).write.parquet(folder.path)
-            (folder / "_source").write_text(file.stamp())
+            (folder / "_source").write_text(table.stamp())
     copy = copies.require_live()[0]
-    if (copy / "_source").read_text() != file.stamp():
-        raise ValueError(f"{file.path} has changed since this stream began; deliver new files to a folder instead.")
+    if (copy / "_source").read_text() != table.stamp():
+        raise ValueError(f"{table.path} has changed since this stream began; deliver new files to a folder instead.")
     return copy

@@ -6,6 +6,7 @@ Run again with the same ``output_dir``, a job resumes where it stopped and reads
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.labels import known_outcome
 from cohortlens.operators.boosting import RiskModel, fit_risk_model
 from cohortlens.plans.models import SERVING_SETTINGS
 from cohortlens.sources.filesystem import Location
@@ -65,13 +66,13 @@ def stream_standing_neighbors(spark: SparkSession, data_dir: str, output_dir: st
 def stream_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score arriving patients into ``live_predictions`` with the saved model ``live_risk_model``.
 
-    The first run trains the model on the known outcomes. Later runs keep it, so all rows share one model.
+    The first run trains the model on the known outcomes, and fixes the whole table's means as its fill values.
+    Later runs keep both, so all rows are scored alike.
     """
     output = output_folder(spark, output_dir)
     location, model = output / "live_predictions", output / "live_risk_model"
     if not Versions(model).live():
-        labelled = read_labs(spark, data_dir).where(F.col("icu_admit").isin(0, 1))
-        fit_risk_model(labelled, F.col("icu_admit"), SERVING_SETTINGS).save(model)
+        fit_risk_model(read_labs(spark, data_dir), known_outcome(F.col("icu_admit")), SERVING_SETTINGS).save(model)
     patients = _arrivals(data_dir, "patient_features", location)
     return tables.predictions(patients, RiskModel.load(model), location).catch_up()
 

@@ -5,9 +5,11 @@ keys; on large data, run with Spark's RocksDB state store. Every batch writes on
 writing a batch twice changes nothing, so a stream can be stopped and resumed at any point.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +18,7 @@ from cohortlens.clinical import LAB_LIMITS, LAB_NAMES, LABS, NEIGHBORS
 from cohortlens.functions.labels import predicts_icu
 from cohortlens.operators import features, merging, metrics, neighborhoods
 from cohortlens.operators.boosting import RiskModel
+from cohortlens.operators.joins import salted_join
 from cohortlens.operators.search import keep_best, nearest
 from cohortlens.sources.deliveries import FIELD_TYPES, accepted_rows, parse_deliveries, rejected_lines
 from cohortlens.sources.filesystem import Location
@@ -60,23 +63,31 @@ def abnormal_days(observations: DataFrame, location: Location) -> LiveTable:
         .where(F.col("number") > limit)
         .select("patient_id", F.col("description").alias("lab"), "observed_ts", "number")
         .dropna()
-        .dropDuplicates()
     )
-    days = readings.groupBy("patient_id", "lab", F.to_date("observed_ts").alias("observed_date")).agg(
-        F.count("*").alias("reading_count"), F.max("number").alias("peak_value")
+    days = (
+        _first_arrivals(readings, readings.columns)
+        .groupBy("patient_id", "lab", F.to_date("observed_ts").alias("observed_date"))
+        .agg(F.count("*").alias("reading_count"), F.max("number").alias("peak_value"))
     )
     return _from_aggregate(days, location, ["patient_id", "lab", "observed_date"])
 
 
 def daily_confusion(scores: DataFrame, outcomes: DataFrame, location: Location) -> LiveTable:
-    """Per tool and day: right and wrong predictions against the standing table of known ``outcomes``."""
-    days = (
-        scores.dropna(subset=["model_name", "scored_ts"])
-        .join(outcomes, "patient_id")
-        .groupBy("model_name", F.to_date("scored_ts").alias("scored_date"))
-        .agg(*metrics.confusion_counts(F.col("icu_admit"), predicts_icu(F.col("prob"))))
-    )
-    return _from_aggregate(days, location, ["model_name", "scored_date"])
+    """Per tool and day: right and wrong predictions against the standing table of known ``outcomes``.
+
+    The join runs batch by batch, where a much-scored patient can be salted; a stream-static join could not be.
+    """
+    table = StoredTable(location, ["model_name", "scored_date"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = (
+            salted_join(batch, outcomes, ["patient_id"])
+            .groupBy("model_name", F.to_date("scored_ts").alias("scored_date"))
+            .agg(*metrics.confusion_counts(F.col("icu_admit"), predicts_icu(F.col("prob"))))
+        )
+        _merge_once(table, days, batch_id, {count: _added(count) for count in ("total_eval", *metrics.CELLS)})
+
+    return _from_batches(scores.dropna(subset=["patient_id", "model_name", "scored_ts"]), table, write)
 
 
 def encounter_notes(encounters: DataFrame, location: Location) -> LiveTable:
@@ -85,20 +96,15 @@ def encounter_notes(encounters: DataFrame, location: Location) -> LiveTable:
     The table itself is the state. It keeps the five entries behind each note, so a late row can take its place.
     """
     table = StoredTable(location, ["patient_id"])
-
-    def combine(rows: DataFrame) -> DataFrame:
-        entries = F.coalesce(F.concat("stored.entries", "entries"), "entries")
-        return rows.where(merging.is_newer(["batch_id"])).withColumns(
-            {
-                "entries": F.slice(F.sort_array(entries), 1, features.TEXTS_PER_PATIENT),
-                "icu_admit": F.greatest("icu_admit", "stored.icu_admit"),
-                "encounter_count": _added("encounter_count"),
-            }
-        )
+    entries = F.sort_array(F.coalesce(F.concat("stored.entries", "entries"), "entries"))
+    updates = {
+        "entries": F.slice(entries, 1, features.TEXTS_PER_PATIENT),
+        "icu_admit": F.greatest("icu_admit", "stored.icu_admit"),
+        "encounter_count": _added("encounter_count"),
+    }
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summary = features.summarize_encounters(batch).drop("note")
-        merging.merge(table, summary.withColumn("batch_id", _batch_number(batch_id)), combine)
+        _merge_once(table, features.summarize_encounters(batch).drop("note"), batch_id, updates)
 
     def view(rows: DataFrame) -> DataFrame:
         return rows.select("patient_id", features.joined_entries().alias("note"), "icu_admit", "encounter_count")
@@ -110,12 +116,8 @@ def latest_embeddings(lines: DataFrame, location: Location, quarantine: Location
     """Per patient: the accepted JSON line with the highest line_no, and the number of accepted lines."""
     table, rejects = StoredTable(location, ["patient_id"]), StoredTable(quarantine, ["line_no"])
     content = ["line_no", *(name for name in FIELD_TYPES if name != "patient_id")]
-
-    def combine(rows: DataFrame) -> DataFrame:
-        wins = merging.is_newer(["line_no"])
-        latest = {column: F.when(wins, F.col(column)).otherwise(F.col(f"stored.{column}")) for column in content}
-        unseen = rows.where(merging.is_newer(["batch_id"]))
-        return unseen.withColumns({**latest, "delivery_count": _added("delivery_count")})
+    wins = merging.is_newer(["line_no"])
+    latest = {column: F.when(wins, F.col(column)).otherwise(F.col(f"stored.{column}")) for column in content}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_deliveries(batch))
@@ -123,9 +125,9 @@ def latest_embeddings(lines: DataFrame, location: Location, quarantine: Location
         accepted = accepted_rows(parsed).select("patient_id", *content)
         counts = accepted.groupBy("patient_id").agg(F.count("*").alias("delivery_count"))
         deliveries = merging.latest_per_key(accepted, table.key, ["line_no"]).join(counts, "patient_id")
-        merging.merge(table, deliveries.withColumn("batch_id", _batch_number(batch_id)), combine)
+        _merge_once(table, deliveries, batch_id, {**latest, "delivery_count": _added("delivery_count")})
 
-    return _from_batches(lines.dropDuplicates(["line_no"]), table, write, lambda rows: rows.drop("batch_id"))
+    return _from_batches(lines.dropDuplicates(["line_no"]), table, write)
 
 
 def note_alerts(notes: DataFrame, embeddings: DataFrame, labs: DataFrame, location: Location) -> LiveTable:
@@ -136,7 +138,7 @@ def note_alerts(notes: DataFrame, embeddings: DataFrame, labs: DataFrame, locati
         hits = nearest(materialize(batch), embeddings, NEIGHBORS, query_id="note_id")
         table.upsert(neighborhoods.risk_scores(neighborhoods.with_neighbor_columns(hits, labs), maxima, "note_id"))
 
-    return _from_batches(notes.select("note_id", "embedding").dropDuplicates(["note_id"]), table, write)
+    return _from_batches(_first_arrivals(notes.select("note_id", "embedding"), ["note_id"]), table, write)
 
 
 def standing_neighbors(embeddings: DataFrame, notes: DataFrame, location: Location) -> LiveTable:
@@ -178,7 +180,7 @@ def _from_batches(
         if not table.exists():
             # Nothing has arrived yet. An empty batch creates the table with its columns.
             write(stream.sparkSession.createDataFrame([], stream.schema), -1)
-        return view(table.read())
+        return view(table.read().drop("batch_id"))
 
     return LiveTable(_writer(stream, table.versions.root).outputMode("update").foreachBatch(write), read)
 
@@ -188,9 +190,21 @@ def _writer(stream: DataFrame, location: Location) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", (location / "checkpoint").path)
 
 
-def _batch_number(batch_id: int) -> Column:
-    """Stored beside counts that are added up, so that a batch which is run again is not added again."""
-    return F.lit(batch_id).cast("bigint")
+def _first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's first row. Streaming deduplication shuffles every row, so copies are thinned out before it."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(numbered.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
+def _merge_once(table: StoredTable, rows: DataFrame, batch_id: int, updates: dict[str, Column]) -> None:
+    """Merge with ``updates`` that must not be applied twice. Each row remembers the last batch that changed it."""
+    stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    merging.merge(table, stamped, lambda merged: merged.where(merging.is_newer(["batch_id"])).withColumns(updates))
 
 
 def _added(count: str) -> Column:
