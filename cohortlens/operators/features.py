@@ -33,15 +33,16 @@ def joined_entries() -> Column:
     return F.array_join("entries.text", " ")
 
 
+def encounter_totals(encounters: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per patient: ``icu_admit``, 1 if any encounter was an ICU stay, and ``encounter_count``."""
+    patients = _identified(encounters).groupBy(*scope, "patient_id")
+    return patients.agg(F.max("icu_admit").alias("icu_admit"), F.count("*").alias("encounter_count"))
+
+
 def summarize_encounters(encounters: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per patient: ``entries``, their ``note``, ``icu_admit`` over all encounters, and ``encounter_count``."""
-    key = [*scope, "patient_id"]
-    totals = (
-        _identified(encounters)
-        .groupBy(*key)
-        .agg(F.max("icu_admit").alias("icu_admit"), F.count("*").alias("encounter_count"))
-    )
-    return totals.join(earliest_texts(encounters, scope), key, "left").withColumn("note", joined_entries())
+    """Per patient: the totals, the first ``entries``, and the ``note`` that they make."""
+    totals, texts = encounter_totals(encounters, scope), earliest_texts(encounters, scope)
+    return totals.join(texts, [*scope, "patient_id"], "left").withColumn("note", joined_entries())
 
 
 def summarize_conditions(conditions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -77,16 +78,25 @@ def filled_labs(registry: DataFrame, observations: DataFrame, scope: Sequence[st
 
 def patient_features(records: Records) -> DataFrame:
     """One row per registered patient with texts, ICU label and filled labs."""
-    patients = _with_texts(filled_labs(records.registry, records.observations, records.scope), records)
-    return patients.select(
-        *records.scope, "patient_id", "note", "icu_admit", "conditions_text", *LABS, "combined_text"
+    scope = records.scope
+    patients = filled_labs(records.registry, records.observations, scope)
+    return _with_texts(patients, records.encounters, records.conditions, scope).select(
+        *scope, "patient_id", "note", "icu_admit", "conditions_text", *LABS, "combined_text"
     )
 
 
-def patient_texts(records: Records) -> DataFrame:
-    """One row per registered patient with the ``combined_text`` alone, which spares reading the labs."""
-    patients = _with_texts(_identified(records.registry).distinct(), records)
-    return patients.select(*records.scope, "patient_id", "combined_text")
+def labs_and_stays(
+    registry: DataFrame, encounters: DataFrame, observations: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The numeric part of ``patient_features``: the filled labs and ``icu_admit``."""
+    key = [*scope, "patient_id"]
+    patients = filled_labs(registry.select(*key), observations, scope)
+    return patients.join(encounter_totals(encounters, scope), key, "left").select(*key, *LABS, "icu_admit")
+
+
+def patient_texts(registry: DataFrame, encounters: DataFrame, conditions: DataFrame) -> DataFrame:
+    """The text part of ``patient_features``: the ``combined_text``."""
+    return _with_texts(_identified(registry).distinct(), encounters, conditions, ()).select("patient_id", "combined_text")
 
 
 def id_presence(**sources: DataFrame) -> DataFrame:
@@ -96,11 +106,11 @@ def id_presence(**sources: DataFrame) -> DataFrame:
     return _identified(reduce(DataFrame.union, sightings)).groupBy("patient_id").agg(*flags)
 
 
-def _with_texts(patients: DataFrame, records: Records) -> DataFrame:
-    key = [*records.scope, "patient_id"]
+def _with_texts(patients: DataFrame, encounters: DataFrame, conditions: DataFrame, scope: Sequence[str]) -> DataFrame:
+    key = [*scope, "patient_id"]
     return (
-        patients.join(summarize_encounters(records.encounters, records.scope), key, "left")
-        .join(summarize_conditions(records.conditions, records.scope), key, "left")
+        patients.join(summarize_encounters(encounters, scope), key, "left")
+        .join(summarize_conditions(conditions, scope), key, "left")
         .withColumns({text: F.coalesce(text, f"default_{text}") for text in ("note", "conditions_text")})
         .withColumn("combined_text", join_sentences(F.col("note"), F.col("conditions_text")))
     )

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.settings import ROWS_PER_TASK
+from cohortlens.settings import BROADCAST_ROWS, ROWS_PER_TASK
+from cohortlens.sources.workspace import materialize
 
 # Bounds the broadcast list of hot keys. Any key beyond it holds less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -44,6 +45,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return SaltedRows(rows, keys).join(lookup, how)
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a ``lookup`` of narrow rows: by broadcast if counting shows it to be small, else salted."""
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def fits_broadcast(narrow_rows: DataFrame) -> bool:
+    """Whether there are few enough rows to broadcast them."""
+    return narrow_rows.count() <= BROADCAST_ROWS.of(narrow_rows.sparkSession)
+
+
 def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row, through a scalar subquery."""
     packed = summary.select(F.struct(*summary.columns)).scalar()

@@ -50,4 +50,6 @@ def pretrained_note_embeddings(
 
 
 def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return patient_texts(RecordFolder(spark, data_dir).records()).withColumnRenamed("combined_text", "note")
+    folder = RecordFolder(spark, data_dir)
+    texts = patient_texts(folder.registry(), folder.encounters(), folder.conditions())
+    return texts.withColumnRenamed("combined_text", "note")

@@ -17,7 +17,7 @@ from cohortlens.sources.schemas import SCHEMAS
 def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows, missing and unregistered ids, repeats and the heaviest patient in each raw table."""
     folder = RecordFolder(spark, data_dir, *RECORD_SOURCES)
-    registry = folder.registry().select("patient_id").distinct()
+    registry = folder.patient_ids().distinct()
     audits = {}
     for source in RECORD_SOURCES:
         table = folder.raw(source)

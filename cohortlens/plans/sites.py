@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from cohortlens.clinical import LABS
 from cohortlens.concurrency import run_together
 from cohortlens.functions.numbers import finite_decimal
-from cohortlens.operators.features import patient_features
+from cohortlens.operators.features import labs_and_stays, patient_features
 from cohortlens.operators.targets import with_icu_target
 from cohortlens.sources import site_exports
 from cohortlens.sources.discovery import ENCOUNTERS, OBSERVATIONS, RecordSource
 from cohortlens.sources.filesystem import Location
-from cohortlens.sources.inputs import read_table
+from cohortlens.sources.inputs import read_table, spread
 from cohortlens.sources.tables import StoredTable
 from cohortlens.sources.workspace import materialize, output_folder
 
@@ -43,7 +43,7 @@ def site_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per site and file the lines that load and those that do not, by cause, to send back to the site."""
     lines = read_table(spark, data_dir, "export_lines")
     counts = (F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in site_exports.LINE_STATUSES)
-    parsed = site_exports.parse_lines(lines, site_exports.discover_layouts(lines))
+    parsed = site_exports.parse_lines(spread(lines), site_exports.discover_layouts(lines))
     return parsed.groupBy("folder", "source", "file_name").agg(*counts)
 
 
@@ -73,7 +73,7 @@ def folder_patient_features(spark: SparkSession, data_dir: str, output_dir: str
             logger.warning("%d files made their sites unusable; the reasons are in %s", count, table.path)
 
     def build() -> DataFrame:
-        patients = patient_features(site_exports.site_records(lines, layouts))
+        patients = patient_features(site_exports.site_records(spread(lines), layouts))
         return StoredTable(output / "site_patient_features").replace(patients)
 
     return run_together(spark, build, report_rejections)[0]
@@ -82,16 +82,17 @@ def folder_patient_features(spark: SparkSession, data_dir: str, output_dir: str
 def folder_icu_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the training target per site: its recorded ICU stays or, if it has none, abnormal labs."""
     lines = read_table(spark, data_dir, "export_lines")
-    patients = patient_features(site_exports.site_records(lines, site_exports.discover_layouts(lines)))
-    return with_icu_target(patients.select("folder", "patient_id", "icu_admit", *LABS), ["folder"]).drop(*LABS)
+    records = site_exports.site_records(spread(lines), site_exports.discover_layouts(lines))
+    patients = labs_and_stays(records.registry, records.encounters, records.observations, records.scope)
+    return with_icu_target(patients, records.scope).drop(*LABS)
 
 
 def _load(lines: DataFrame, source: RecordSource, columns: list[Column], output: Location) -> DataFrame:
     is_ok = F.col("status") == site_exports.OK
     bad_line = F.when(~is_ok, F.struct("file_name", "line")).alias("bad_line")
-    parsed = materialize(
-        site_exports.parse_source(lines, source).select("line_no", "folder", "status", "patient_id", *columns, bad_line)
-    )
+    lines = lines.where(F.col("file_name").isin(*source.file_names))
+    parsed = site_exports.parse_lines(spread(lines), site_exports.discover_layouts(lines, [source]))
+    parsed = materialize(parsed.select("line_no", "folder", "status", "patient_id", *columns, bad_line))
     sound = parsed.where(is_ok).drop("status", "bad_line")
     quarantined = parsed.where(~is_ok).select("line_no", "folder", "bad_line.*", "status")
     run_together(

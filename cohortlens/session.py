@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression is a large part of the time spent planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds artifacts to its session. Without isolation, generated code is compiled once instead of per stream.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Plans and error messages can show patient data.
     "spark.ui.enabled": "false",
 }

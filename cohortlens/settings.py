@@ -20,8 +20,8 @@ class Limit:
 # A join key with more rows than this is split over several tasks.
 ROWS_PER_TASK = Limit("spark.cohortlens.rowsPerTask", 1_000_000)
 
-# The most keys a merge may broadcast to pick its rows out of a stored table without shuffling that table.
-BROADCAST_KEYS = Limit("spark.cohortlens.broadcastKeys", 500_000)
+# The most narrow rows, such as keys or file layouts, that may be broadcast to spare a large table its shuffle.
+BROADCAST_ROWS = Limit("spark.cohortlens.broadcastRows", 500_000)
 
 # The most vectors a search may broadcast: about 50 MB of 384 floats each.
 BROADCAST_VECTORS = Limit("spark.cohortlens.broadcastVectors", 32_768)

@@ -46,12 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal out a table that lies in too few files to keep the cores busy, ahead of costly work on each row.
+    """Deal a small table out to all cores ahead of costly work on each row; a large one is left as it is.
 
-    A large table has enough partitions and is left as it is.
+    Parquet is read a row group at a time, so a small table may give most of its few tasks nothing to do.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() * 2 <= cores else table
+    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table
 
 
 def parse_labs(features: DataFrame) -> DataFrame:

@@ -61,17 +61,17 @@ class RecordFolder:
         """All four sources."""
         return Records(self.registry(), self.encounters(), self.observations(), self.conditions())
 
-    def registry(self) -> DataFrame:
-        """The registered ids or, without a registry, the ids in encounters and observations."""
+    def patient_ids(self) -> DataFrame:
+        """The registered ids or, without a registry, the ids in encounters and observations; repeats included."""
         registered = self.raw(PATIENTS)
         if registered is None:
-            ids = self.encounters().select("patient_id").union(self.observations().select("patient_id"))
-        else:
-            ids = registered.select(_patient_id(registered, PATIENTS))
-        return ids.select(
-            "patient_id",
-            self._default_text(ENCOUNTERS).alias("default_note"),
-            self._default_text(CONDITIONS).alias("default_conditions_text"),
+            return self.encounters().select("patient_id").union(self.observations().select("patient_id"))
+        return registered.select(_patient_id(registered, PATIENTS))
+
+    def registry(self) -> DataFrame:
+        """The patient ids with their default texts."""
+        return self.patient_ids().withColumns(
+            {"default_note": self._default_text(ENCOUNTERS), "default_conditions_text": self._default_text(CONDITIONS)}
         )
 
     def encounters(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.csv_fields import field_at, has_unclosed_quote, split_fields
 from cohortlens.functions.labels import icu_stay
-from cohortlens.operators.joins import salted_join
+from cohortlens.operators.joins import lookup_join
 from cohortlens.sources.discovery import (
     CONDITIONS,
     ENCOUNTERS,
@@ -80,12 +80,6 @@ def discover_layouts(lines: DataFrame, sources: Sequence[RecordSource] = RECORD_
     )
 
 
-def parse_source(lines: DataFrame, source: RecordSource) -> DataFrame:
-    """Parse every site's file of one source; see ``parse_lines``."""
-    lines = lines.where(F.col("file_name").isin(*source.file_names))
-    return parse_lines(lines, discover_layouts(lines, [source]))
-
-
 def parse_lines(lines: DataFrame, layouts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per data line of the files in ``layouts``, whose columns named in ``carry`` are passed on.
 
@@ -122,7 +116,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, carry: Sequence[str] = ())
         "value": field["value"],
     }
     return (
-        salted_join(lines, positions, ["folder", "file_name"])
+        lookup_join(lines, positions, ["folder", "file_name"])
         .where(F.col("line_no") > F.col("header_line_no"))
         .withColumn("fields", split_fields(F.col("line")))
         .withColumn("status", status)

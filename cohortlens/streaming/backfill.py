@@ -33,9 +33,9 @@ def stream_table(data_dir: str, name: str, staging: Location, batches: int = MIN
 def _split_once(table: Location, schema: str, copies: Versions, batches: int) -> Location:
     if not copies.live():
         rows = open_table(table).to(StructType.fromDDL(schema))
-        files_per_batch = max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
+        rows_per_file = max(math.ceil(rows.count() / batches), 1)
         with copies.publish() as folder:
-            rows.repartition(batches * files_per_batch).write.parquet(folder.path)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
             (folder / "_source").write_text(table.stamp())
     copy = copies.require_live()[0]
     if (copy / "_source").read_text() != table.stamp():

@@ -1,14 +1,19 @@
-"""Every job that has a DuckDB definition returns the same rows as that definition."""
+"""Every job that has a DuckDB definition returns the same rows as that definition.
+
+On tables this small a job mostly waits for Spark's scheduler, so the jobs of one test run side by side.
+"""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cohortlens import settings
 from cohortlens.catalog import JOBS
-from cohortlens.plans import cohorts, neighbors, notes, records, risk, scores, sites
+from cohortlens.plans import cohorts, loading, neighbors, notes, quality, records, risk, scores, sites
 from cohortlens.sources.schemas import SCHEMAS
+from cohortlens.streaming import jobs as streams
 from tests.support import assert_same_rows, run_sql, supplied, write_inputs
 
 
@@ -23,41 +28,43 @@ def definition(job) -> str | None:
 DEFINED_JOBS = [job for job in JOBS if definition(job)]
 
 
-def check(spark, job, data_dir: str) -> None:
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, definition(job)))
+@pytest.fixture
+def compare(spark, subtests):
+    """Compare jobs with their definitions on one data folder, reporting each as a subtest."""
+
+    def compare_one(job, data_dir: str) -> None:
+        assert_same_rows(job(spark, data_dir), run_sql(data_dir, definition(job)))
+
+    def compare_all(jobs, data_dir: str) -> None:
+        with ThreadPoolExecutor(6) as pool:
+            outcomes = {job.__name__: pool.submit(compare_one, job, data_dir) for job in jobs}
+        for name, outcome in outcomes.items():
+            with subtests.test(name):
+                outcome.result()
+
+    return compare_all
 
 
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_the_supplied_tables(spark, job):
-    check(spark, job, supplied("sf0.01"))
+def test_on_the_supplied_tables(compare):
+    compare(DEFINED_JOBS, supplied("sf0.01"))
 
 
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_awkward_tables(spark, awkward, job):
-    check(spark, job, awkward)
+def test_on_awkward_tables(compare, awkward):
+    compare(DEFINED_JOBS, awkward)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        sites.folder_icu_target,
-        scores.score_metrics,
-        risk.training_set,
-        neighbors.icu_label_spread,
-        cohorts.rare_pattern_components,
-    ],
-)
-def test_with_limits_so_low_that_everything_is_split(spark, configure, awkward, job):
+def test_with_limits_so_low_that_everything_is_split(compare, configure, awkward):
     configure(settings.ROWS_PER_TASK, 3)
+    configure(settings.BROADCAST_ROWS, 0)
     configure(settings.BROADCAST_VECTORS, 0)
     configure(settings.VECTORS_PER_TASK, 16)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    check(spark, job, awkward)
+    searches = [risk.training_set, neighbors.icu_label_spread, cohorts.rare_pattern_components]
+    compare([*searches, sites.folder_icu_target, scores.score_metrics, streams.stream_daily_confusion], awkward)
 
 
-@pytest.mark.parametrize(
-    "job", [records.icu_target, risk.heuristic_risk_evaluation, notes.note_neighbors, scores.lab_rule_confusion]
-)
-def test_on_empty_tables(spark, tmp_path, job):
-    check(spark, job, write_inputs(tmp_path, **{name: [] for name in SCHEMAS}))
+def test_on_empty_tables(compare, tmp_path):
+    with_fixed_rows = [risk.heuristic_risk_evaluation, scores.lab_rule_confusion, quality.raw_table_audit]
+    without_rows = [records.icu_target, notes.note_neighbors, loading.upsert_embeddings]
+    compare([*with_fixed_rows, *without_rows], write_inputs(tmp_path, **{name: [] for name in SCHEMAS}))
