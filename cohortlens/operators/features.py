@@ -96,7 +96,8 @@ def labs_and_stays(
 
 def patient_texts(registry: DataFrame, encounters: DataFrame, conditions: DataFrame) -> DataFrame:
     """The text part of ``patient_features``: the ``combined_text``."""
-    return _with_texts(_identified(registry).distinct(), encounters, conditions, ()).select("patient_id", "combined_text")
+    patients = _with_texts(_identified(registry).distinct(), encounters, conditions, scope=())
+    return patients.select("patient_id", "combined_text")
 
 
 def id_presence(**sources: DataFrame) -> DataFrame:

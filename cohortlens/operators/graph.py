@@ -36,7 +36,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     pointers = materialize(pointers.mapInArrow(merge_each_batch, pointers.schema))
     while _has_unsettled_node(pointers):
         tasks = math.ceil(pointers.count() / rows_per_task)
-        merged = materialize(pointers.distinct().repartition(tasks, "node").mapInArrow(_merge_pointers, pointers.schema))
+        by_node = pointers.distinct().repartition(tasks, "node")
+        merged = materialize(by_node.mapInArrow(_merge_pointers, pointers.schema))
         parents = merged.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next_root"))
         jumped = salted_join(merged, parents, ["root"], "left")
         pointers = materialize(jumped.select("node", F.coalesce("next_root", "root").alias("root")))

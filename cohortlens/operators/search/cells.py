@@ -30,12 +30,19 @@ class Cells(NamedTuple):
 
     def closest(self, queries: np.ndarray, probes: int, members: int) -> np.ndarray:
         """Mark each query's ``probes`` nearest cells, and further ones until they hold ``members`` vectors."""
-        order = np.argsort(-(queries @ self.centres.T), axis=1)
-        sizes = self.sizes[order]
-        wanted = (np.arange(len(self.centres)) < probes) | (np.cumsum(sizes, axis=1) - sizes < members)
-        marks = np.zeros_like(wanted)
-        np.put_along_axis(marks, order, wanted & (sizes > 0), axis=1)
-        return marks
+        similarity = queries @ self.centres.T
+        # Every occupied cell has a member, so no more cells than this can be needed.
+        similarity[:, self.sizes == 0] = -np.inf
+        most = min(max(probes, members), np.count_nonzero(self.sizes))
+        leading = np.argpartition(-similarity, most - 1, axis=1)[:, :most]
+        rows = np.arange(len(queries))[:, None]
+        leading = leading[rows, np.argsort(-similarity[rows, leading], axis=1)]
+
+        sizes = self.sizes[leading]
+        needed = (np.arange(most) < probes) | (np.cumsum(sizes, axis=1) - sizes < members)
+        cutoff = similarity[rows, leading].min(axis=1, where=needed, initial=np.inf, keepdims=True)
+        # Cells that tie with the last one count too, so a stored vector always finds its own cell.
+        return similarity >= cutoff - _SIMILARITY_SLACK
 
     def within_reach(self, queries: np.ndarray, max_distance: np.ndarray) -> np.ndarray:
         """Mark every cell that could hold a vector within each query's ``max_distance``.

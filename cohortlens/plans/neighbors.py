@@ -40,6 +40,7 @@ def neighbor_distance_distribution(
 
 def query_panel_sample(spark: SparkSession, data_dir: str, size: int = PANEL_SIZE, seed: int = SEED) -> DataFrame:
     """Draw a repeatable panel of searchable patients, to serve as queries in experiments."""
+    # The window sees only the drawn rows.
     position = F.row_number().over(Window.orderBy(draw_order(F.col("patient_id"), seed), "patient_id"))
     return neighborhoods.draw_patients(read_embeddings(spark, data_dir), size, seed).select(
         "patient_id", position.alias("draw_no"), "note", as_doubles(F.col("embedding")).alias("embedding")
@@ -76,6 +77,7 @@ def isolated_patients(spark: SparkSession, data_dir: str, count: int = MOST_ISOL
         )
     )
     farthest_first = [F.desc("mean_distance"), "patient_id"]
+    # The window sees only the rows within the limit.
     position = F.row_number().over(Window.orderBy(*farthest_first))
     return (
         patients.orderBy(*farthest_first)

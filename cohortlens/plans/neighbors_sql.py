@@ -45,7 +45,8 @@ QUALIFY isolation_rank <= 100"""
 
 NEIGHBOR_LAB_IMPUTATION = f"""WITH {LABS}, {SEARCHABLE}, {_OTHERS},
 results AS (
-    SELECT patient_id, unnest(['wbc', 'hemoglobin', 'creatinine']) AS lab, unnest([wbc, hemoglobin, creatinine]) AS result
+    SELECT patient_id, unnest(['wbc', 'hemoglobin', 'creatinine']) AS lab,
+           unnest([wbc, hemoglobin, creatinine]) AS result
     FROM labs)
 SELECT gap.patient_id, gap.lab,
        coalesce(avg(donor.result), (SELECT avg(result) FROM results WHERE lab = gap.lab), 0) AS estimate,

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -31,8 +31,10 @@ class Location:
         filesystem, path = self._resolve()
         if not filesystem.exists(path):
             return []
-        statuses = filesystem.listStatus(path)
-        return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
+        # Joined in the JVM, since fetching entries one by one would take several calls for each.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(path))
+        listing = self._java_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
     def stamp(self) -> str:
         """A text that changes when files here are added, dropped or rewritten."""
@@ -60,5 +62,8 @@ class Location:
             stream.close()
 
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java_class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)

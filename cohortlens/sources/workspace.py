@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +17,14 @@ def shared_folder(spark: SparkSession) -> Location:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="cohortlens-")
-    if context.getCheckpointDir() is None:
+    # Spark itself reads the setting only when it starts.
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return Location(spark, folder)
 

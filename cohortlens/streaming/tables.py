@@ -196,7 +196,8 @@ def _first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            yield batch.take(numbered.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
 

@@ -60,7 +60,9 @@ def _records(draw: random.Random, count: int, **choices: list) -> list[dict]:
 
 def _encounters(draw: random.Random) -> list[dict]:
     classes = ["inpatient", "INPATIENT", "inpatient ", "inpatient\n", "İnpatient", "emergency", None]
-    rows = _records(draw, 150, encounterclass=classes, description=TEXTS, reasoncode=[None, "01"], reasondescription=TEXTS)
+    rows = _records(
+        draw, 150, encounterclass=classes, description=TEXTS, reasoncode=[None, "01"], reasondescription=TEXTS
+    )
     return [*rows, {"line_no": 9001, "patient": "p25", "description": " ", "reasondescription": "\t"}]
 
 

@@ -39,8 +39,9 @@ def test_every_text_gets_a_unit_vector_and_is_read_to_its_end(spark):
 def test_like_notes_lie_close(spark):
     data_dir = supplied("sf0.01")
     rows = by_key(embeddings.embed_patient_notes(spark, data_dir), "patient_id")
-    features = rows_of(run_sql(data_dir, records_sql.BUILD_PATIENT_FEATURES))
-    assert {key: row["note"] for key, row in rows.items()} == {row["patient_id"]: row["combined_text"] for row in features}
+    features = by_key(run_sql(data_dir, records_sql.BUILD_PATIENT_FEATURES), "patient_id")
+    assert rows.keys() == features.keys()
+    assert all(row["note"] == features[patient]["combined_text"] for patient, row in rows.items())
 
     alike, unlike = [], []
     for one, other in itertools.combinations(list(rows.values())[:250], 2):

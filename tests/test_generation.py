@@ -14,6 +14,7 @@ from cohortlens.sources.tables import StoredTable
 from tests.support import assert_same_rows, by_key, rows_of, run_sql, supplied, write_inputs
 
 NO_RETRIES = CallPolicy(attempts=1)
+LAB_TEXTS = {"wbc": "1", "hemoglobin": "", "creatinine": "3"}
 
 
 @pytest.fixture
@@ -60,7 +61,7 @@ def test_only_failed_and_unreadable_replies_are_asked_again(spark, scratch, tmp_
     data_dir = write_inputs(
         tmp_path / "data",
         patient_embeddings=[{"patient_id": patient, "note": note} for patient, note in texts.items()],
-        patient_features=[{"patient_id": patient, "wbc": "1", "hemoglobin": "", "creatinine": "3"} for patient in texts],
+        patient_features=[{"patient_id": patient, **LAB_TEXTS} for patient in texts],
     )
 
     def unreliable(prompt, settings):
@@ -98,7 +99,7 @@ def test_a_failed_call_is_tried_again(spark, tmp_path, call_log):
     data_dir = write_inputs(
         tmp_path / "data",
         patient_embeddings=[{"patient_id": "a", "note": ""}, {"patient_id": "no labs", "note": "x"}],
-        patient_features=[{"patient_id": "a", "wbc": "1", "hemoglobin": "2", "creatinine": "3"}],
+        patient_features=[{"patient_id": "a", **LAB_TEXTS}],
     )
 
     def busy_at_first(prompt, settings):

@@ -79,7 +79,12 @@ def test_roc_auc_tells_apart_scores_that_differ_in_the_last_digits(spark):
 
 def test_outcomes_that_never_vary_are_not_used_as_labels(spark):
     labs = spark.createDataFrame(
-        [("a", 20.0, None, 9.0, 1), ("b", 20.0, None, 2.0, 1), ("c", 20.0, None, None, None), ("d", None, None, None, 1)],
+        [
+            ("a", 20.0, None, 9.0, 1),
+            ("b", 20.0, None, 2.0, 1),
+            ("c", 20.0, None, None, None),
+            ("d", None, None, None, 1),
+        ],
         "patient_id string, wbc double, hemoglobin double, creatinine double, icu_admit bigint",
     )
     alerts = spark.createDataFrame([("a", 0.49), ("b", None)], "patient_id string, heuristic_risk_score double")
@@ -111,7 +116,10 @@ def test_the_lab_rule_is_the_target_when_only_unregistered_patients_had_a_stay(s
 def test_the_risk_score_by_hand(spark, tmp_path, creatinine, scores):
     data_dir = write_inputs(
         tmp_path,
-        patient_embeddings=[{"patient_id": "a", "embedding": vector(1)}, {"patient_id": "b", "embedding": vector(0, 5)}],
+        patient_embeddings=[
+            {"patient_id": "a", "embedding": vector(1)},
+            {"patient_id": "b", "embedding": vector(0, 5)},
+        ],
         patient_features=[{"patient_id": "a", "wbc": "8", "creatinine": creatinine}, {"patient_id": "b", "wbc": "8"}],
     )
     alerts = risk.patient_alerts(spark, data_dir).collect()
@@ -161,7 +169,8 @@ def test_clusters_are_tight_and_settled(spark):
 
 def test_clusters_of_fewer_distinct_vectors_than_clusters(spark, tmp_path):
     patients = [{"patient_id": str(number), "embedding": vector(number % 2, 1)} for number in range(20)]
-    members = cohorts.embedding_clusters(spark, write_inputs(tmp_path, patient_embeddings=patients, patient_features=[]))
+    data_dir = write_inputs(tmp_path, patient_embeddings=patients, patient_features=[])
+    members = cohorts.embedding_clusters(spark, data_dir)
     assert {(row.cluster_size, round(row.centre_distance, 12)) for row in members.collect()} == {(10, 0.0)}
 
 

@@ -91,9 +91,9 @@ def test_exports_read_back_without_loss(spark, configure, scratch, export):
 
 
 def test_other_tools_can_read_the_exports(spark, scratch):
-    rows = spark.createDataFrame([(' a,"b"\n', [0.5, 1.0]), ("c", None)], "text string, vector array<double>").coalesce(1)
-    export_csv(rows, scratch, "as_csv")
-    export_jsonl(rows, scratch, "as_jsonl")
+    rows = spark.createDataFrame([(' a,"b"\n', [0.5, 1.0]), ("c", None)], "text string, vector array<double>")
+    export_csv(rows.coalesce(1), scratch, "as_csv")
+    export_jsonl(rows.coalesce(1), scratch, "as_jsonl")
 
     with next(Path(scratch.path, "as_csv").glob("*.csv")).open(newline="") as file:
         assert list(csv.reader(file)) == [["text", "vector"], [' a,"b"\n', "[0.5,1.0]"], ["c", ""]]
