@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from cohortlens.catalog import JOBS
 from cohortlens.session import build_session
-from cohortlens.sources.filesystem import Location
-from cohortlens.sources.tables import StoredTable
+from cohortlens.storage.filesystem import Location
+from cohortlens.storage.tables import StoredTable
 
 _PLAIN_TYPES = {int: int, float: float, str: str, str | None: str}
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.clinical import SEED
 from cohortlens.functions.vectors import euclidean_distance, is_usable
 from cohortlens.operators.embedding import with_direction
-from cohortlens.sources.workspace import materialize
+from cohortlens.storage.workspace import materialize
 
 MAX_PASSES = 50
 

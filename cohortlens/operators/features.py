@@ -1,10 +1,11 @@
 """Reducing raw records to one row per patient.
 
-Inputs have the columns described at ``cohortlens.sources.records.Records``. Rows without a patient id are
-ignored. Every reduction works before the shuffle too, so a patient with very many rows burdens no task.
+Inputs have the columns described at ``Records``. Rows without a patient id are ignored. Every reduction works
+before the shuffle too, so a patient with very many rows burdens no task.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,31 @@ from cohortlens.functions.numbers import finite_decimal
 from cohortlens.functions.text import join_sentences
 from cohortlens.operators.imputation import impute_medians
 from cohortlens.operators.ranks import first_rows
-from cohortlens.sources.records import Records
 
 # A patient's note and condition text each consist of this many records.
 TEXTS_PER_PATIENT = 5
 
 
+@dataclass(frozen=True)
+class Records:
+    """The four sources under common column names. ``line_no`` orders a source's rows.
+
+    - ``registry``: patient_id, default_note, default_conditions_text. The defaults stand in for a patient
+      without such records: null, or empty text when the whole source is absent.
+    - ``encounters``: patient_id, line_no, text, icu_admit
+    - ``observations``: patient_id, line_no, description, value
+    - ``conditions``: patient_id, line_no, text
+
+    ``scope`` names further columns, such as the site, within which ids count and medians are taken.
+    """
+
+    registry: DataFrame
+    encounters: DataFrame
+    observations: DataFrame
+    conditions: DataFrame
+    scope: tuple[str, ...] = ()
+
+
 def earliest_texts(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per patient, ``entries``: the first records as a sorted array of (line_no, text)."""
     key = [*scope, "patient_id"]

@@ -1,7 +1,8 @@
 """Putting questions about many patients to a text-generation provider.
 
 Inputs have one row per patient_id, with the columns that the questions' templates name. Null prompts are never
-sent, and a failed call gives a null answer instead of ending the job.
+sent, and a failed call gives a null answer instead of ending the job. Results have one row per patient_id with, for
+each question, the flag ``<name>_asked`` and the answer column.
 """
 
 import math
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from cohortlens.functions.prompts import Question
 from cohortlens.operators.joins import salted_join
 from cohortlens.providers.generators import GenerationSettings, Provider
-from cohortlens.sources.filesystem import Location
-from cohortlens.sources.tables import StoredTable
-from cohortlens.sources.workspace import materialize, output_folder
+from cohortlens.storage.filesystem import Location
+from cohortlens.storage.tables import StoredTable
+from cohortlens.storage.workspace import materialize, output_folder
 
 # However many prompts there are, replies are stored in at most this many steps.
 MAX_INSTALMENTS = 64
@@ -40,11 +41,10 @@ class CallPolicy:
 def answer_now(
     patients: DataFrame, questions: Sequence[Question], provider: Provider, policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
-    """Add the answer columns to a short list of patients. The provider is called before this returns."""
-    patients = materialize(patients)
+    """The answers for a short list of patients. The provider is called before this returns; nothing is stored."""
     requests = _requests(patients, questions)
-    replies = materialize(_ask(requests.drop("patient_id").distinct(), questions, provider, policy))
-    return _with_answers(patients, requests.join(replies, ["request_key", "question"]), questions)
+    replies = materialize(_ask(_distinct_prompts(requests), questions, provider, policy))
+    return _per_patient(requests, requests.drop("question").join(replies, "request_key"), questions)
 
 
 def answer_resumably(
@@ -54,25 +54,26 @@ def answer_resumably(
     store: Location,
     policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
-    """Add the answer columns to any number of patients, keeping every reply in a table at ``store``.
+    """The answers for any number of patients, keeping every reply in a table at ``store``.
 
     Equal prompts are asked once. Replies are stored in instalments, and a later run asks only the prompts that
     have no valid answer yet. The table is keyed by prompt and settings, so use one store per provider.
     """
     table = StoredTable(store, ["request_key"])
     requests = materialize(_requests(patients, questions))
-    pending = requests.drop("patient_id").distinct()
+    pending = _distinct_prompts(requests)
     if table.exists():
         is_valid = F.array_contains(F.array(*(_answer(question).isNotNull() for question in questions)), True)
         pending = pending.join(table.read().where(is_valid), "request_key", "left_anti")
 
     for instalment in _instalments(materialize(pending), policy.prompts_per_instalment):
         table.upsert(_ask(instalment, questions, provider, policy))
-    replies = salted_join(requests.select("patient_id", "request_key"), table.read(), ["request_key"])
-    return _with_answers(patients, replies, questions)
+    asked = requests.select("patient_id", "request_key").dropna()
+    return _per_patient(requests, salted_join(asked, table.read(), ["request_key"]), questions)
 
 
 def _requests(patients: DataFrame, questions: Sequence[Question]) -> DataFrame:
+    """One row per patient and question; ``request_key`` is null where the prompt is."""
     prompts = (
         F.struct(
             F.lit(question.name).alias("question"),
@@ -81,12 +82,13 @@ def _requests(patients: DataFrame, questions: Sequence[Question]) -> DataFrame:
         )
         for question in questions
     )
-    return (
-        patients.select("patient_id", F.inline(F.array(*prompts)))
-        .where(F.col("prompt").isNotNull())
-        .withColumn("request_key", F.sha2(F.concat_ws("\n", "question", "settings", "prompt"), 256))
-        .drop("settings")
-    )
+    request_key = F.sha2(F.concat("question", "settings", "prompt"), 256).alias("request_key")
+    requests = patients.select("patient_id", F.inline(F.array(*prompts)))
+    return requests.select("patient_id", "question", "prompt", request_key)
+
+
+def _distinct_prompts(requests: DataFrame) -> DataFrame:
+    return requests.drop("patient_id").dropna().distinct()
 
 
 def _instalments(pending: DataFrame, size: int) -> Iterator[DataFrame]:
@@ -142,6 +144,9 @@ def _answer(question: Question) -> Column:
     return F.when(F.col("question") == question.name, question.answer(F.col("reply")))
 
 
-def _with_answers(patients: DataFrame, replies: DataFrame, questions: Sequence[Question]) -> DataFrame:
-    answers = (F.max(_answer(question)).alias(question.answer_column) for question in questions)
-    return patients.join(replies.groupBy("patient_id").agg(*answers), "patient_id", "left")
+def _per_patient(requests: DataFrame, replies: DataFrame, questions: Sequence[Question]) -> DataFrame:
+    """Gather each patient's replies in one row. The requests supply the patients about whom nothing was asked."""
+    asked = ((F.count_if(F.col("question") == one.name) > 0).alias(f"{one.name}_asked") for one in questions)
+    answers = (F.max(_answer(one)).alias(one.answer_column) for one in questions)
+    everyone = replies.unionByName(requests.select("patient_id"), allowMissingColumns=True)
+    return everyone.groupBy("patient_id").agg(*asked, *answers)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import SaltedRows, salted_join
 from cohortlens.settings import ROWS_PER_TASK
-from cohortlens.sources.workspace import materialize
+from cohortlens.storage.workspace import materialize
 
 SPREAD_STEPS = 10
 _STEPS_PER_CHECKPOINT = 5

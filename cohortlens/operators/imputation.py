@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.clinical import LABS
 from cohortlens.operators.joins import salted_join, with_summary
 from cohortlens.operators.ranks import median_of, middle_positions, running_counts, value_at
-from cohortlens.sources.workspace import materialize
+from cohortlens.storage.workspace import materialize
 
 
 def impute_medians(registry: DataFrame, measured: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that measure their sides first: they broadcast only what is small, and split keys that are too large."""
 
 import math
 from collections.abc import Sequence
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.settings import BROADCAST_ROWS, ROWS_PER_TASK
-from cohortlens.sources.workspace import materialize
+from cohortlens.storage.workspace import materialize
 
 # Bounds the broadcast list of hot keys. Any key beyond it holds less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -53,6 +53,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, how)
 
 
+def fetch_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` with a much larger ``table``, which is not shuffled if counting shows ``rows`` to be few."""
+    rows, keys = materialize(rows), list(keys)
+    if fits_broadcast(rows):
+        return rows.join(table.join(F.broadcast(rows.select(*keys)), keys, "left_semi"), keys, "left")
+    return salted_join(rows, table, keys, "left")
+
+
 def fits_broadcast(narrow_rows: DataFrame) -> bool:
     """Whether there are few enough rows to broadcast them."""
     return narrow_rows.count() <= BROADCAST_ROWS.of(narrow_rows.sparkSession)

@@ -11,8 +11,9 @@ from cohortlens.functions.draws import draw_order
 from cohortlens.functions.labels import above_limit, known_outcome, predicts_icu
 from cohortlens.functions.numbers import stable_mean
 from cohortlens.functions.vectors import is_usable
-from cohortlens.operators.joins import with_summary
+from cohortlens.operators.joins import fetch_join, with_summary
 from cohortlens.operators.search import nearest
+from cohortlens.storage.workspace import materialize
 
 LAB_AVERAGES = {"wbc": "neighbor_wbc_avg", "hemoglobin": "neighbor_hb_avg", "creatinine": "neighbor_creatinine_avg"}
 
@@ -45,17 +46,18 @@ def pick_patient(embeddings: DataFrame, patient_id: str | None = None) -> DataFr
 
 
 def vectors_with(embeddings: DataFrame, labs: DataFrame, *columns: str | Column) -> DataFrame:
-    """Every patient's vector beside some of their ``labs`` columns, to be carried through a search as payload.
+    """Every usable vector beside some of its patient's ``labs`` columns, to be carried through a search as payload.
 
-    When all patients are queries, this one-to-one join is cheaper than joining the hits, and cannot be skewed
-    by a neighbour whom many patients share.
+    When many patients are queries, this one-to-one join is cheaper than joining the hits, and cannot be skewed
+    by a neighbour whom many patients share. It is computed here, once, since a search reads its inputs repeatedly.
     """
-    return embeddings.select("patient_id", "embedding").join(labs.select("patient_id", *columns), "patient_id", "left")
+    vectors = embeddings.where(is_usable(F.col("embedding"))).select("patient_id", "embedding")
+    return materialize(vectors.join(labs.select("patient_id", *columns), "patient_id", "left"))
 
 
 def with_neighbor_columns(hits: DataFrame, patients: DataFrame) -> DataFrame:
     """Add the neighbour's row of ``patients`` to each hit. For few queries, this spares shuffling any vector."""
-    return hits.join(patients.withColumnRenamed("patient_id", "neighbor_id"), "neighbor_id", "left")
+    return fetch_join(hits, patients.withColumnRenamed("patient_id", "neighbor_id"), ["neighbor_id"])
 
 
 def with_group_averages(hits: DataFrame, query_id: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import coarsen
-from cohortlens.sources.workspace import materialize
+from cohortlens.storage.workspace import materialize
 
 # Values that agree in this many leading bits form one band, about 0.003% of their magnitude wide.
 BAND_BITS = 16

@@ -18,8 +18,8 @@ from cohortlens.operators.search.cells import Cells
 from cohortlens.operators.search.kernel import as_matrix, unit_rows
 from cohortlens.operators.search.partitioned import CellIndex, sample_rows
 from cohortlens.settings import BROADCAST_VECTORS
-from cohortlens.sources.filesystem import Location
-from cohortlens.sources.tables import Versions
+from cohortlens.storage.filesystem import Location
+from cohortlens.storage.tables import Versions
 
 # Up to this many queries, broadcasting them is so cheap that nothing is counted first.
 FEW_QUERIES = 2_048

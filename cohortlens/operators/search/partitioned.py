@@ -25,7 +25,7 @@ from cohortlens.operators.search.broadcast import hit_schema, keep_best
 from cohortlens.operators.search.cells import Cells, angle, nearest_centre, place_centres, row_slices
 from cohortlens.operators.search.kernel import LARGEST_DISTANCE, Block, as_matrix, best_matches, hit_table, unit_rows
 from cohortlens.settings import VECTORS_PER_TASK
-from cohortlens.sources.workspace import materialize
+from cohortlens.storage.workspace import materialize
 
 # n vectors get sqrt(n) cells, which balances the cost of choosing cells against that of scanning them.
 # The two maxima bound what is broadcast (centres) and collected (the sample that places them).

@@ -13,7 +13,7 @@ from cohortlens.concurrency import run_together
 from cohortlens.functions.draws import fold_number
 from cohortlens.operators.boosting import QUANTILE_BINS, LabBins, TrainingCounts, TreeSettings, even_odds
 from cohortlens.operators.embedding import with_direction
-from cohortlens.sources.workspace import materialize
+from cohortlens.storage.workspace import materialize
 
 # Ridge penalty and passes of the linear models. The penalty is on unscaled inputs, so it holds back the small
 # elements of an embedding more than the labs.

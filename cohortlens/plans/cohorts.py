@@ -10,7 +10,7 @@ from cohortlens.operators.graph import connected_components
 from cohortlens.operators.joins import salted_join
 from cohortlens.operators.neighborhoods import RARE_LAB, cohort_summaries, rare_cohorts, vectors_with
 from cohortlens.sources.inputs import read_embeddings, read_labs
-from cohortlens.sources.workspace import materialize
+from cohortlens.storage.workspace import materialize
 
 CLUSTERS = 16
 

@@ -9,8 +9,8 @@ from cohortlens.operators.embedding import BATCH_SIZE, Encoder, embed, embed_lea
 from cohortlens.operators.features import patient_texts
 from cohortlens.providers.encoders import OnnxSentenceEncoder
 from cohortlens.sources.records import RecordFolder
-from cohortlens.sources.tables import StoredTable
-from cohortlens.sources.workspace import output_folder
+from cohortlens.storage.tables import StoredTable
+from cohortlens.storage.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 

@@ -14,8 +14,8 @@ from cohortlens.operators.generation import CallPolicy, answer_now, answer_resum
 from cohortlens.operators.search import nearest
 from cohortlens.providers.generators import Provider, offline_provider
 from cohortlens.sources.inputs import read_embeddings, read_table
-from cohortlens.sources.tables import StoredTable
-from cohortlens.sources.workspace import output_folder
+from cohortlens.storage.tables import StoredTable
+from cohortlens.storage.workspace import materialize, output_folder
 
 REPLIES_TABLE = "provider_replies"
 
@@ -39,14 +39,8 @@ def ai_batch_triage(
     """
     output, questions = output_folder(spark, output_dir), (ICU_VERDICT, RISK_ESTIMATE)
     answered = answer_resumably(_notes_and_labs(spark, data_dir), questions, provider, output / REPLIES_TABLE, policy)
-    asked = {question: question.prompt().isNotNull() for question in questions}
-    failures = ((asked[question] & F.col(question.answer_column).isNull()).cast("int") for question in questions)
-    triage = answered.select(
-        "patient_id",
-        *(asked[question].alias(f"{question.name}_asked") for question in questions),
-        *(question.answer_column for question in questions),
-        sum(failures).alias("failed_calls"),
-    )
+    failures = (F.col(f"{question.name}_asked") & F.col(question.answer_column).isNull() for question in questions)
+    triage = answered.withColumn("failed_calls", sum(failed.cast("int") for failed in failures))
     return StoredTable(output / "ai_triage").replace(triage)
 
 
@@ -64,7 +58,7 @@ def ai_clinical_summaries(
     output = output_folder(spark, output_dir)
     answered = answer_resumably(_notes_and_labs(spark, data_dir), [SUMMARY], provider, output / REPLIES_TABLE, policy)
     status = (
-        F.when(SUMMARY.prompt().isNull(), "not_asked")
+        F.when(~F.col("summary_asked"), "not_asked")
         .when(F.col(SUMMARY.answer_column).isNull(), "failed")
         .otherwise("answered")
     )
@@ -79,9 +73,11 @@ def similar_patients_ai_review(
     embeddings = read_embeddings(spark, data_dir)
     query = neighborhoods.draw_patients(embeddings, 1, seed).withColumnRenamed("patient_id", "query_id")
     hits = nearest(query, embeddings, NEIGHBORS, query_id="query_id", payload=["note"])
-    matches = hits.withColumnRenamed("neighbor_id", "patient_id").join(_raw_labs(spark, data_dir), "patient_id", "left")
+    with_labs = neighborhoods.with_neighbor_columns(hits, _raw_labs(spark, data_dir))
+    matches = materialize(with_labs.withColumnRenamed("neighbor_id", "patient_id"))
 
-    answered = answer_now(matches, QUESTIONS, provider).withColumns({lab: finite_decimal(F.col(lab)) for lab in LABS})
+    numbers = {lab: finite_decimal(F.col(lab)) for lab in LABS}
+    answered = matches.withColumns(numbers).join(answer_now(matches, QUESTIONS, provider), "patient_id")
     return (
         neighborhoods.with_group_averages(answered, "query_id")
         .orderBy("hit_rank")

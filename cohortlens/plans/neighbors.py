@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from cohortlens.clinical import DISTRIBUTION_SIZE, LABS, NEIGHBORS, SEED
 from cohortlens.functions.draws import draw_order
 from cohortlens.functions.labels import known_outcome
-from cohortlens.functions.vectors import as_doubles, is_usable
+from cohortlens.functions.vectors import as_doubles
 from cohortlens.operators import neighborhoods
 from cohortlens.operators.graph import spread_labels
 from cohortlens.operators.imputation import impute_from_neighbors
 from cohortlens.operators.search import ApproximateIndex, drop_self_matches, nearest_others
 from cohortlens.sources.inputs import read_embeddings, read_labs
-from cohortlens.sources.tables import StoredTable
-from cohortlens.sources.workspace import materialize, output_folder
+from cohortlens.storage.tables import StoredTable
+from cohortlens.storage.workspace import output_folder
 
 PANEL_SIZE = 200
 MOST_ISOLATED = 100
@@ -98,7 +98,6 @@ def icu_label_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate unknown ICU outcomes by spreading the known ones along chains of similar patients."""
     label = known_outcome(F.col("icu_admit")).alias("label")
     patients = neighborhoods.vectors_with(read_embeddings(spark, data_dir), read_labs(spark, data_dir), label)
-    patients = materialize(patients.where(is_usable(F.col("embedding"))))
     base_rate = patients.agg(F.avg("label")).first()[0] or 0.0
 
     unlabelled = patients.where(F.col("label").isNull())

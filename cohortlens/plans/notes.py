@@ -10,8 +10,8 @@ from cohortlens.operators import neighborhoods
 from cohortlens.operators.embedding import BATCH_SIZE, Encoder, embed
 from cohortlens.operators.search import ApproximateIndex, nearest
 from cohortlens.sources.inputs import read_embeddings, read_labs, read_new_notes
-from cohortlens.sources.tables import Versions
-from cohortlens.sources.workspace import materialize, output_folder
+from cohortlens.storage.tables import Versions
+from cohortlens.storage.workspace import materialize, output_folder
 
 
 def note_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:

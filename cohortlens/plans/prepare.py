@@ -13,10 +13,10 @@ from cohortlens.operators.features import patient_features
 from cohortlens.operators.targets import with_icu_target
 from cohortlens.plans.models import classify_target, export_stay_probabilities, score_recorded_stays, with_split
 from cohortlens.sources.discovery import RECORD_SOURCES
-from cohortlens.sources.files import export_csv, export_jsonl
 from cohortlens.sources.records import RecordFolder
-from cohortlens.sources.tables import StoredTable, Versions
-from cohortlens.sources.workspace import materialize, output_folder
+from cohortlens.storage.files import export_csv, export_jsonl
+from cohortlens.storage.tables import StoredTable, Versions
+from cohortlens.storage.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 

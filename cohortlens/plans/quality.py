@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import profiling
 from cohortlens.sources.discovery import OBSERVATIONS, RECORD_SOURCES
-from cohortlens.sources.files import read_first_csv
-from cohortlens.sources.filesystem import Location
 from cohortlens.sources.inputs import read_embeddings, read_table
 from cohortlens.sources.records import RecordFolder
 from cohortlens.sources.schemas import SCHEMAS
+from cohortlens.storage.files import read_first_csv
+from cohortlens.storage.filesystem import Location
 
 
 def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:

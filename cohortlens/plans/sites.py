@@ -12,10 +12,10 @@ from cohortlens.operators.features import labs_and_stays, patient_features
 from cohortlens.operators.targets import with_icu_target
 from cohortlens.sources import site_exports
 from cohortlens.sources.discovery import ENCOUNTERS, OBSERVATIONS, RecordSource
-from cohortlens.sources.filesystem import Location
 from cohortlens.sources.inputs import read_table, spread
-from cohortlens.sources.tables import StoredTable
-from cohortlens.sources.workspace import materialize, output_folder
+from cohortlens.storage.filesystem import Location
+from cohortlens.storage.tables import StoredTable
+from cohortlens.storage.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 

@@ -1 +1 @@
-"""Reading and writing: input tables, site exports, JSON deliveries, stored tables and file exports."""
+"""Where data comes from: input tables, raw records, site exports and JSON deliveries."""

@@ -1,48 +1,55 @@
-"""Finding the input tables in a data folder."""
+"""Finding the input tables in a data folder or a catalog."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.clinical import LABS
 from cohortlens.functions.numbers import finite_decimal
-from cohortlens.sources.filesystem import Location
-from cohortlens.sources.tables import StoredTable
+from cohortlens.storage.filesystem import Location
+from cohortlens.storage.tables import StoredTable
+
+# A ``data_dir`` of the form ``catalog:<database>`` names a database in Spark's catalog instead of a folder.
+CATALOG_PREFIX = "catalog:"
+
 
-_PARQUET = ".parquet"
+@dataclass(frozen=True)
+class InputTable:
+    """How to read a table and where its files lie. Only plain Parquet files may be read without ``read``."""
 
+    read: Callable[[], DataFrame]
+    location: Location
+    is_plain_parquet: bool = False
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> Location | None:
-    """Where the table ``name`` lies: in the Parquet file or folder ``<name>.parquet``, or else in a stored table.
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> InputTable | None:
+    """The Parquet file or folder ``<name>.parquet``, or else the stored table ``name``; None if there is neither.
 
     One job's output folder can therefore be the next one's data folder.
     """
+    if data_dir.startswith(CATALOG_PREFIX):
+        return _find_in_catalog(spark, f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
     folder = Location(spark, data_dir)
-    if (folder / f"{name}{_PARQUET}").exists():
-        return folder / f"{name}{_PARQUET}"
-    return folder / name if StoredTable(folder / name).exists() else None
+    parquet, stored = folder / f"{name}.parquet", StoredTable(folder / name)
+    if parquet.exists():
+        return InputTable(partial(spark.read.parquet, parquet.path), parquet, is_plain_parquet=True)
+    return InputTable(stored.read, folder / name) if stored.exists() else None
 
 
-def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+def require_table(spark: SparkSession, data_dir: str, name: str) -> InputTable:
     """Like ``find_table``, for a table that must exist."""
-    location = find_table(spark, data_dir, name)
-    if location is None:
+    table = find_table(spark, data_dir, name)
+    if table is None:
         raise FileNotFoundError(f"Found no table {name} in {data_dir}.")
-    return location
-
-
-def is_plain_parquet(table: Location) -> bool:
-    """Whether a table that ``find_table`` found is a Parquet file or folder rather than a stored table."""
-    return table.path.endswith(_PARQUET)
-
-
-def open_table(table: Location) -> DataFrame:
-    """The rows of a table that ``find_table`` found."""
-    return table.spark.read.parquet(table.path) if is_plain_parquet(table) else StoredTable(table).read()
+    return table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is stored."""
-    return open_table(table_location(spark, data_dir, name))
+    return require_table(spark, data_dir, name).read()
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -81,3 +88,12 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_new_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming notes, each once however often it was delivered."""
     return read_table(spark, data_dir, "new_notes").dropDuplicates(["note_id"])
+
+
+def _find_in_catalog(spark: SparkSession, name: str) -> InputTable | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    details = {row.col_name: row.data_type for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [name]).collect()}
+    if "Location" not in details:
+        raise ValueError(f"{name} has no files of its own, so a resumed run could not tell whether it has changed.")
+    return InputTable(partial(spark.table, name), Location(spark, details["Location"]))

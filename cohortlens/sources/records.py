@@ -1,38 +1,18 @@
 """One hospital's raw records, from Parquet tables or CSV files, in the shape that feature building expects."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import icu_stay
 from cohortlens.functions.text import join_fields
+from cohortlens.operators.features import Records
 from cohortlens.sources.discovery import CONDITIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_SOURCES, RecordSource
-from cohortlens.sources.files import read_first_csv
-from cohortlens.sources.filesystem import Location
-from cohortlens.sources.inputs import find_table, open_table
+from cohortlens.sources.inputs import CATALOG_PREFIX, find_table
 from cohortlens.sources.schemas import SCHEMAS
-
-
-@dataclass(frozen=True)
-class Records:
-    """The four sources under common column names. ``line_no`` orders a source's rows.
-
-    - ``registry``: patient_id, default_note, default_conditions_text. The defaults stand in for a patient
-      without such records: null, or empty text when the whole source is absent.
-    - ``encounters``: patient_id, line_no, text, icu_admit
-    - ``observations``: patient_id, line_no, description, value
-    - ``conditions``: patient_id, line_no, text
-
-    ``scope`` names further columns, such as the site, within which ids count and medians are taken.
-    """
-
-    registry: DataFrame
-    encounters: DataFrame
-    observations: DataFrame
-    conditions: DataFrame
-    scope: tuple[str, ...] = ()
+from cohortlens.storage.files import read_first_csv
+from cohortlens.storage.filesystem import Location
 
 
 class RecordFolder:
@@ -87,12 +67,13 @@ class RecordFolder:
         return condition_records(self._raw_or_empty(CONDITIONS))
 
     def _find(self, source: RecordSource) -> DataFrame | None:
-        location = find_table(self._spark, self._data_dir, source.name)
-        if location is None:
-            return read_first_csv(Location(self._spark, self._data_dir), source.file_names)
-        table = open_table(location)
-        # In the encounters table ``id`` is the encounter's own, and must not be taken for a patient's.
-        return table.withColumnRenamed("id", "encounter_id") if source is ENCOUNTERS else table
+        table = find_table(self._spark, self._data_dir, source.name)
+        if table is not None:
+            # In the encounters table ``id`` is the encounter's own, and must not be taken for a patient's.
+            return table.read().withColumnRenamed("id", "encounter_id") if source is ENCOUNTERS else table.read()
+        if self._data_dir.startswith(CATALOG_PREFIX):
+            return None
+        return read_first_csv(Location(self._spark, self._data_dir), source.file_names)
 
     def _is_absent(self, source: RecordSource) -> bool:
         rows = self.raw(source)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.csv_fields import field_at, has_unclosed_quote, split_fields
 from cohortlens.functions.labels import icu_stay
+from cohortlens.operators.features import Records
 from cohortlens.operators.joins import lookup_join
 from cohortlens.sources.discovery import (
     CONDITIONS,
@@ -21,8 +22,7 @@ from cohortlens.sources.discovery import (
     RecordSource,
     WithoutId,
 )
-from cohortlens.sources.records import Records
-from cohortlens.sources.workspace import materialize
+from cohortlens.storage.workspace import materialize
 
 LINE_STATUSES = OK, NO_ID_COLUMN, MALFORMED, NO_PATIENT = "ok", "no_id_column", "malformed", "no_patient"
 

@@ -3,8 +3,8 @@
 import logging
 from collections.abc import Callable, Sequence
 
-from cohortlens.sources.filesystem import Location
-from cohortlens.sources.tables import Versions
+from cohortlens.storage.filesystem import Location
+from cohortlens.storage.tables import Versions
 
 logger = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.sources.filesystem import Location
+from cohortlens.storage.filesystem import Location
 
 # After this many upserts a table is rewritten as one snapshot, which keeps reading cheap.
 MAX_CHANGE_SETS = 16

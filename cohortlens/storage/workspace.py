@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.sources.filesystem import Location
+from cohortlens.storage.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cohortlens.sources.filesystem import Location
-from cohortlens.sources.inputs import is_plain_parquet, open_table, table_location
+from cohortlens.sources.inputs import InputTable, require_table
 from cohortlens.sources.schemas import SCHEMAS
-from cohortlens.sources.tables import Versions
+from cohortlens.storage.filesystem import Location
+from cohortlens.storage.tables import Versions
 
 # A backlog is worked off in at least this many batches, so that a stop loses only a part of the work.
 MIN_BATCHES = 3
@@ -18,26 +18,27 @@ MAX_FILES_PER_BATCH = 1_000
 def stream_table(data_dir: str, name: str, staging: Location, batches: int = MIN_BATCHES) -> DataFrame:
     """The input table ``name`` as a stream with its declared schema.
 
-    A Parquet folder is read in place, and files added later are picked up. A single file or a stored table
-    cannot be taken in steps, so it is split once into ``staging``; a restarted stream finds the same files there.
+    A Parquet folder is read in place, and files added later are picked up. Any other table, such as a single
+    file, cannot be taken in steps, so it is split once into ``staging``, where a restarted stream finds it again.
     """
     spark, schema = staging.spark, SCHEMAS[name]
-    source = table_location(spark, data_dir, name)
-    if not (is_plain_parquet(source) and source.is_folder()):
-        source = _split_once(source, schema, Versions(staging), batches)
+    table = require_table(spark, data_dir, name)
+    in_place = table.is_plain_parquet and table.location.is_folder()
+    source = table.location if in_place else _split_once(table, schema, Versions(staging), batches)
     files = len(spark.read.schema(schema).parquet(source.path).inputFiles())
     files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
 
 
-def _split_once(table: Location, schema: str, copies: Versions, batches: int) -> Location:
+def _split_once(table: InputTable, schema: str, copies: Versions, batches: int) -> Location:
+    stamp = table.location.stamp()
     if not copies.live():
-        rows = open_table(table).to(StructType.fromDDL(schema))
+        rows = table.read().to(StructType.fromDDL(schema))
         rows_per_file = max(math.ceil(rows.count() / batches), 1)
         with copies.publish() as folder:
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-            (folder / "_source").write_text(table.stamp())
+            (folder / "_source").write_text(stamp)
     copy = copies.require_live()[0]
-    if (copy / "_source").read_text() != table.stamp():
-        raise ValueError(f"{table.path} has changed since this stream began; deliver new files to a folder instead.")
+    if (copy / "_source").read_text() != stamp:
+        raise ValueError(f"{table.location.path} has changed since this stream began; only a Parquet folder may grow.")
     return copy

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from cohortlens.functions.labels import known_outcome
 from cohortlens.operators.boosting import RiskModel, fit_risk_model
 from cohortlens.plans.models import SERVING_SETTINGS
-from cohortlens.sources.filesystem import Location
 from cohortlens.sources.inputs import read_embeddings, read_labs, read_new_notes, read_outcomes
-from cohortlens.sources.tables import Versions
-from cohortlens.sources.workspace import output_folder
+from cohortlens.storage.filesystem import Location
+from cohortlens.storage.tables import Versions
+from cohortlens.storage.workspace import output_folder
 from cohortlens.streaming import tables
 from cohortlens.streaming.backfill import stream_table
 

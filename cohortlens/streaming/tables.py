@@ -21,11 +21,11 @@ from cohortlens.operators.boosting import RiskModel
 from cohortlens.operators.joins import salted_join
 from cohortlens.operators.search import keep_best, nearest
 from cohortlens.sources.deliveries import FIELD_TYPES, accepted_rows, parse_deliveries, rejected_lines
-from cohortlens.sources.filesystem import Location
 from cohortlens.sources.inputs import parse_labs
 from cohortlens.sources.records import encounter_records, observation_records
-from cohortlens.sources.tables import StoredTable
-from cohortlens.sources.workspace import materialize
+from cohortlens.storage.filesystem import Location
+from cohortlens.storage.tables import StoredTable
+from cohortlens.storage.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from cohortlens.session import build_session
 from cohortlens.settings import Limit
-from cohortlens.sources.filesystem import Location
+from cohortlens.storage.filesystem import Location
 from tests import awkward_tables
 from tests.support import write_inputs
 
@@ -20,6 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from cohortlens import cli
 from cohortlens.clinical import LABS
 from cohortlens.plans import cohorts_sql, exports, neighbors_sql, prepare, records_sql, risk, risk_sql, warehouse
-from cohortlens.sources.files import read_csv
-from cohortlens.sources.filesystem import Location
-from cohortlens.sources.journal import RunJournal
-from cohortlens.sources.tables import StoredTable, Versions
+from cohortlens.storage.files import read_csv
+from cohortlens.storage.filesystem import Location
+from cohortlens.storage.journal import RunJournal
+from cohortlens.storage.tables import StoredTable, Versions
 from tests.support import assert_same_rows, read_input, roc_auc, rows_of, run_sql, supplied, write_inputs
 
 

@@ -10,7 +10,7 @@ import pytest
 from cohortlens.operators.generation import CallPolicy
 from cohortlens.plans import generative, generative_sql, neighbors_sql
 from cohortlens.providers.generators import GenerationSettings, HostedProvider, offline_provider
-from cohortlens.sources.tables import StoredTable
+from cohortlens.storage.tables import StoredTable
 from tests.support import assert_same_rows, by_key, rows_of, run_sql, supplied, write_inputs
 
 NO_RETRIES = CallPolicy(attempts=1)

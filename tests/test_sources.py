@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.plans import loading, quality, records, sites
-from cohortlens.sources import tables
 from cohortlens.sources.discovery import MissingIdError
-from cohortlens.sources.files import export_csv, export_jsonl, read_csv
-from cohortlens.sources.filesystem import Location
-from cohortlens.sources.inputs import read_table
-from cohortlens.sources.tables import StoredTable
-from cohortlens.sources.workspace import output_folder, shared_folder
+from cohortlens.sources.inputs import read_table, require_table
+from cohortlens.storage import tables
+from cohortlens.storage.files import export_csv, export_jsonl, read_csv
+from cohortlens.storage.filesystem import Location
+from cohortlens.storage.tables import StoredTable
+from cohortlens.storage.workspace import output_folder, shared_folder
 from tests.awkward_tables import DELIVERIES, TEXTS
 from tests.support import assert_same_rows, by_key, rows_of
 
@@ -65,6 +65,16 @@ def test_reading_what_was_never_stored_fails_clearly(spark, scratch):
         records.build_patient_features(spark, scratch.path)
 
 
+def test_inputs_can_come_from_the_catalog(spark, awkward, tmp_path):
+    spark.sql(f"CREATE DATABASE hospital LOCATION '{tmp_path}'")
+    for name in ("patients", "observations"):
+        spark.catalog.createTable(f"hospital.{name}", f"{awkward}/{name}.parquet")
+    assert_same_rows(records.first_labs(spark, "catalog:hospital"), records.first_labs(spark, awkward))
+    assert require_table(spark, "catalog:hospital", "patients").location.exists()
+    with pytest.raises(FileNotFoundError, match="no encounters"):
+        records.encounter_notes(spark, "catalog:hospital")
+
+
 def test_default_outputs_lie_in_the_shared_folder(spark):
     assert output_folder(spark, None).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from cohortlens.clinical import LABS
 from cohortlens.operators.boosting import RiskModel
 from cohortlens.plans import risk_sql
-from cohortlens.sources.tables import StoredTable
+from cohortlens.storage.tables import StoredTable
 from cohortlens.streaming import jobs, jobs_sql, tables
 from tests.awkward_tables import DELIVERIES
 from tests.support import assert_same_rows, by_key, input_table, read_input, roc_auc, run_sql, supplied, write_inputs
