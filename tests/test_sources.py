@@ -140,6 +140,18 @@ def test_features_straight_from_csv_files_follow_file_order(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("last_value", "is_split"), [('"1,000"', True), ('"two\nlines"', False)])
+def test_a_large_csv_file_is_split_only_where_that_is_safe(spark, configure, tmp_path, last_value, is_split):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    readings = "".join(f"p{number % 7},WBC,{number}\n" for number in range(1000))
+    data_dir = write_files(tmp_path, observations=f"PATIENT,DESCRIPTION,VALUE\n{readings}p0,WBC,{last_value}\n")
+
+    rows = read_csv(Location(spark, data_dir) / "observations.csv")
+    assert (rows.rdd.getNumPartitions() > 1) == is_split and rows.count() == 1001
+    firsts = records.first_labs(spark, data_dir).select("patient_id", "wbc")
+    assert dict(firsts.collect()) == {f"p{number}": number for number in range(7)}
+
+
 def test_without_a_registry_the_patients_come_from_the_records(spark, tmp_path):
     data_dir = write_files(
         tmp_path,
