@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import coarsen
+from cohortlens.settings import ROWS_PER_TASK
 from cohortlens.storage.workspace import materialize
 
-# Values that agree in this many leading bits form one band, about 0.003% of their magnitude wide.
-BAND_BITS = 16
+# The significant bits of a narrow and of a wide band of values. A double has 53, so a narrow band holds at most
+# 2^20 different values, and a wide band at most 2^20 narrow ones.
+BAND_BITS = (33, 13)
 
 
 def first_rows(
@@ -29,29 +31,13 @@ def running_counts(rows: DataFrame, groups: Sequence[str], value: str, counts: M
     For every ``name: condition`` in ``counts`` the result has ``name`` (matching rows with this value),
     ``name_below`` (with a smaller value) and ``name_total`` (in the whole group).
 
-    A window over a group would sort all of it in one task. Here one window runs inside narrow bands of values
-    and another over the bands' subtotals, and the two are added.
+    A window over a group runs in one task. If some group has too many distinct values for that, windows run within
+    bands of values and over the bands' subtotals instead, and are added up.
     """
     tallies = rows.groupBy(*groups, value).agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
-    tallies = materialize(tallies.withColumn("_band", coarsen(F.col(value), BAND_BITS)))
-
-    group = Window.partitionBy(*groups).orderBy("_band")
-    up_to_band = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_bands = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = tallies.groupBy(*groups, "_band").agg(*(F.sum(name).alias(name) for name in counts))
-    offsets = bands.select(
-        *groups,
-        "_band",
-        *((F.sum(name).over(up_to_band) - F.col(name)).alias(f"{name}_below") for name in counts),
-        *(F.sum(name).over(all_bands).alias(f"{name}_total") for name in counts),
-    )
-
-    band = Window.partitionBy(*groups, "_band").orderBy(value)
-    up_to_value = band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    below = {
-        f"{name}_below": F.col(f"{name}_below") + F.sum(name).over(up_to_value) - F.col(name) for name in counts
-    }
-    return tallies.join(offsets, [*groups, "_band"]).withColumns(below).drop("_band")
+    tallies = materialize(tallies)
+    too_large = tallies.groupBy(*groups).count().where(F.col("count") > ROWS_PER_TASK.of(rows.sparkSession))
+    return _accumulate(tallies, groups, value, list(counts), () if too_large.isEmpty() else BAND_BITS)
 
 
 def value_at(value: str, count: str, position: Column) -> Column:
@@ -69,3 +55,25 @@ def median_of(value: str, count: str) -> Column:
     """Aggregate over ``running_counts``: the exact median of the rows counted as ``count``, null without any."""
     lower, upper = (value_at(value, count, position) for position in middle_positions(F.col(f"{count}_total")))
     return lower / 2 + upper / 2
+
+
+def _accumulate(
+    tallies: DataFrame, groups: Sequence[str], value: str, counts: Sequence[str], band_bits: Sequence[int]
+) -> DataFrame:
+    def below(count: str, *partition: str) -> Column:
+        ascending = Window.partitionBy(*partition).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(count).over(ascending) - F.col(count)
+
+    if not band_bits:
+        return tallies.select(
+            "*",
+            *(below(count, *groups).alias(f"{count}_below") for count in counts),
+            *(F.sum(count).over(Window.partitionBy(*groups)).alias(f"{count}_total") for count in counts),
+        )
+
+    band = f"_band_{band_bits[0]}"
+    banded = tallies.withColumn(band, coarsen(F.col(value), band_bits[0]))
+    subtotals = banded.groupBy(*groups, band).agg(*(F.sum(count).alias(count) for count in counts))
+    offsets = _accumulate(subtotals, groups, band, counts, band_bits[1:]).drop(*counts)
+    totals = {f"{count}_below": F.col(f"{count}_below") + below(count, *groups, band) for count in counts}
+    return banded.join(offsets, [*groups, band]).withColumns(totals).drop(band)

@@ -1,21 +1,17 @@
 """Search when both sides are large: vectors are grouped into cells, and queries travel only to some of them.
 
-Neighbouring cells are packed into regions of one task's size. A query is shuffled once per region that it
-visits, with the list of cells it needs there. A region with too many vectors or visitors is cut into tiles.
-
 Queries have the columns query_id and embedding. The base has neighbor_id, any payload, and embedding.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortlens.functions.draws import uniform
 from cohortlens.functions.vectors import fingerprint
@@ -23,7 +19,8 @@ from cohortlens.operators.joins import salted_join
 from cohortlens.operators.ranks import first_rows
 from cohortlens.operators.search.broadcast import hit_schema, keep_best
 from cohortlens.operators.search.cells import Cells, angle, nearest_centre, place_centres, row_slices
-from cohortlens.operators.search.kernel import LARGEST_DISTANCE, Block, as_matrix, best_matches, hit_table, unit_rows
+from cohortlens.operators.search.kernel import LARGEST_DISTANCE, as_matrix, unit_rows
+from cohortlens.operators.search.tiles import ROUTE_TYPE, as_routes, match_routes, pack_regions
 from cohortlens.settings import VECTORS_PER_TASK
 from cohortlens.storage.workspace import materialize
 
@@ -36,8 +33,6 @@ SAMPLE_PER_CELL = 32
 # The cells that an exact search visits first, to learn how far it has to look.
 FIRST_PROBES = 4
 
-MAX_TASKS = 100_000
-
 CellChoice = Callable[..., np.ndarray]
 
 
@@ -83,7 +78,8 @@ class CellIndex:
     def _per_distinct_vector(self, queries: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Search once for each distinct vector, and hand the hits to all queries that have it."""
         if not self.cells.sizes.any():
-            return queries.sparkSession.createDataFrame([], hit_schema(queries.schema, self._base_schema, ranked=True))
+            schema = hit_schema(queries.schema, self.vectors.drop("cell").schema, ranked=True)
+            return queries.sparkSession.createDataFrame([], schema)
         marked = materialize(queries.withColumn("_copy_of", fingerprint(F.col("embedding"))))
         distinct = first_rows(marked, ["_copy_of"], ["query_id"], 1).select(
             F.col("_copy_of").alias("query_id"), "embedding"
@@ -118,9 +114,9 @@ class CellIndex:
 
     def _route(self, queries: DataFrame, choose: CellChoice, *inputs: str) -> DataFrame:
         """Give each query a ``route``: the cells that ``choose(cells, vectors, *inputs)`` marks, by region."""
-        shared = queries.sparkSession.sparkContext.broadcast((tuple(self.cells), self._regions()))
+        shared = queries.sparkSession.sparkContext.broadcast((tuple(self.cells), self._regions))
 
-        @F.arrow_udf("array<struct<region: int, cells: array<int>>>")
+        @F.arrow_udf(ROUTE_TYPE)
         def route(*columns: pa.Array) -> pa.Array:
             cells, regions = Cells(*shared.value[0]), shared.value[1]
             vectors = unit_rows(as_matrix(columns[0]))
@@ -128,57 +124,24 @@ class CellIndex:
                 choose(cells, vectors[rows], *(column[rows] for column in columns[1:]))
                 for rows in row_slices(len(vectors), len(regions))
             )
-            return pa.concat_arrays([_as_routes(some_marks, regions) for some_marks in marks])
+            return pa.concat_arrays([as_routes(some_marks, regions) for some_marks in marks])
 
         return materialize(
             queries.select("query_id", "embedding", "max_distance", route("embedding", *inputs).alias("route"))
         )
 
     def _visit(self, routed: DataFrame) -> DataFrame:
-        """Bring routed queries together with their cells, and return each query's best hits per tile."""
-        spark, k = routed.sparkSession, self.k
-        stops = routed.select("query_id", "embedding", "max_distance", F.inline("route"))
-        schema = hit_schema(routed.schema, self._base_schema)
-        visitors = dict(stops.groupBy("region").count().collect())
-        if not visitors:
-            return spark.createDataFrame([], schema)
-
-        regions = self._regions()
-        layout, tiles = _tile_layout(regions, self.cells.sizes, visitors, VECTORS_PER_TASK.of(spark))
-        visited = np.flatnonzero(np.isin(regions, list(visitors)))
-        cell_layout = pa.table({"cell": visited.astype(np.int32), "region": regions[visited]}).join(layout, "region")
-        # Both layouts have at most MAX_CELLS rows. The filter lets a stored index skip unvisited cells.
-        query_tiles = stops.join(F.broadcast(spark.createDataFrame(layout)), "region").withColumns(
-            {"slice": _one_of("slices", "query_id"), "part": _each_of("parts")}
-        )
-        base_tiles = (
-            self.vectors.where(f"cell IN ({', '.join(map(str, visited))})")
-            .join(F.broadcast(spark.createDataFrame(cell_layout)), "cell")
-            .withColumns({"slice": _each_of("slices"), "part": _one_of("parts", "neighbor_id")})
-        )
-
-        def match(queries: pa.Table, base: pa.Table) -> pa.Table:
-            return _match_tile(queries, base, k)
-
-        tasks = min(tiles, MAX_TASKS)
-        tile = F.col("first_tile") + F.col("part") * F.col("slices") + F.col("slice")
-
-        def by_tile(side: DataFrame, *columns: str | Column) -> GroupedData:
-            tiled = side.select(*columns, tile.alias("tile"), F.pmod(tile, tasks).cast("int").alias("task"))
-            return tiled.repartitionById(tasks, "task").groupBy("task", "tile")
-
-        query_groups = by_tile(query_tiles, "query_id", F.col("embedding").alias("vector"), "max_distance", "cells")
-        return query_groups.cogroup(by_tile(base_tiles, *self.vectors.columns)).applyInArrow(match, schema)
+        return match_routes(routed, self.vectors, self._regions, self.cells.sizes, self.k)
 
+    @cached_property
     def _regions(self) -> np.ndarray:
-        """Each cell's region: runs of cells that fill one task, or less where that would leave cores idle."""
-        spark, sizes = self.vectors.sparkSession, self.cells.sizes
-        capacity = min(VECTORS_PER_TASK.of(spark) // 2, math.ceil(sizes.sum() / spark.sparkContext.defaultParallelism))
-        return np.unique((np.cumsum(sizes) - sizes) // max(capacity, 1), return_inverse=True)[1].astype(np.int32)
+        """Regions of half a task's size, or less where that would leave cores idle.
 
-    @property
-    def _base_schema(self) -> StructType:
-        return self.vectors.drop("cell").schema
+        They are fixed on first use: routes refer to them, and the number of cores changes as executors come and go.
+        """
+        spark, sizes = self.vectors.sparkSession, self.cells.sizes
+        per_core = math.ceil(sizes.sum() / spark.sparkContext.defaultParallelism)
+        return pack_regions(sizes, min(VECTORS_PER_TASK.of(spark) // 2, per_core))
 
 
 def sample_rows(base: DataFrame, size: int, wanted: int, purpose: str) -> pa.Table:
@@ -199,55 +162,3 @@ def _place(base: DataFrame, centres: np.ndarray) -> Column:
         return pa.StructArray.from_arrays([cell, angle(similarity)], ["cell", "angle"])
 
     return place("embedding")
-
-
-def _as_routes(marks: np.ndarray, regions: np.ndarray) -> pa.Array:
-    """Turn a query-by-cell matrix of marks into one list of (region, cells) per query."""
-    query, cell = np.nonzero(marks)
-    stop_starts = np.flatnonzero(np.diff(query * len(regions) + regions[cell], prepend=-1))
-    cells = pa.ListArray.from_arrays(np.append(stop_starts, len(cell)).astype(np.int32), cell.astype(np.int32))
-    stops = pa.StructArray.from_arrays([regions[cell[stop_starts]], cells], ["region", "cells"])
-    route_starts = np.searchsorted(query[stop_starts], np.arange(len(marks) + 1))
-    return pa.ListArray.from_arrays(route_starts.astype(np.int32), stops)
-
-
-def _tile_layout(
-    regions: np.ndarray, cell_sizes: np.ndarray, visitors: dict[int, int], capacity: int
-) -> tuple[pa.Table, int]:
-    """Per visited region, the ``parts`` of its vectors and ``slices`` of its visitors; and the number of tiles."""
-    visited = np.array(sorted(visitors), dtype=np.int32)
-    parts = np.ceil(np.bincount(regions, weights=cell_sizes)[visited] / capacity).astype(np.int64)
-    slices = np.array([math.ceil(visitors[region] / capacity) for region in visited])
-    tiles = parts * slices
-    layout = pa.table({"region": visited, "parts": parts, "slices": slices, "first_tile": np.cumsum(tiles) - tiles})
-    return layout, int(tiles.sum())
-
-
-def _one_of(count: str, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.col(count))
-
-
-def _each_of(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-
-def _match_tile(queries: pa.Table, base: pa.Table, k: int) -> pa.Table:
-    base = base.sort_by("neighbor_id")
-    neighbors = base.drop_columns(["embedding", "cell", "tile", "task"])
-    if not (queries.num_rows and base.num_rows):
-        return hit_table(queries["query_id"][:0], neighbors[:0], np.empty(0))
-    rows, found, distance = best_matches(
-        unit_rows(as_matrix(queries["vector"])),
-        unit_rows(as_matrix(base["embedding"])),
-        k,
-        _cell_blocks(queries["cells"].combine_chunks(), base["cell"].to_numpy()),
-        queries["max_distance"].to_numpy(),
-    )
-    return hit_table(queries["query_id"].take(rows), neighbors.take(found), distance)
-
-
-def _cell_blocks(wanted_cells: pa.ListArray, member_cells: np.ndarray) -> Iterator[Block]:
-    """For each cell of a tile, the queries that want it and the vectors in it."""
-    visitors, wanted = pc.list_parent_indices(wanted_cells).to_numpy(), wanted_cells.flatten().to_numpy()
-    for cell in np.unique(member_cells):
-        yield visitors[wanted == cell], np.flatnonzero(member_cells == cell)

@@ -17,7 +17,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A join key with more rows than this is split over several tasks.
+# A join key with more rows than this, or a ranked group with more distinct values, is split over several tasks.
 ROWS_PER_TASK = Limit("spark.cohortlens.rowsPerTask", 1_000_000)
 
 # The most narrow rows, such as keys or file layouts, that may be broadcast to spare a large table its shuffle.

@@ -38,7 +38,9 @@ def test_first_texts_are_cut_to_five_before_the_shuffle(spark, awkward):
     assert "start_ts" not in plan
 
 
-def test_both_median_passes_agree_with_filling_one_after_the_other(spark):
+@pytest.mark.parametrize("rows_per_task", [1000, 2])
+def test_both_median_passes_agree_with_filling_one_after_the_other(spark, configure, rows_per_task):
+    configure(settings.ROWS_PER_TASK, rows_per_task)
     draw = random.Random(5)
     registry, measured, expected = [], [], {}
     for site in range(200):
@@ -70,9 +72,11 @@ def _fill_with_median(values: dict) -> dict:
     return {key: median if value is None else value for key, value in values.items()}
 
 
-def test_roc_auc_tells_apart_scores_that_differ_in_the_last_digits(spark):
+@pytest.mark.parametrize("rows_per_task", [1000, 2])
+def test_roc_auc_tells_apart_scores_that_differ_in_the_last_digits(spark, configure, rows_per_task):
+    configure(settings.ROWS_PER_TASK, rows_per_task)
     draw = random.Random(6)
-    rows = [(draw.randint(0, 1), draw.choice([0.5 + draw.randint(0, 30) * 1e-15, draw.random()])) for _ in range(800)]
+    rows = [(draw.randint(0, 1), 0.5 + draw.randint(-30, 30) * 10.0 ** -draw.randint(2, 16)) for _ in range(800)]
     evaluation = metrics.evaluate(spark.createDataFrame(rows, "label int, score double")).first()
     assert evaluation.roc_auc == pytest.approx(roc_auc(*zip(*rows)), abs=1e-12)
 

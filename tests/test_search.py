@@ -1,11 +1,14 @@
 """Every search strategy against a comparison of all pairs."""
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 
 from cohortlens import settings
 from cohortlens.operators.search import ApproximateIndex, nearest, nearest_others
@@ -128,6 +131,15 @@ def test_a_patient_is_not_their_own_neighbor_but_copies_are(spark, configure, br
     assert_same_rows(nearest_others(patients, patients, 5, payload=["row"], dim=DIM), expected_hits(distances, 5))
 
 
+def test_a_search_stays_exact_while_executors_come_and_go(spark, configure, monkeypatch):
+    configure(settings.BROADCAST_VECTORS, 0)
+    vectors, cores = population(200, 5), itertools.cycle([2, 16, 5])
+    patients = frame(spark, vectors)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", property(lambda _: next(cores)))
+    hits = nearest(patients, patients, 5, payload=["row"], dim=DIM)
+    assert_same_rows(hits, expected_hits(all_pairs(vectors, vectors), 5))
+
+
 def test_k_must_be_positive(spark):
     patients = frame(spark, population(3, 0))
     with pytest.raises(ValueError, match="at least 1"):
