@@ -55,10 +55,9 @@ class HostedProvider:
         }
         if settings.max_output_tokens is not None:
             body["max_tokens"] = settings.max_output_tokens
-        headers = {"Content-Type": "application/json"}
+        request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
         if self.token_variable is not None:
-            headers["Authorization"] = f"Bearer {os.environ[self.token_variable]}"
-        request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
+            request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.token_variable]}")
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
             return json.load(response)["choices"][0]["message"]["content"]
 

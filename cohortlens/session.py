@@ -22,3 +22,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """A session with the recommended settings and the caller's own. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("cohortlens").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder if master is None else builder.master(master)).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -27,7 +27,7 @@ class Location:
         return filesystem.getFileStatus(path).isDirectory()
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+        """The sorted names in this folder, or a file's own name; none if nothing lies here."""
         filesystem, path = self._resolve()
         if not filesystem.exists(path):
             return []
@@ -36,6 +36,10 @@ class Location:
         listing = self._java_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
         return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
+    def data_file_count(self) -> int:
+        """How many entries Spark would read here: 1 for a file, 0 if there is nothing."""
+        return sum(not name.startswith(("_", ".")) for name in self.names())
+
     def stamp(self) -> str:
         """A text that changes when files here are added, dropped or rewritten."""
         filesystem, path = self._resolve()

@@ -25,8 +25,7 @@ def stream_table(data_dir: str, name: str, staging: Location, batches: int = MIN
     table = require_table(spark, data_dir, name)
     in_place = table.is_plain_parquet and table.location.is_folder()
     source = table.location if in_place else _split_once(table, schema, Versions(staging), batches)
-    files = len(spark.read.schema(schema).parquet(source.path).inputFiles())
-    files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(source.data_file_count() // batches, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
 
 

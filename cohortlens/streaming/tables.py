@@ -5,14 +5,8 @@ keys; on large data, run with Spark's RocksDB state store. Every batch writes on
 writing a batch twice changes nothing, so a stream can be stopped and resumed at any point.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cohortlens.clinical import LAB_LIMITS, LAB_NAMES, LABS, NEIGHBORS
 from cohortlens.functions.labels import predicts_icu
@@ -26,22 +20,8 @@ from cohortlens.sources.records import encounter_records, observation_records
 from cohortlens.storage.filesystem import Location
 from cohortlens.storage.tables import StoredTable
 from cohortlens.storage.workspace import materialize
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A stream, ready to start, and a way to read the table it maintains.
-
-    Use ``writer.trigger(...).start()`` to run it continuously, or ``catch_up()`` from a scheduler.
-    """
-
-    writer: DataStreamWriter
-    read: Callable[[], DataFrame]
-
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
-        return self.read()
+from cohortlens.streaming import live
+from cohortlens.streaming.live import LiveTable
 
 
 def first_labs(observations: DataFrame, location: Location) -> LiveTable:
@@ -52,7 +32,7 @@ def first_labs(observations: DataFrame, location: Location) -> LiveTable:
         F.min_by("number", "line_no").alias("first_number"),
         F.count("*").alias("reading_count"),
     )
-    return _from_aggregate(firsts, location, ["patient_id", "lab"])
+    return live.from_aggregate(firsts, location, ["patient_id", "lab"])
 
 
 def abnormal_days(observations: DataFrame, location: Location) -> LiveTable:
@@ -65,11 +45,11 @@ def abnormal_days(observations: DataFrame, location: Location) -> LiveTable:
         .dropna()
     )
     days = (
-        _first_arrivals(readings, readings.columns)
+        live.first_arrivals(readings, readings.columns)
         .groupBy("patient_id", "lab", F.to_date("observed_ts").alias("observed_date"))
         .agg(F.count("*").alias("reading_count"), F.max("number").alias("peak_value"))
     )
-    return _from_aggregate(days, location, ["patient_id", "lab", "observed_date"])
+    return live.from_aggregate(days, location, ["patient_id", "lab", "observed_date"])
 
 
 def daily_confusion(scores: DataFrame, outcomes: DataFrame, location: Location) -> LiveTable:
@@ -85,9 +65,9 @@ def daily_confusion(scores: DataFrame, outcomes: DataFrame, location: Location)
             .groupBy("model_name", F.to_date("scored_ts").alias("scored_date"))
             .agg(*metrics.confusion_counts(F.col("icu_admit"), predicts_icu(F.col("prob"))))
         )
-        _merge_once(table, days, batch_id, {count: _added(count) for count in ("total_eval", *metrics.CELLS)})
+        live.merge_once(table, days, batch_id, {count: live.added(count) for count in ("total_eval", *metrics.CELLS)})
 
-    return _from_batches(scores.dropna(subset=["patient_id", "model_name", "scored_ts"]), table, write)
+    return live.from_batches(scores.dropna(subset=["patient_id", "model_name", "scored_ts"]), table, write)
 
 
 def encounter_notes(encounters: DataFrame, location: Location) -> LiveTable:
@@ -100,16 +80,16 @@ def encounter_notes(encounters: DataFrame, location: Location) -> LiveTable:
     updates = {
         "entries": F.slice(entries, 1, features.TEXTS_PER_PATIENT),
         "icu_admit": F.greatest("icu_admit", "stored.icu_admit"),
-        "encounter_count": _added("encounter_count"),
+        "encounter_count": live.added("encounter_count"),
     }
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _merge_once(table, features.summarize_encounters(batch).drop("note"), batch_id, updates)
+        live.merge_once(table, features.summarize_encounters(batch).drop("note"), batch_id, updates)
 
     def view(rows: DataFrame) -> DataFrame:
         return rows.select("patient_id", features.joined_entries().alias("note"), "icu_admit", "encounter_count")
 
-    return _from_batches(encounter_records(encounters), table, write, view)
+    return live.from_batches(encounter_records(encounters), table, write, view)
 
 
 def latest_embeddings(lines: DataFrame, location: Location, quarantine: Location) -> LiveTable:
@@ -125,9 +105,9 @@ def latest_embeddings(lines: DataFrame, location: Location, quarantine: Location
         accepted = accepted_rows(parsed).select("patient_id", *content)
         counts = accepted.groupBy("patient_id").agg(F.count("*").alias("delivery_count"))
         deliveries = merging.latest_per_key(accepted, table.key, ["line_no"]).join(counts, "patient_id")
-        _merge_once(table, deliveries, batch_id, {**latest, "delivery_count": _added("delivery_count")})
+        live.merge_once(table, deliveries, batch_id, {**latest, "delivery_count": live.added("delivery_count")})
 
-    return _from_batches(lines.dropDuplicates(["line_no"]), table, write)
+    return live.from_batches(lines.dropDuplicates(["line_no"]), table, write)
 
 
 def note_alerts(notes: DataFrame, embeddings: DataFrame, labs: DataFrame, location: Location) -> LiveTable:
@@ -138,7 +118,7 @@ def note_alerts(notes: DataFrame, embeddings: DataFrame, labs: DataFrame, locati
         hits = nearest(materialize(batch), embeddings, NEIGHBORS, query_id="note_id")
         table.upsert(neighborhoods.risk_scores(neighborhoods.with_neighbor_columns(hits, labs), maxima, "note_id"))
 
-    return _from_batches(_first_arrivals(notes.select("note_id", "embedding"), ["note_id"]), table, write)
+    return live.from_batches(live.first_arrivals(notes.select("note_id", "embedding"), ["note_id"]), table, write)
 
 
 def standing_neighbors(embeddings: DataFrame, notes: DataFrame, location: Location) -> LiveTable:
@@ -153,60 +133,10 @@ def standing_neighbors(embeddings: DataFrame, notes: DataFrame, location: Locati
         table.replace(hits)
 
     patients = embeddings.select("patient_id", "embedding")
-    return _from_batches(patients, table, write, lambda rows: rows.withColumnRenamed("neighbor_id", "patient_id"))
+    return live.from_batches(patients, table, write, lambda rows: rows.withColumnRenamed("neighbor_id", "patient_id"))
 
 
 def predictions(patients: DataFrame, model: RiskModel, location: Location) -> LiveTable:
     """Each arriving patient's filled labs and probability, appended exactly once by Spark's file sink."""
     filled = parse_labs(patients).select("patient_id", *(model.bins.filled(lab).alias(lab) for lab in LABS))
-    scored, rows = model.score(filled, "pred_prob"), location / "rows"
-    writer = _writer(scored, location).format("parquet").option("path", rows.path)
-    return LiveTable(writer, lambda: location.spark.read.schema(scored.schema).parquet(rows.path))
-
-
-def _from_aggregate(aggregate: DataFrame, location: Location, key: Sequence[str]) -> LiveTable:
-    """Spark keeps the aggregate in its state store; the groups that a batch changes are upserted."""
-    table = StoredTable(location, key)
-    return _from_batches(aggregate, table, lambda changed, _: table.upsert(changed))
-
-
-def _from_batches(
-    stream: DataFrame,
-    table: StoredTable,
-    write: Callable[[DataFrame, int], None],
-    view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> LiveTable:
-    def read() -> DataFrame:
-        if not table.exists():
-            # Nothing has arrived yet. An empty batch creates the table with its columns.
-            write(stream.sparkSession.createDataFrame([], stream.schema), -1)
-        return view(table.read().drop("batch_id"))
-
-    return LiveTable(_writer(stream, table.versions.root).outputMode("update").foreachBatch(write), read)
-
-
-def _writer(stream: DataFrame, location: Location) -> DataStreamWriter:
-    """The checkpoint lies inside the table's folder, since batch numbers mean something only for that table."""
-    return stream.writeStream.option("checkpointLocation", (location / "checkpoint").path)
-
-
-def _first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
-    """Each key's first row. Streaming deduplication shuffles every row, so copies are thinned out before it."""
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
-
-
-def _merge_once(table: StoredTable, rows: DataFrame, batch_id: int, updates: dict[str, Column]) -> None:
-    """Merge with ``updates`` that must not be applied twice. Each row remembers the last batch that changed it."""
-    stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    merging.merge(table, stamped, lambda merged: merged.where(merging.is_newer(["batch_id"])).withColumns(updates))
-
-
-def _added(count: str) -> Column:
-    return F.col(count) + F.coalesce(f"stored.{count}", F.lit(0))
+    return live.from_appends(model.score(filled, "pred_prob"), location)

@@ -10,7 +10,7 @@ from cohortlens.clinical import LABS
 from cohortlens.operators.boosting import RiskModel
 from cohortlens.plans import risk_sql
 from cohortlens.storage.tables import StoredTable
-from cohortlens.streaming import jobs, jobs_sql, tables
+from cohortlens.streaming import jobs, jobs_sql, live
 from tests.awkward_tables import DELIVERIES
 from tests.support import assert_same_rows, by_key, input_table, read_input, roc_auc, run_sql, supplied, write_inputs
 
@@ -25,7 +25,7 @@ def deliver(data_dir: Path, name: str, rows: list[dict]) -> None:
 @pytest.fixture
 def crash_after_second_batch(monkeypatch) -> list[int]:
     """Stop a stream once, when its second batch is written but not yet checkpointed. Lists the batches written."""
-    written, from_batches = [], tables._from_batches
+    written, from_batches = [], live.from_batches
 
     def with_crash(stream, table, write, *view):
         def write_and_crash(batch, batch_id):
@@ -36,7 +36,7 @@ def crash_after_second_batch(monkeypatch) -> list[int]:
 
         return from_batches(stream, table, write_and_crash, *view)
 
-    monkeypatch.setattr(tables, "_from_batches", with_crash)
+    monkeypatch.setattr(live, "from_batches", with_crash)
     return written
 
 
