@@ -16,8 +16,8 @@ MAX_HOT_KEYS = 10_000
 class SaltedRows:
     """The many side of a many-to-few join, with each hot key split into parts of one task's size.
 
-    Keys are counted once, on construction, so ``rows`` should be a table or a checkpoint. A row's part follows
-    from the partition it is read from. That splits even identical rows, and a retried task chooses the same parts.
+    Keys are counted once, on construction, so ``rows`` should be a table or a checkpoint. A row's part follows from
+    its values and its input partition. That splits even identical rows, and a retried task chooses the same parts.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -25,7 +25,8 @@ class SaltedRows:
         self._hot = _hot_keys(rows, self._keys)
         self._rows = rows
         if self._hot is not None:
-            salt = F.pmod(F.spark_partition_id(), F.col("_parts"))
+            part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_parts"))
+            salt = F.when(F.col("_parts") > 1, part).otherwise(0)
             self._rows = self._with_parts(rows).withColumn("_salt", salt).drop("_parts")
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
