@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +27,12 @@ _MIN_QUERIES_PER_TASK = 256
 # An approximate index is tuned on this many of its own vectors to find this share of their true neighbours.
 TUNING_QUERIES = 512
 TARGET_RECALL = 0.98
+MIN_PROBES = 6
+
+# In tuning, a hit within this share of the distance to the next cell's centre counts as a near copy. The trial
+# search looks this many hits further to get past such copies.
+_NEAR_COPY_SHARE = 0.1
+_ROOM_FOR_COPIES = 100
 
 
 def nearest(
@@ -73,14 +78,14 @@ def nearest_others(
     return drop_self_matches(nearest(patients, base, k + 1, payload=payload, dim=dim), k)
 
 
-def drop_self_matches(hits: DataFrame, k: int, query_id: str = "patient_id") -> DataFrame:
-    """Reduce the ``k + 1`` hits of queries that are also base rows to the ``k`` best other rows.
+def drop_self_matches(hits: DataFrame, k: int) -> DataFrame:
+    """Reduce the ``k + 1`` hits of patients who are also base rows to the ``k`` best other rows.
 
     A row matches itself at distance 0, so it is known which hits rank behind it and no new sort is needed.
     """
-    behind_self = (F.col("distance") > 0) | (F.col("neighbor_id") > F.col(query_id))
+    behind_self = (F.col("distance") > 0) | (F.col("neighbor_id") > F.col("patient_id"))
     return (
-        hits.where(F.col("neighbor_id") != F.col(query_id))
+        hits.where(F.col("neighbor_id") != F.col("patient_id"))
         .withColumn("hit_rank", F.col("hit_rank") - behind_self.cast("int"))
         .where(F.col("hit_rank") <= k)
     )
@@ -148,18 +153,27 @@ class ApproximateIndex:
 
 
 def _probes_for_recall(index: CellIndex, recall: float) -> int:
-    """Search a sample of the index's own vectors exactly, and see how many cells away their neighbours lie."""
-    size = int(index.cells.sizes.sum())
-    if size <= 1:
-        return 1
-    sample = sample_rows(index.vectors, size, TUNING_QUERIES, "tuning").rename_columns(["query_id", "embedding"])
-    hits = search_few_queries(sample, index.vectors, index.k + 1)
-    truth = drop_self_matches(hits, index.k, "query_id").select("query_id", "cell").toArrow()
-
-    similarity = unit_rows(as_matrix(sample["embedding"])) @ index.cells.centres.T
-    cell_ranks = np.argsort(np.argsort(-similarity, axis=1), axis=1)
-    query_rows = pc.index_in(truth["query_id"], sample["query_id"]).to_numpy()
-    return 1 + int(np.quantile(cell_ranks[query_rows, truth["cell"].to_numpy()], recall, method="higher"))
+    """Search a sample of the index's own vectors exactly, and see how many cells away their neighbours lie.
+
+    A vector's near copies share its cell, but a new query has none. They are passed over, lest search look too easy.
+    """
+    cells = index.cells
+    if len(cells.sizes) <= MIN_PROBES:
+        return MIN_PROBES
+    sample = sample_rows(index.vectors, int(cells.sizes.sum()), TUNING_QUERIES, "tuning")["embedding"]
+    queries = pa.table({"query_id": np.arange(len(sample)), "embedding": sample})
+    hits = search_few_queries(queries, index.vectors, index.k + _ROOM_FOR_COPIES)
+    truth = hits.select("query_id", "hit_rank", "distance", "cell").toPandas().sort_values("hit_rank")
+
+    to_centres = 1 - unit_rows(as_matrix(sample)) @ cells.centres.T
+    to_next_cell = np.sort(to_centres, axis=1)[:, 1]
+    strangers = truth[truth.distance > _NEAR_COPY_SHARE * to_next_cell[truth.query_id]]
+    neighbors = strangers.groupby("query_id").head(index.k)
+    if neighbors.empty:
+        return MIN_PROBES
+    cell_ranks = 1 + np.argsort(np.argsort(to_centres, axis=1), axis=1)
+    needed = np.quantile(cell_ranks[neighbors.query_id, neighbors.cell], recall, method="higher")
+    return max(int(needed), MIN_PROBES)
 
 
 def _check_k(k: int) -> None:

@@ -157,6 +157,15 @@ def test_an_index_keeps_its_recall_on_data_without_clusters(spark):
     assert all(hit["distance"] == distances[int(hit["patient_id"]), int(hit["neighbor_id"])] for hit in rows_of(hits))
 
 
+@pytest.mark.parametrize("jitter", [0, 1e-3])
+def test_an_index_of_many_near_copies_keeps_its_recall_for_new_queries(spark, jitter):
+    draw = np.random.default_rng(6)
+    queries, originals = np.split(draw.normal(size=(500, DIM)), [200])
+    base = np.repeat(originals, 12, axis=0) + draw.normal(scale=jitter, size=(3600, DIM))
+    hits = ApproximateIndex.build(frame(spark, base), 10, dim=DIM).search(frame(spark, queries))
+    assert share_of_good_hits(hits, expected_hits(all_pairs(queries, base), 10), "patient_id") >= 0.9
+
+
 def test_the_approximate_graph_is_close_to_the_exact_one(spark):
     data_dir = supplied("sf0.01")
     links = neighbors.approx_neighbor_graph(spark, data_dir).toArrow()
