@@ -66,6 +66,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """A result as dictionaries."""
     return (result if isinstance(result, pa.Table) else result.toArrow()).to_pylist()

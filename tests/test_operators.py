@@ -16,7 +16,17 @@ from cohortlens.operators.imputation import impute_medians
 from cohortlens.operators.joins import salted_join
 from cohortlens.operators.targets import training_rows
 from cohortlens.plans import cohorts, quality, records, risk, shared_sql
-from tests.support import assert_same_rows, by_key, roc_auc, rows_of, run_sql, supplied, vector, write_inputs
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    physical_plan,
+    roc_auc,
+    rows_of,
+    run_sql,
+    supplied,
+    vector,
+    write_inputs,
+)
 
 
 def test_a_hot_key_is_joined_in_several_tasks_even_if_its_rows_are_identical(spark, configure):
@@ -33,7 +43,7 @@ def test_a_hot_key_is_joined_in_several_tasks_even_if_its_rows_are_identical(spa
 
 
 def test_first_texts_are_cut_to_five_before_the_shuffle(spark, awkward):
-    plan = records.encounter_notes(spark, awkward)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(records.encounter_notes(spark, awkward))
     assert "row_number(), 5, Partial" in plan
     assert "start_ts" not in plan
 

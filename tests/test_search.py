@@ -1,6 +1,7 @@
 """Every search strategy against a comparison of all pairs."""
 
 import itertools
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from cohortlens.operators.search import ApproximateIndex, nearest, nearest_other
 from cohortlens.operators.search.cells import Cells, angle, nearest_centre, place_centres
 from cohortlens.operators.search.kernel import best_matches, unit_rows
 from cohortlens.plans import neighbors, neighbors_sql, notes, notes_sql, risk, risk_sql
-from tests.support import assert_same_rows, by_key, read_input, rows_of, run_sql, supplied, write_inputs
+from tests.support import assert_same_rows, by_key, physical_plan, read_input, rows_of, run_sql, supplied, write_inputs
 
 DIM = 12
 
@@ -115,7 +116,7 @@ def test_each_strategy_is_exact(spark, configure, query_count, base_count, broad
     queries, base = population(query_count, 1), population(base_count, 2)
 
     hits = nearest(frame(spark, queries), frame(spark, base), 7, payload=["row"], dim=DIM)
-    plan = hits._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(hits)
     assert step in plan
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert_same_rows(hits, expected_hits(all_pairs(queries, base), 7))
@@ -182,6 +183,7 @@ def test_a_stored_index_answers_a_note_alone_as_it_does_among_others(spark, scra
     one_note = [note for note in read_input(data_dir, "new_notes") if note["note_id"] == note_id]
     without_patients = write_inputs(tmp_path / "one note", new_notes=one_note)
     alone = notes.approx_note_search(spark, without_patients, scratch.path, reuse_index=True)
+    assert re.search(r"PushedFilters: \[[^\]]*In\(cell", physical_plan(alone))
     assert_same_rows(alone, pa.Table.from_pylist([hit for hit in rows_of(hits) if hit["note_id"] == note_id]))
 
 

@@ -10,7 +10,8 @@ from cohortlens.clinical import LABS
 from cohortlens.operators.boosting import RiskModel
 from cohortlens.plans import risk_sql
 from cohortlens.storage.tables import StoredTable
-from cohortlens.streaming import jobs, jobs_sql, live
+from cohortlens.streaming import jobs, jobs_sql, live, tables
+from cohortlens.streaming.backfill import stream_table
 from tests.awkward_tables import DELIVERIES
 from tests.support import assert_same_rows, by_key, input_table, read_input, roc_auc, run_sql, supplied, write_inputs
 
@@ -76,6 +77,25 @@ def test_early_encounters_that_arrive_last_take_their_place_in_the_note(spark, a
     assert_same_rows(notes, run_sql(awkward, jobs_sql.STREAM_ENCOUNTER_NOTES))
 
 
+def test_a_running_stream_picks_up_new_files(spark, scratch, tmp_path):
+    reading = {"patient": "a", "description": "WBC"}
+    deliver(tmp_path, "observations", [{**reading, "line_no": 5, "value": "9"}])
+    table = tables.first_labs(stream_table(str(tmp_path), "observations", scratch / "backlog"), scratch)
+    query = table.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert tuple(table.read().first()) == ("a", "WBC", 5, 9.0, 1)
+        # Written aside and linked in, so that the stream never meets half a file.
+        pq.write_table(input_table("observations", [{**reading, "line_no": 2, "value": "4"}]), tmp_path / "late")
+        (tmp_path / "observations.parquet" / "late.parquet").hardlink_to(tmp_path / "late")
+        for _ in range(2):
+            # The first wait may end on a poll that began just before the file appeared.
+            query.processAllAvailable()
+        assert tuple(table.read().first()) == ("a", "WBC", 2, 4.0, 2)
+    finally:
+        query.stop()
+
+
 def test_a_file_that_is_swapped_under_a_stream_is_not_ignored(spark, scratch, tmp_path):
     data_dir = write_inputs(tmp_path / "data", encounters=[{"line_no": 1, "patient": "a"}])
     jobs.stream_encounter_notes(spark, data_dir, scratch.path)
