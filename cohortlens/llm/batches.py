@@ -46,6 +46,26 @@ def batch_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
             yield from (batch[start:stop] for start, stop in _slice_bounds(batch[column]))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by an integer ``key``, in batches of about ``size`` that split no key."""
+    held = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            rows = pa.concat_batches([*held, batch[start : start + size]])
+            keys = rows[key].to_numpy()
+            complete = int(np.searchsorted(keys, keys[-1]))
+            held = [rows[complete:]]
+            if complete:
+                yield rows[:complete]
+    yield from held
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and the bounds of the values among them."""
+    contents = values.to_pylist()
+    return np.frombuffer(b"".join(contents), np.uint8), np.cumsum([0, *map(len, contents)])
+
+
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its class, which executors need not have installed."""
     return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))

@@ -31,6 +31,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
+    """The starts and ends of the maximal runs that some spans cover; spans that touch are joined."""
+    if not len(starts):
+        return [], []
+    starts, ends = np.sort(starts), np.sort(ends)
+    has_gap = np.concatenate([[True], starts[1:] > ends[:-1], [True]])
+    return starts[has_gap[:-1]].tolist(), ends[has_gap[1:]].tolist()
+
+
 def text_blocks(text: str) -> Iterator[tuple[int, str]]:
     """A text in blocks of limited length that are cut at white space, each with its offset."""
     start = 0
