@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from cohortlens.llm import bpe
 from cohortlens.llm.decontamination import find_leaks
 from cohortlens.llm.expressions import hex_digits
+from cohortlens.llm.html_extraction import extract_main_text
 from cohortlens.llm.language import identify_language, train_language_model
 from cohortlens.llm.line_dedup import drop_boilerplate_lines
+from cohortlens.llm.passage_dedup import remove_repeated_passages
 from cohortlens.llm.secret_scan import SHAPE_RULES, find_secrets
 from cohortlens.llm.simhash import near_duplicate_groups
+from cohortlens.llm.suffix_dedup import remove_repeated_bytes
 from cohortlens.sources.inputs import read_table, spread
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -32,11 +35,34 @@ def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_boilerplate_lines(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
 
 
+def passage_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of fifty words that an earlier one has, with what was cut and why."""
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir))
+    return cleaned.withColumn("n_spans", F.size("removed").cast("long"))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hex, and the smallest id among its near duplicates."""
     return near_duplicate_groups(read_documents(spark, data_dir)).withColumn("fingerprint", hex_digits("fingerprint"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every row of the table ``pages``, and its length in code points."""
+    extracted = extract_main_text(spread(read_table(spark, data_dir, "pages")))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
+
+
+def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per document the bytes in strings of 200 bytes that occur twice, and give a digest of the others."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen the quarter marked ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
