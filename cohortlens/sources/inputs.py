@@ -1,6 +1,6 @@
 """Finding the input tables in a data folder or a catalog."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from cohortlens.clinical import LABS
 from cohortlens.functions.numbers import finite_decimal
 from cohortlens.storage.filesystem import Location
+from cohortlens.storage.publishing import CATALOG_PREFIX, FOLDER_PROPERTY
 from cohortlens.storage.tables import StoredTable
 
-# A ``data_dir`` of the form ``catalog:<database>`` names a database in Spark's catalog instead of a folder.
-CATALOG_PREFIX = "catalog:"
-
 
 @dataclass(frozen=True)
 class InputTable:
@@ -52,6 +50,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_table(spark, data_dir, name).read()
 
 
+def origin_of(spark: SparkSession, data_dir: str, names: Sequence[str], **parameters: object) -> str:
+    """A text that changes when one of the named input tables or of the parameters does."""
+    return "\n".join([*(require_table(spark, data_dir, name).location.stamp() for name in names), repr(parameters)])
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal a small table out to all cores ahead of costly work on each row; a large one is left as it is.
 
@@ -94,6 +97,8 @@ def _find_in_catalog(spark: SparkSession, name: str) -> InputTable | None:
     if not spark.catalog.tableExists(name):
         return None
     details = {row.col_name: row.data_type for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [name]).collect()}
-    if "Location" not in details:
+    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [name]).collect())
+    folder = details.get("Location") or properties.get(FOLDER_PROPERTY)
+    if folder is None:
         raise ValueError(f"{name} has no files of its own, so a resumed run could not tell whether it has changed.")
-    return InputTable(partial(spark.table, name), Location(spark, details["Location"]))
+    return InputTable(partial(spark.table, name), Location(spark, folder))

@@ -16,6 +16,21 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this one."""
+        return Location(self.spark, self.path.rstrip("/").removesuffix(self.name) or ".")
+
+    def uri(self) -> str:
+        """The full path with its file system, which means the same in every session."""
+        filesystem, path = self._resolve()
+        return filesystem.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies here."""
         filesystem, path = self._resolve()
@@ -40,6 +55,11 @@ class Location:
         """How many entries Spark would read here: 1 for a file, 0 if there is nothing."""
         return sum(not name.startswith(("_", ".")) for name in self.names())
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        filesystem, path = self._resolve()
+        return filesystem.getContentSummary(path).getLength()
+
     def stamp(self) -> str:
         """A text that changes when files here are added, dropped or rewritten."""
         filesystem, path = self._resolve()

@@ -6,22 +6,26 @@ that fails therefore leaves the earlier state untouched. One writer at a time is
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlens.storage import publishing
 from cohortlens.storage.filesystem import Location
 
-# After this many upserts a table is rewritten as one snapshot, which keeps reading cheap.
+# This many change sets are folded into one, which keeps reading cheap. Only once they have grown to this share of
+# the snapshot's bytes is the whole table rewritten.
 MAX_CHANGE_SETS = 16
+MAX_CHANGED_SHARE = 0.25
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_VERSION_NAME = re.compile(rf"\d+-({_SNAPSHOT}|{_CHANGES})")
+_SNAPSHOT, _FOLDED, _CHANGES = "snapshot", "folded", "changes"
+_VERSION_NAME = re.compile(rf"\d+-({_SNAPSHOT}|{_FOLDED}|{_CHANGES})")
 _MARKER = "_COMMITTED"
 _KEY_FILE = "_KEY"
+_ORIGIN_FILE = "_ORIGIN"
 
 
 class Versions:
@@ -42,7 +46,8 @@ class Versions:
         """The newest complete snapshot, then the complete change sets after it; empty before any write."""
         folders: list[Location] = []
         for name in reversed(self._names()):
-            if (self.root / name / _MARKER).exists():
+            is_folded_away = folders and folders[0].path.endswith(_FOLDED) and not name.endswith(_SNAPSHOT)
+            if not is_folded_away and (self.root / name / _MARKER).exists():
                 folders.insert(0, self.root / name)
                 if name.endswith(_SNAPSHOT):
                     break
@@ -57,9 +62,9 @@ class Versions:
 
     def superseded(self) -> list[Location]:
         """Folders that new readers no longer need, for a retention job to clear once old readers are done."""
-        snapshot = self.require_live()[0]
+        live = self.require_live()
         folders = (self.root / name for name in self._names())
-        return [folder for folder in folders if folder.path < snapshot.path]
+        return [folder for folder in folders if folder.path < live[-1].path and folder not in live]
 
     def _names(self) -> list[str]:
         return [name for name in self.root.names() if _VERSION_NAME.fullmatch(name)]
@@ -88,19 +93,30 @@ class StoredTable:
         rows = wanted(self._scan([snapshot]))
         if not change_sets:
             return rows
-        key = self.key or json.loads((change_sets[0] / _KEY_FILE).read_text())
-        changes = wanted(self._scan(change_sets).withColumn("_file", F.col("_metadata.file_path")))
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_file")))
-        newest = changes.withColumn("_age", age).where(F.col("_age") == 1).select(*rows.columns)
+        key = self._key_of(change_sets)
+        changes = wanted(self._scan_changes(change_sets))
+        newest = _newest(changes, key).select(*rows.columns)
         return newest.unionByName(rows.join(changes.select(*key), key, "left_anti"))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Create or replace the table, and return its rows as read back."""
+    def replace(self, rows: DataFrame, origin: str | None = None) -> DataFrame:
+        """Create or replace the table, and return its rows as read back. ``origin`` says what they were made from."""
         with self.versions.publish() as folder:
             rows.write.parquet(folder.path)
+            if origin is not None:
+                (folder / _ORIGIN_FILE).write_text(origin)
         self._schema = rows.schema
+        self.refresh_views()
         return self._scan([folder])
 
+    def has_origin(self, origin: str) -> bool:
+        """Whether the last write replaced the table with rows of this origin."""
+        notes = [folder / _ORIGIN_FILE for folder in self.versions.live()]
+        return bool(notes) and notes[-1].exists() and notes[-1].read_text() == origin
+
+    def read_or_make(self, origin: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The stored rows if they have this origin; otherwise they are made and stored first."""
+        return self.read() if self.has_origin(origin) else self.replace(make(), origin)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, replacing stored rows of the same key. Only ``rows`` are written."""
         if not self.key:
@@ -109,16 +125,54 @@ class StoredTable:
         if not earlier:
             self.replace(rows)
             return
-        with self.versions.publish(_CHANGES) as folder:
-            rows.write.parquet(folder.path)
-            (folder / _KEY_FILE).write_text(json.dumps(self.key))
+        self._add_change_set(rows, _CHANGES)
         if earlier >= MAX_CHANGE_SETS:
-            self.compact()
+            snapshot, *change_sets = self.versions.live()
+            if sum(folder.size() for folder in change_sets) >= MAX_CHANGED_SHARE * snapshot.size():
+                self.compact()
+            else:
+                self._add_change_set(_newest(self._scan_changes(change_sets), self.key), _FOLDED)
+
+    def refresh_views(self) -> None:
+        """Point this table's name, in every database where its folder is published, at the rows as of now."""
+        for database in publishing.databases_of(self.versions.root):
+            publishing.point_view(self.versions.root, database, self._as_sql())
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot: a plain Parquet folder that any engine can read."""
         self.replace(self.read())
 
+    def _add_change_set(self, rows: DataFrame, kind: str) -> None:
+        with self.versions.publish(kind) as folder:
+            rows.write.parquet(folder.path)
+            (folder / _KEY_FILE).write_text(json.dumps(self.key))
+        self.refresh_views()
+
     def _scan(self, folders: Sequence[Location]) -> DataFrame:
         reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
         return reader.parquet(*(folder.path for folder in folders))
+
+    def _scan_changes(self, change_sets: Sequence[Location]) -> DataFrame:
+        return self._scan(change_sets).withColumn("_file", F.col("_metadata.file_path"))
+
+    def _key_of(self, change_sets: Sequence[Location]) -> list[str]:
+        return self.key or json.loads((change_sets[0] / _KEY_FILE).read_text())
+
+    def _as_sql(self) -> str:
+        """What ``read`` gives, as the text of a view."""
+        live = self.versions.require_live()
+        snapshot, *change_sets = (f"parquet.{publishing.quoted(folder.uri())}" for folder in live)
+        if not change_sets:
+            return f"SELECT * FROM {snapshot}"
+        columns = ", ".join(map(publishing.quoted, self._scan(live[:1]).columns))
+        key = ", ".join(map(publishing.quoted, self._key_of(live[1:])))
+        changes = " UNION ALL ".join(f"SELECT {columns}, {age} _age FROM {one}" for age, one in enumerate(change_sets))
+        return f"""WITH changes AS ({changes})
+            SELECT {columns} FROM {snapshot} LEFT ANTI JOIN changes USING ({key}) UNION ALL
+            SELECT {columns} FROM (SELECT *, max(_age) OVER (PARTITION BY {key}) _last FROM changes)
+            WHERE _age = _last"""
+
+
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_file")))
+    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_file")

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.session import is_local
+from cohortlens.storage import publishing
 from cohortlens.storage.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,10 +32,19 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
-    """The caller's output folder, or else a fresh one in the shared folder."""
-    if output_dir is not None:
+    """The caller's output folder, or else a fresh one in the shared folder.
+
+    ``catalog:<database>`` stands for a folder within that database's own, whose tables are published there by name.
+    """
+    if output_dir is None:
+        return shared_folder(spark) / f"output-{uuid.uuid4().hex}"
+    if not output_dir.startswith(publishing.CATALOG_PREFIX):
         return Location(spark, output_dir)
-    return shared_folder(spark) / f"output-{uuid.uuid4().hex}"
+    database = output_dir.removeprefix(publishing.CATALOG_PREFIX)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    folder = Location(spark, spark.catalog.getDatabase(database).locationUri) / "cohortlens-tables"
+    publishing.register(folder, database)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
