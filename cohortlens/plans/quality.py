@@ -10,7 +10,7 @@ from cohortlens.sources.discovery import OBSERVATIONS, RECORD_SOURCES
 from cohortlens.sources.inputs import read_embeddings, read_table
 from cohortlens.sources.records import RecordFolder
 from cohortlens.sources.schemas import SCHEMAS
-from cohortlens.storage.files import read_first_csv
+from cohortlens.storage.csv_reader import read_first_csv
 from cohortlens.storage.filesystem import Location
 
 

@@ -1,29 +1,38 @@
 """One hospital's raw records, from Parquet tables or CSV files, in the shape that feature building expects."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cohortlens.concurrency import run_together
 from cohortlens.functions.labels import icu_stay
 from cohortlens.functions.text import join_fields
 from cohortlens.operators.features import Records
 from cohortlens.sources.discovery import CONDITIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_SOURCES, RecordSource
-from cohortlens.sources.inputs import CATALOG_PREFIX, find_table
+from cohortlens.sources.inputs import find_table
 from cohortlens.sources.schemas import SCHEMAS
-from cohortlens.storage.files import read_first_csv
+from cohortlens.storage.csv_reader import CsvRecords, scan_first_csv
 from cohortlens.storage.filesystem import Location
+from cohortlens.storage.publishing import CATALOG_PREFIX
+
+# The columns that CSV files must name in exactly this way.
+_EXACT_CSV_NAMES = ("ENCOUNTERCLASS", "DESCRIPTION", "VALUE")
 
 
 class RecordFolder:
     """A folder in which each source is ``<name>.parquet``, ``<name>.csv``, ``<Name>.csv`` or absent.
 
-    It is an error if one of the ``required`` sources is absent, or if all four are.
+    It is an error if one of the ``required`` sources is absent, or if all four are. A broken CSV record is an error
+    too, unless there is a folder for the tables ``<name>_quarantine``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, *required: RecordSource):
+    def __init__(self, spark: SparkSession, data_dir: str, *required: RecordSource, quarantine: Location | None = None):
         self._spark = spark
         self._data_dir = data_dir
+        self._quarantine = quarantine
         self._found: dict[str, DataFrame | None] = {}
         for source in required:
             if self.raw(source) is None:
@@ -39,6 +48,7 @@ class RecordFolder:
 
     def records(self) -> Records:
         """All four sources."""
+        run_together(self._spark, *(partial(self.raw, source) for source in RECORD_SOURCES))
         return Records(self.registry(), self.encounters(), self.observations(), self.conditions())
 
     def patient_ids(self) -> DataFrame:
@@ -73,7 +83,12 @@ class RecordFolder:
             return table.read().withColumnRenamed("id", "encounter_id") if source is ENCOUNTERS else table.read()
         if self._data_dir.startswith(CATALOG_PREFIX):
             return None
-        return read_first_csv(Location(self._spark, self._data_dir), source.file_names)
+        scan = scan_first_csv(Location(self._spark, self._data_dir), source.file_names)
+        if scan is None:
+            return None
+        rows = _under_table_names(scan, source)
+        scan.set_broken_aside(self._quarantine and self._quarantine / f"{source.name}_quarantine")
+        return rows
 
     def _is_absent(self, source: RecordSource) -> bool:
         rows = self.raw(source)
@@ -105,6 +120,18 @@ def condition_records(rows: DataFrame) -> DataFrame:
     return rows.select(_patient_id(rows, CONDITIONS), _position(rows), _text(rows, CONDITIONS))
 
 
+def _under_table_names(scan: CsvRecords, source: RecordSource) -> DataFrame:
+    """Find the columns in the header as it stands, since Spark takes names that differ only in case for one.
+
+    Recognised columns get the tables' names; the others keep theirs, with their position added.
+    """
+    names = [f"{name}_{position}" for position, name in enumerate(scan.header, start=1)]
+    recognised = {name: name.lower() for name in _EXACT_CSV_NAMES} | {source.id_column(scan.header): "patient_id"}
+    for name in recognised.keys() & scan.header:
+        names[scan.header.index(name)] = recognised[name]
+    return scan.sound(position="line_no").toDF(*names, "line_no")
+
+
 def _patient_id(rows: DataFrame, source: RecordSource) -> Column:
     return _named(source.id_column(rows.columns)).cast("string").alias("patient_id")
 
@@ -126,7 +153,8 @@ def _text(rows: DataFrame, source: RecordSource) -> Column:
 def _position(rows: DataFrame) -> Column:
     """The source's own line numbers, or else the order of its files and of the rows in them."""
     if "line_no" in rows.columns:
-        return F.col("line_no").cast("bigint")
+        is_csv_position = isinstance(rows.schema["line_no"].dataType, StructType)
+        return F.col("line_no") if is_csv_position else F.col("line_no").cast("bigint")
     return F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     ).alias("line_no")

@@ -1,5 +1,6 @@
 """Fixtures shared by all tests."""
 
+import os
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -15,7 +16,7 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        f"local[{os.environ.get('TEST_CPUS', '*')}]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -13,7 +13,8 @@ from cohortlens.plans import loading, quality, records, sites
 from cohortlens.sources.discovery import MissingIdError
 from cohortlens.sources.inputs import read_table, require_table
 from cohortlens.storage import tables
-from cohortlens.storage.files import export_csv, export_jsonl, read_csv
+from cohortlens.storage.csv_reader import read_csv
+from cohortlens.storage.files import export_csv, export_jsonl
 from cohortlens.storage.filesystem import Location
 from cohortlens.storage.tables import StoredTable
 from cohortlens.storage.workspace import output_folder, shared_folder
@@ -56,6 +57,20 @@ def test_upserts_win_in_order_and_are_compacted(spark, scratch, monkeypatch):
     assert len(table.versions.superseded()) == 4
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 3)
+    table = StoredTable(scratch, ["key"])
+    expected = dict(table.replace(spark.range(5_000).selectExpr("int(id) key", "md5(string(id)) value")).collect())
+    snapshot = table.versions.live()[0]
+    for step in range(8):
+        changes = {0: f"step {step}", -step - 1: None}
+        table.upsert(pairs(spark, *changes.items()))
+        expected |= changes
+    assert sorted(map(tuple, StoredTable(scratch).read().collect())) == sorted(expected.items())
+    assert table.versions.live()[0] == snapshot and len(table.versions.live()) == 3
+    assert snapshot not in table.versions.superseded()
+
+
 def test_reading_what_was_never_stored_fails_clearly(spark, scratch):
     with pytest.raises(FileNotFoundError, match="Nothing has been stored"):
         StoredTable(scratch).read()
@@ -140,14 +155,15 @@ def test_features_straight_from_csv_files_follow_file_order(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("last_value", "is_split"), [('"1,000"', True), ('"two\nlines"', False)])
-def test_a_large_csv_file_is_split_only_where_that_is_safe(spark, configure, tmp_path, last_value, is_split):
+@pytest.mark.parametrize("last_value", ['"1,000"', '"two\nlines"'])
+def test_a_large_csv_file_is_split_and_keeps_its_order(spark, configure, tmp_path, last_value):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.files.maxPartitionBytes", 2000)
     readings = "".join(f"p{number % 7},WBC,{number}\n" for number in range(1000))
     data_dir = write_files(tmp_path, observations=f"PATIENT,DESCRIPTION,VALUE\n{readings}p0,WBC,{last_value}\n")
 
     rows = read_csv(Location(spark, data_dir) / "observations.csv")
-    assert (rows.rdd.getNumPartitions() > 1) == is_split and rows.count() == 1001
+    assert rows.select(F.spark_partition_id()).distinct().count() > 2 and rows.count() == 1001
     firsts = records.first_labs(spark, data_dir).select("patient_id", "wbc")
     assert dict(firsts.collect()) == {f"p{number}": number for number in range(7)}
 
