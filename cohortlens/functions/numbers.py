@@ -38,6 +38,11 @@ def double_array(values: Iterable[float]) -> Column:
     return F.expr(f"cast(array({', '.join(f'{value!r}D' for value in values)}) as array<double>)")
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array of 64-bit integers, in one call to the JVM however long it is."""
+    return F.from_json(F.lit(str([int(value) for value in values])), "array<bigint>")
+
+
 def stable_mean(values: Column) -> Column:
     """Mean of a short array, null if it is empty.
 

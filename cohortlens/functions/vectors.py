@@ -42,11 +42,17 @@ def euclidean_distance(left: Column, right: Column) -> Column:
 
 def cosine_distance(left: Column, right: Column) -> Column:
     """One minus the cosine similarity of two vectors in the same row; null if one is all zero."""
-    products = F.zip_with(as_doubles(left), as_doubles(right), lambda a, b: a * b)
-    dot = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    left, right = scaled_to_one(left), scaled_to_one(right)
+    dot = F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, product: total + product)
     return 1 - F.try_divide(dot, length(left) * length(right))
 
 
 def length(vector: Column) -> Column:
     """A vector's Euclidean length."""
     return F.sqrt(F.aggregate(as_doubles(vector), F.lit(0.0), lambda total, element: total + element * element))
+
+
+def scaled_to_one(vector: Column) -> Column:
+    """The vector divided by its largest magnitude, so that squares neither overflow nor vanish."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return F.zip_with(as_doubles(vector), F.array_repeat(largest, F.size(vector)), F.try_divide)

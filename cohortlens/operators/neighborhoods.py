@@ -6,9 +6,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.clinical import COHORT_SIZE, DISTRIBUTION_SIZE, LABS, NEIGHBORS, RISK_THRESHOLD, SEED
+from cohortlens.clinical import COHORT_SIZE, DISTRIBUTION_SIZE, LAB_LIMITS, LABS, NEIGHBORS, RISK_THRESHOLD, SEED
 from cohortlens.functions.draws import draw_order
-from cohortlens.functions.labels import above_limit, known_outcome, predicts_icu
+from cohortlens.functions.labels import known_outcome, predicts_icu
 from cohortlens.functions.numbers import stable_mean
 from cohortlens.functions.vectors import is_usable
 from cohortlens.operators.joins import fetch_join, with_summary
@@ -17,8 +17,9 @@ from cohortlens.storage.workspace import materialize
 
 LAB_AVERAGES = {"wbc": "neighbor_wbc_avg", "hemoglobin": "neighbor_hb_avg", "creatinine": "neighbor_creatinine_avg"}
 
-# Patients for whom this lab is abnormal are the anchors of cohorts.
+# Unless the caller gives another SQL condition on the labs, patients for whom this one is abnormal anchor cohorts.
 RARE_LAB = "creatinine"
+RARE_PATTERN = f"{RARE_LAB} > {LAB_LIMITS[RARE_LAB]}"
 
 # The labs that enter the risk score.
 RISK_LABS = ("creatinine", "wbc")
@@ -60,6 +61,11 @@ def with_neighbor_columns(hits: DataFrame, patients: DataFrame) -> DataFrame:
     return fetch_join(hits, patients.withColumnRenamed("patient_id", "neighbor_id"), ["neighbor_id"])
 
 
+def with_neighbor_notes(hits: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """Add the neighbour's ``note`` to each hit. Texts have no size limit, so they never travel through a search."""
+    return with_neighbor_columns(hits, embeddings.select("patient_id", "note"))
+
+
 def with_group_averages(hits: DataFrame, query_id: str) -> DataFrame:
     """Add the lab averages and the ``neighbor_count`` of its query to each hit with labs."""
     group = Window.partitionBy(query_id)
@@ -69,7 +75,7 @@ def with_group_averages(hits: DataFrame, query_id: str) -> DataFrame:
 
 def similar_to(patient: DataFrame, embeddings: DataFrame, labs: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """One patient's ``k`` matches, nearest first, with their text, their labs and the group's averages."""
-    hits = with_neighbor_columns(nearest(patient, embeddings, k, payload=["note"]), labs)
+    hits = with_neighbor_notes(with_neighbor_columns(nearest(patient, embeddings, k), labs), embeddings)
     return (
         with_group_averages(hits, "patient_id")
         .orderBy("hit_rank")
@@ -117,11 +123,16 @@ def drawn_distance_distribution(embeddings: DataFrame, k: int = DISTRIBUTION_SIZ
     return distance_distributions(nearest(query, embeddings, k, query_id="query_id"), "query_id")
 
 
-def rare_cohorts(embeddings: DataFrame, labs: DataFrame, k: int = COHORT_SIZE) -> DataFrame:
-    """The hits of every anchor (``anchor_id``) among all patients, each with the neighbour's own rare lab."""
-    patients = vectors_with(embeddings, labs, RARE_LAB)
-    anchors = patients.where(above_limit(RARE_LAB)).withColumnRenamed("patient_id", "anchor_id")
-    return nearest(anchors, patients, k, query_id="anchor_id", payload=[RARE_LAB])
+def rare_cohorts(
+    embeddings: DataFrame, labs: DataFrame, k: int = COHORT_SIZE, pattern: str = RARE_PATTERN
+) -> DataFrame:
+    """The hits among all patients of every anchor (``anchor_id``), a patient whose labs meet the SQL ``pattern``.
+
+    Each hit has the neighbour's creatinine, and says whether the neighbour ``is_anchor`` too.
+    """
+    patients = vectors_with(embeddings, labs, RARE_LAB, F.expr(pattern).alias("is_anchor")).fillna({"is_anchor": False})
+    anchors = patients.where("is_anchor").withColumnRenamed("patient_id", "anchor_id")
+    return nearest(anchors, patients, k, query_id="anchor_id", payload=[RARE_LAB, "is_anchor"])
 
 
 def cohort_summaries(cohorts: DataFrame) -> DataFrame:

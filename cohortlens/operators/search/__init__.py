@@ -7,6 +7,12 @@ emit only each query's best matches.
 """
 
 from cohortlens.operators.search.broadcast import keep_best
-from cohortlens.operators.search.joins import ApproximateIndex, drop_self_matches, nearest, nearest_others
+from cohortlens.operators.search.joins import (
+    ApproximateIndex,
+    drop_self_matches,
+    nearest,
+    nearest_others,
+    update_nearest,
+)
 
-__all__ = ["ApproximateIndex", "drop_self_matches", "keep_best", "nearest", "nearest_others"]
+__all__ = ["ApproximateIndex", "drop_self_matches", "keep_best", "nearest", "nearest_others", "update_nearest"]

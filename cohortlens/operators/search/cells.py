@@ -4,11 +4,12 @@ import math
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from cohortlens.clinical import SEED
-from cohortlens.operators.search.kernel import DISTANCE_DECIMALS
+from cohortlens.operators.search.kernel import DISTANCE_DECIMALS, as_matrix
 
-_KMEANS_PASSES = 6
+KMEANS_PASSES = 6
 
 # Room for rounding errors, in similarities and in angles. It can only add cells to a search.
 _SIMILARITY_SLACK = 1e-12
@@ -28,6 +29,12 @@ class Cells(NamedTuple):
     sizes: np.ndarray
     radii: np.ndarray
 
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "Cells":
+        """From the columns centre, size and radius."""
+        centres = as_matrix(table["centre"]) if table.num_rows else np.empty((0, 0))
+        return cls(centres, table["size"].to_numpy(), table["radius"].to_numpy())
+
     def closest(self, queries: np.ndarray, probes: int, members: int) -> np.ndarray:
         """Mark each query's ``probes`` nearest cells, and further ones until they hold ``members`` vectors."""
         similarity = queries @ self.centres.T
@@ -88,7 +95,7 @@ def place_centres(sample: np.ndarray, count: int) -> np.ndarray:
 
 def _kmeans(vectors: np.ndarray, count: int) -> np.ndarray:
     centres = vectors[np.random.default_rng(SEED).permutation(len(vectors))[:count]]
-    for _ in range(_KMEANS_PASSES):
+    for _ in range(KMEANS_PASSES):
         assigned = nearest_centre(vectors, centres)
         for cell in range(len(centres)):
             total = vectors[assigned == cell].sum(axis=0)

@@ -9,16 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortlens.clinical import EMBEDDING_DIM
 from cohortlens.functions.vectors import is_usable
-from cohortlens.operators.search.broadcast import search_few_queries, search_small_base
+from cohortlens.operators.joins import salted_join
+from cohortlens.operators.search.broadcast import keep_best, search_few_queries, search_small_base
 from cohortlens.operators.search.cells import Cells
 from cohortlens.operators.search.kernel import as_matrix, unit_rows
 from cohortlens.operators.search.partitioned import CellIndex, sample_rows
 from cohortlens.settings import BROADCAST_VECTORS
 from cohortlens.storage.filesystem import Location
 from cohortlens.storage.tables import Versions
+from cohortlens.storage.workspace import materialize
 
 # Up to this many queries, broadcasting them is so cheap that nothing is counted first.
 FEW_QUERIES = 2_048
@@ -34,6 +37,9 @@ MIN_PROBES = 6
 _NEAR_COPY_SHARE = 0.1
 _ROOM_FOR_COPIES = 100
 
+_UNBOUNDED_TYPES = ("string", "binary", "array", "map", "struct")
+_INDEX_TABLES = ("vectors", "families", "cells")
+
 
 def nearest(
     queries: DataFrame,
@@ -45,7 +51,10 @@ def nearest(
     payload: Sequence[str] = (),
     dim: int = EMBEDDING_DIM,
 ) -> DataFrame:
-    """Exactly the ``k`` nearest base rows of every query, or all if there are fewer. Ids must be unique."""
+    """Exactly the ``k`` nearest base rows of every query, or all if there are fewer. Ids must be unique.
+
+    ``payload`` may be broadcast, so it is limited to values of a fixed size; join texts to the hits afterwards.
+    """
     _check_k(k)
     spark = base.sparkSession
     limit = BROADCAST_VECTORS.of(spark)
@@ -78,6 +87,21 @@ def nearest_others(
     return drop_self_matches(nearest(patients, base, k + 1, payload=payload, dim=dim), k)
 
 
+def update_nearest(hits: DataFrame, patients: DataFrame, changed: DataFrame, k: int) -> DataFrame:
+    """Bring the hits of ``nearest(patients, patients, k)`` up to date after the ``changed`` patient_id got new vectors.
+
+    Only those patients, and those who had one of them as a neighbour, are searched anew. For all others the earlier
+    hits still hold, and only a changed patient can displace one.
+    """
+    changed, patients = materialize(changed), patients.select("patient_id", "embedding")
+    bereft = salted_join(hits, changed.toDF("neighbor_id"), ["neighbor_id"]).select("patient_id")
+    stale = materialize(changed.union(bereft).distinct())
+    marked = materialize(patients.join(stale.withColumn("is_stale", F.lit(True)), "patient_id", "left"))
+    rivals = nearest(marked.where(F.col("is_stale").isNull()), marked.join(changed, "patient_id", "left_semi"), k)
+    candidates = hits.join(stale, "patient_id", "left_anti").unionByName(rivals).drop("hit_rank")
+    return nearest(marked.where("is_stale"), marked, k).unionByName(keep_best(candidates, k, "patient_id"))
+
+
 def drop_self_matches(hits: DataFrame, k: int) -> DataFrame:
     """Reduce the ``k + 1`` hits of patients who are also base rows to the ``k`` best other rows.
 
@@ -95,10 +119,11 @@ def drop_self_matches(hits: DataFrame, k: int) -> DataFrame:
 class ApproximateIndex:
     """An index that looks only in each query's closest cells. It may miss neighbours, but distances are true.
 
-    How many cells are needed is measured on the data when the index is built, not assumed.
+    How many ``families`` it needs, and ``probes`` in each, is measured on the data when the index is built.
     """
 
     index: CellIndex
+    families: int
     probes: int
     dim: int
 
@@ -116,64 +141,76 @@ class ApproximateIndex:
         """Index ``base`` for searches of ``k`` neighbours that find about the share ``recall`` of the true ones."""
         _check_k(k)
         index = CellIndex.build(_as_base(base, base_id, payload, dim), k)
-        return cls(index, _probes_for_recall(index, recall), dim)
+        return cls(index, *_probes_for_recall(index, recall), dim)
 
     def search(self, queries: DataFrame, query_id: str = "patient_id") -> DataFrame:
         """The hits of every query: ``k``, or all base rows if there are fewer. Queries do not affect each other."""
-        hits = self.index.search_closest_cells(_as_queries(queries, query_id, self.dim), self.probes)
+        hits = self.index.search_closest_cells(_as_queries(queries, query_id, self.dim), self.families, self.probes)
         return _as_hits(hits, query_id)
 
     def save(self, location: Location) -> None:
         """Store the index, replacing an earlier one. Vectors are sorted by cell, so a search can skip files."""
-        cells = self.index.cells
-        cell_table = pa.table(
+        index, families = self.index, self.index.families
+        family_table = pa.table(
             {
-                "cell": np.arange(len(cells.sizes)),
-                "centre": pa.array(list(cells.centres), pa.list_(pa.float64())),
-                "size": cells.sizes,
-                "radius": cells.radii,
+                "family": np.arange(len(families.sizes)),
+                "centre": pa.array(list(families.centres), pa.list_(pa.float64())),
+                "size": families.sizes,
+                "radius": families.radii,
             }
         )
-        by_cell = self.index.vectors.repartitionByRange("cell", "neighbor_id").sortWithinPartitions("cell")
+        facts = dict(n_cells=index.n_cells, k=index.k, families=self.families, probes=self.probes, dim=self.dim)
+        by_cell = index.vectors.repartitionByRange("cell", "neighbor_id").sortWithinPartitions("cell")
         with Versions(location).publish() as folder:
             by_cell.write.parquet((folder / "vectors").path)
-            location.spark.createDataFrame(cell_table).write.parquet((folder / "cells").path)
-            (folder / "index.json").write_text(json.dumps({"k": self.index.k, "probes": self.probes, "dim": self.dim}))
+            index.cells.write.parquet((folder / "cells").path)
+            location.spark.createDataFrame(family_table).write.parquet((folder / "families").path)
+            (folder / "index.json").write_text(json.dumps(facts))
 
     @classmethod
     def load(cls, location: Location) -> "ApproximateIndex":
         """Open a stored index."""
-        folder, read = Versions(location).require_live()[0], location.spark.read
-        stored = json.loads((folder / "index.json").read_text())
-        table = read.parquet((folder / "cells").path).toArrow().sort_by("cell")
-        centres = as_matrix(table["centre"]) if table.num_rows else np.empty((0, 0))
-        cells = Cells(centres, table["size"].to_numpy(), table["radius"].to_numpy())
-        index = CellIndex(read.parquet((folder / "vectors").path), cells, stored["k"])
-        return cls(index, stored["probes"], stored["dim"])
+        folder = Versions(location).require_live()[0]
+        facts = json.loads((folder / "index.json").read_text())
+        vectors, families, cells = (folder.spark.read.parquet((folder / name).path) for name in _INDEX_TABLES)
+        families = Cells.from_table(families.toArrow().sort_by("family"))
+        return cls(CellIndex(vectors, families, cells, facts.pop("n_cells"), facts.pop("k")), **facts)
 
 
-def _probes_for_recall(index: CellIndex, recall: float) -> int:
-    """Search a sample of the index's own vectors exactly, and see how many cells away their neighbours lie.
+def _probes_for_recall(index: CellIndex, recall: float) -> tuple[int, int]:
+    """Search a sample of the index's own vectors exactly, and see how many families and cells away the hits lie.
 
     A vector's near copies share its cell, but a new query has none. They are passed over, lest search look too easy.
     """
-    cells = index.cells
-    if len(cells.sizes) <= MIN_PROBES:
-        return MIN_PROBES
-    sample = sample_rows(index.vectors, int(cells.sizes.sum()), TUNING_QUERIES, "tuning")["embedding"]
-    queries = pa.table({"query_id": np.arange(len(sample)), "embedding": sample})
+    n_families = len(index.families.sizes)
+    if index.n_cells <= MIN_PROBES:
+        return n_families, MIN_PROBES
+    sample = sample_rows(index.vectors, int(index.families.sizes.sum()), TUNING_QUERIES, "tuning")["embedding"]
+    vectors, queries = unit_rows(as_matrix(sample)), pa.table({"query_id": np.arange(len(sample)), "embedding": sample})
     hits = search_few_queries(queries, index.vectors, index.k + _ROOM_FOR_COPIES)
-    truth = hits.select("query_id", "hit_rank", "distance", "cell").toPandas().sort_values("hit_rank")
+    hits = hits.select("query_id", "hit_rank", "distance", "cell", F.shiftright("cell", 32).cast("int").alias("family"))
+
+    def rank_cells(found: pa.Table, cells: pa.Table) -> pa.Table:
+        to_centres, query = 1 - vectors @ as_matrix(cells["centre"]).T, found["query_id"].to_numpy()
+        ranks = _ranks(to_centres)[query, np.searchsorted(cells["cell"], found["cell"])]
+        to_next_cell = np.sort(to_centres, axis=1)[query, min(1, cells.num_rows - 1)]
+        return found.append_column("cell_rank", pa.array(ranks)).append_column("to_next_cell", pa.array(to_next_cell))
 
-    to_centres = 1 - unit_rows(as_matrix(sample)) @ cells.centres.T
-    to_next_cell = np.sort(to_centres, axis=1)[:, 1]
-    strangers = truth[truth.distance > _NEAR_COPY_SHARE * to_next_cell[truth.query_id]]
+    schema = StructType(hits.schema.fields.copy()).add("cell_rank", "long").add("to_next_cell", "double")
+    truth = index.directory.apply(hits, rank_cells, schema).toArrow().to_pandas().sort_values("hit_rank")
+    strangers = truth[truth.distance > _NEAR_COPY_SHARE * truth.groupby("query_id").to_next_cell.transform("min")]
     neighbors = strangers.groupby("query_id").head(index.k)
     if neighbors.empty:
-        return MIN_PROBES
-    cell_ranks = 1 + np.argsort(np.argsort(to_centres, axis=1), axis=1)
-    needed = np.quantile(cell_ranks[neighbors.query_id, neighbors.cell], recall, method="higher")
-    return max(int(needed), MIN_PROBES)
+        return MIN_PROBES, MIN_PROBES
+    family_ranks = _ranks(1 - vectors @ index.families.centres.T)[neighbors.query_id, neighbors.family]
+    # Both levels can lose a neighbour, so they share the allowance.
+    per_level = recall if n_families == 1 else (1 + recall) / 2
+    families, probes = (np.quantile(ranks, per_level, method="higher") for ranks in (family_ranks, neighbors.cell_rank))
+    return int(families), max(int(probes), MIN_PROBES)
+
+
+def _ranks(distances: np.ndarray) -> np.ndarray:
+    return 1 + np.argsort(np.argsort(distances, axis=1), axis=1)
 
 
 def _check_k(k: int) -> None:
@@ -199,6 +236,8 @@ def _as_queries(rows: DataFrame, id_column: str, dim: int) -> DataFrame:
 
 
 def _as_base(rows: DataFrame, id_column: str, payload: Sequence[str], dim: int) -> DataFrame:
+    if unbounded := [name for name, kind in rows.dtypes if name in payload and kind.startswith(_UNBOUNDED_TYPES)]:
+        raise ValueError(f"A payload must have a fixed size, unlike {', '.join(unbounded)}.")
     usable = rows.where(is_usable(F.col("embedding"), dim))
     return usable.select(F.col(id_column).alias("neighbor_id"), *payload, "embedding")
 

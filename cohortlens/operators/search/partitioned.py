@@ -1,6 +1,8 @@
 """Search when both sides are large: vectors are grouped into cells, and queries travel only to some of them.
 
-Queries have the columns query_id and embedding. The base has neighbor_id, any payload, and embedding.
+A vector belongs to the nearest family, and to the nearest cell of that family. A query likewise chooses families
+first and then cells in each. Queries have the columns query_id and embedding. The base has neighbor_id, any payload,
+and embedding.
 """
 
 import math
@@ -10,38 +12,47 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.functions.draws import uniform
+from cohortlens.functions.numbers import long_array
 from cohortlens.functions.vectors import fingerprint
 from cohortlens.operators.joins import salted_join
 from cohortlens.operators.ranks import first_rows
 from cohortlens.operators.search.broadcast import hit_schema, keep_best
-from cohortlens.operators.search.cells import Cells, angle, nearest_centre, place_centres, row_slices
+from cohortlens.operators.search.cells import Cells, row_slices
+from cohortlens.operators.search.families import CellTable, fit_centres, locate, nearest_family
 from cohortlens.operators.search.kernel import LARGEST_DISTANCE, as_matrix, unit_rows
-from cohortlens.operators.search.tiles import ROUTE_TYPE, as_routes, match_routes, pack_regions
+from cohortlens.operators.search.tiles import ROUTE_TYPE, as_routes, match_routes
 from cohortlens.settings import VECTORS_PER_TASK
 from cohortlens.storage.workspace import materialize
 
-# n vectors get sqrt(n) cells, which balances the cost of choosing cells against that of scanning them.
-# The two maxima bound what is broadcast (centres) and collected (the sample that places them).
-MAX_CELLS = 32_768
-MAX_SAMPLE = 65_536
+# n vectors get sqrt(n) cells, which balances the cost of choosing cells against that of scanning them, or more where
+# cells would otherwise exceed CELL_SIZE on average. One task fits the cells of one family.
+CELL_SIZE = 2_048
+CELLS_PER_FAMILY = 2_048
 SAMPLE_PER_CELL = 32
 
 # The cells that an exact search visits first, to learn how far it has to look.
 FIRST_PROBES = 4
 
-CellChoice = Callable[..., np.ndarray]
+# Gets centres, unit query vectors and their max_distance, and marks the centres that each query is to visit.
+Choice = Callable[[Cells, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Base vectors with a ``cell`` column, good for searches of up to ``k`` neighbours."""
+    """Base vectors with a ``cell`` column, good for searches of up to ``k`` neighbours.
+
+    ``cells`` has the family, cell, centre, size and radius of each of the ``n_cells`` occupied cells.
+    """
 
     vectors: DataFrame
-    cells: Cells
+    families: Cells
+    cells: DataFrame
+    n_cells: int
     k: int
 
     @classmethod
@@ -50,46 +61,80 @@ class CellIndex:
 
         Of each group of equal vectors only the ``k`` smallest ids are kept: the others lose every tie.
         """
-        marked = base.withColumn("_copy_of", fingerprint(F.col("embedding")))
-        kept = materialize(first_rows(marked, ["_copy_of"], ["neighbor_id"], k).select(*base.columns))
-        size = kept.count()
+        spark, (size, dim) = base.sparkSession, base.agg(F.count("*"), F.max(F.size("embedding"))).first()
         if size == 0:
-            return cls(kept.withColumn("cell", F.lit(0)), Cells(np.empty((0, 0)), np.empty(0, int), np.empty(0)), k)
-
-        count = min(math.isqrt(size), MAX_CELLS)
-        sample = sample_rows(kept, size, min(count * SAMPLE_PER_CELL, MAX_SAMPLE), "centres")
-        centres = place_centres(unit_rows(as_matrix(sample["embedding"])), count)
-        placed = materialize(kept.withColumn("_place", _place(kept, centres)).select(*base.columns, "_place.*"))
-
-        summary = placed.groupBy("cell").agg(F.count("*").alias("size"), F.max("angle").alias("radius")).toArrow()
-        sizes, radii = np.zeros(len(centres), int), np.zeros(len(centres))
-        occupied = summary["cell"].to_numpy()
-        sizes[occupied], radii[occupied] = summary["size"].to_numpy(), summary["radius"].to_numpy()
-        return cls(placed.drop("angle"), Cells(centres, sizes, radii), k)
+            nothing = spark.createDataFrame([], "family int, cell long, centre array<double>, size long, radius double")
+            return cls(base.withColumn("cell", F.lit(0)), Cells.from_table(nothing.toArrow()), nothing, 0, k)
+
+        def without_surplus_copies(rows: DataFrame) -> DataFrame:
+            marked = rows.withColumn("_copy_of", fingerprint(F.col("embedding")))
+            return first_rows(marked, ["_copy_of"], ["neighbor_id"], k).select(*rows.columns)
+
+        wanted = max(math.isqrt(size), size // CELL_SIZE)
+        share = min(wanted * SAMPLE_PER_CELL / size, 1)
+        sample = base.select("neighbor_id", "embedding").where(uniform(F.col("neighbor_id"), "centres") < share)
+        n_families = math.ceil(wanted / CELLS_PER_FAMILY)
+        family_centres, centres = fit_centres(without_surplus_copies(sample), n_families, share * size / wanted, dim)
+
+        members = without_surplus_copies(base).withColumn("_place", nearest_family(spark, family_centres))
+        members = members.select(*base.columns, "_place.*")
+        schema = StructType(members.schema.fields.copy()).add("cell", "long").add("angle", "double")
+        placed = materialize(centres.apply(members, _place_in_cells, schema))
+
+        extents = F.count("*").alias("size"), F.max("angle").alias("radius"), F.max("family_angle").alias("reach")
+        cells = materialize(centres.rows.join(placed.groupBy("cell").agg(*extents), "cell"))
+        sizes, radii, n_cells = np.zeros(len(family_centres), int), np.zeros(len(family_centres)), 0
+        for family, *figures in cells.groupBy("family").agg(F.sum("size"), F.max("reach"), F.count("*")).collect():
+            sizes[family], radii[family], n_cells = figures[0], figures[1], n_cells + figures[2]
+        families = Cells(family_centres, sizes, radii)
+        return cls(placed.select(*base.columns, "cell"), families, cells.drop("reach"), n_cells, k)
 
     def search_exactly(self, queries: DataFrame) -> DataFrame:
         """Each query's true ``k`` nearest vectors."""
         return self._per_distinct_vector(queries, self._all_candidates)
 
-    def search_closest_cells(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Each query's ``k`` nearest vectors within its ``probes`` nearest cells, or more if those hold too few."""
-        return self._per_distinct_vector(queries, lambda distinct: self._visit(self._to_closest(distinct, probes)))
+    def search_closest_cells(self, queries: DataFrame, families: int, probes: int) -> DataFrame:
+        """Each query's ``k`` nearest vectors in the ``probes`` nearest cells of each of its nearest ``families``.
+
+        It looks further if those hold too few.
+        """
+
+        def find(distinct: DataFrame) -> DataFrame:
+            return self._visit(self._route(self._to_families(distinct, self._closest(families)), self._closest(probes)))
+
+        return self._per_distinct_vector(queries, find)
+
+    @cached_property
+    def directory(self) -> CellTable:
+        """The cells, each with its ``region``: a run of cells of half a task's size, or less to keep all cores busy.
+
+        Regions are fixed on first use: routes refer to them, and the number of cores changes as executors come and go.
+        """
+        spark, sizes = self.vectors.sparkSession, self.families.sizes
+        per_core = math.ceil(sizes.sum() / spark.sparkContext.defaultParallelism)
+        capacity = max(min(VECTORS_PER_TASK.of(spark) // 2, per_core), 1)
+        in_earlier_families = long_array(np.cumsum(sizes) - sizes)[F.col("family")]
+        before = in_earlier_families + F.sum("size").over(Window.partitionBy("family").orderBy("cell")) - F.col("size")
+        return CellTable(self.cells.withColumn("region", F.floor(before / capacity).cast("int")), self.n_cells)
 
     def _per_distinct_vector(self, queries: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Search once for each distinct vector, and hand the hits to all queries that have it."""
-        if not self.cells.sizes.any():
+        if not self.n_cells:
             schema = hit_schema(queries.schema, self.vectors.drop("cell").schema, ranked=True)
             return queries.sparkSession.createDataFrame([], schema)
-        marked = materialize(queries.withColumn("_copy_of", fingerprint(F.col("embedding"))))
+        marked = queries.withColumn("_copy_of", fingerprint(F.col("embedding")))
         distinct = first_rows(marked, ["_copy_of"], ["query_id"], 1).select(
-            F.col("_copy_of").alias("query_id"), "embedding"
+            F.col("_copy_of").alias("query_id"),
+            "embedding",
+            F.lit(LARGEST_DISTANCE).alias("max_distance"),
+            F.array().cast("array<long>").alias("seen"),
         )
         hits = keep_best(find(distinct), self.k).withColumnRenamed("query_id", "_copy_of")
-        return salted_join(marked.drop("embedding"), hits, ["_copy_of"]).drop("_copy_of")
+        return salted_join(materialize(marked.drop("embedding")), hits, ["_copy_of"]).drop("_copy_of")
 
     def _all_candidates(self, queries: DataFrame) -> DataFrame:
         """Hits in the closest cells, then in every other cell that could hold one as good as the k-th of those."""
-        first_visit = self._to_closest(queries, FIRST_PROBES)
+        first_visit = self._route(self._to_families(queries, _nearest_only), self._closest(FIRST_PROBES))
         first_hits = materialize(keep_best(self._visit(first_visit), self.k))
         reach = first_hits.where(F.col("hit_rank") == self.k).select("query_id", "distance")
         bounded = first_visit.join(reach, "query_id", "left").select(
@@ -98,50 +143,48 @@ class CellIndex:
             F.coalesce("distance", F.lit(LARGEST_DISTANCE)).alias("max_distance"),
             F.flatten("route.cells").alias("seen"),
         )
-
-        def unseen_within_reach(cells: Cells, vectors: np.ndarray, limit: pa.Array, seen: pa.Array) -> np.ndarray:
-            marks = cells.within_reach(vectors, limit.to_numpy())
-            marks[seen.value_parent_indices().to_numpy(), seen.flatten().to_numpy()] = False
-            return marks
-
-        second_visit = self._route(bounded, unseen_within_reach, "max_distance", "seen")
+        second_visit = self._route(self._to_families(bounded, Cells.within_reach), Cells.within_reach)
         return first_hits.drop("hit_rank").unionByName(self._visit(second_visit))
 
-    def _to_closest(self, queries: DataFrame, probes: int) -> DataFrame:
+    def _closest(self, count: int) -> Choice:
         k = self.k
-        unbounded = queries.withColumn("max_distance", F.lit(LARGEST_DISTANCE))
-        return self._route(unbounded, lambda cells, vectors: cells.closest(vectors, probes, k))
-
-    def _route(self, queries: DataFrame, choose: CellChoice, *inputs: str) -> DataFrame:
-        """Give each query a ``route``: the cells that ``choose(cells, vectors, *inputs)`` marks, by region."""
-        shared = queries.sparkSession.sparkContext.broadcast((tuple(self.cells), self._regions))
-
-        @F.arrow_udf(ROUTE_TYPE)
-        def route(*columns: pa.Array) -> pa.Array:
-            cells, regions = Cells(*shared.value[0]), shared.value[1]
-            vectors = unit_rows(as_matrix(columns[0]))
-            marks = (
-                choose(cells, vectors[rows], *(column[rows] for column in columns[1:]))
-                for rows in row_slices(len(vectors), len(regions))
-            )
-            return pa.concat_arrays([as_routes(some_marks, regions) for some_marks in marks])
-
-        return materialize(
-            queries.select("query_id", "embedding", "max_distance", route("embedding", *inputs).alias("route"))
-        )
+        return lambda cells, vectors, _: cells.closest(vectors, count, k)
+
+    def _to_families(self, queries: DataFrame, choose: Choice) -> DataFrame:
+        """One row for each query and ``family`` that it chooses."""
+        if len(self.families.sizes) == 1:
+            return queries.withColumn("family", F.lit(0))
+        shared = queries.sparkSession.sparkContext.broadcast(tuple(self.families))
+
+        @F.arrow_udf("array<int>")
+        def chosen(embeddings: pa.Array, limits: pa.Array) -> pa.Array:
+            families, vectors = Cells(*shared.value), unit_rows(as_matrix(embeddings))
+            slices = row_slices(len(vectors), len(families.sizes))
+            marks = (row for rows in slices for row in choose(families, vectors[rows], limits[rows].to_numpy()))
+            return pa.array(map(np.flatnonzero, marks), pa.list_(pa.int32()))
+
+        return queries.withColumn("family", F.explode(chosen("embedding", "max_distance")))
+
+    def _route(self, queries: DataFrame, choose: Choice) -> DataFrame:
+        """Give each query a ``route`` through its family: by region, the cells that it chooses and has not seen."""
+
+        def route(members: pa.Table, table: pa.Table) -> pa.Table:
+            cells, ids, regions = Cells.from_table(table), table["cell"].to_numpy(), table["region"].to_numpy()
+            routes = []
+            for some in (members[rows] for rows in row_slices(members.num_rows, len(ids))):
+                marks = choose(cells, unit_rows(as_matrix(some["embedding"])), some["max_distance"].to_numpy())
+                seen = some["seen"].combine_chunks()
+                query, cell = seen.value_parent_indices().to_numpy(), seen.flatten().to_numpy()
+                is_here = np.isin(cell, ids)
+                marks[query[is_here], np.searchsorted(ids, cell[is_here])] = False
+                routes.append(as_routes(marks, ids, regions))
+            return members.drop_columns(["seen", "family"]).append_column("route", pa.concat_arrays(routes))
+
+        schema = StructType([*queries.drop("seen", "family").schema, *StructType.fromDDL(f"route {ROUTE_TYPE}")])
+        return materialize(self.directory.apply(queries, route, schema))
 
     def _visit(self, routed: DataFrame) -> DataFrame:
-        return match_routes(routed, self.vectors, self._regions, self.cells.sizes, self.k)
-
-    @cached_property
-    def _regions(self) -> np.ndarray:
-        """Regions of half a task's size, or less where that would leave cores idle.
-
-        They are fixed on first use: routes refer to them, and the number of cores changes as executors come and go.
-        """
-        spark, sizes = self.vectors.sparkSession, self.cells.sizes
-        per_core = math.ceil(sizes.sum() / spark.sparkContext.defaultParallelism)
-        return pack_regions(sizes, min(VECTORS_PER_TASK.of(spark) // 2, per_core))
+        return match_routes(routed, self.vectors, self.directory, self.k)
 
 
 def sample_rows(base: DataFrame, size: int, wanted: int, purpose: str) -> pa.Table:
@@ -150,15 +193,10 @@ def sample_rows(base: DataFrame, size: int, wanted: int, purpose: str) -> pa.Tab
     return drawn.select("neighbor_id", "embedding").toArrow().sort_by("neighbor_id")
 
 
-def _place(base: DataFrame, centres: np.ndarray) -> Column:
-    """A vector's cell, and its angle to that cell's centre."""
-    shared = base.sparkSession.sparkContext.broadcast(centres)
+def _place_in_cells(members: pa.Table, cells: pa.Table) -> pa.Table:
+    nearest, angles = locate(members["embedding"], as_matrix(cells["centre"]))
+    return members.append_column("cell", cells["cell"].take(nearest)).append_column("angle", pa.array(angles))
 
-    @F.arrow_udf("struct<cell: int, angle: double>")
-    def place(embeddings: pa.Array) -> pa.Array:
-        vectors = unit_rows(as_matrix(embeddings))
-        cell = nearest_centre(vectors, shared.value)
-        similarity = np.einsum("ij,ij->i", vectors, shared.value[cell])
-        return pa.StructArray.from_arrays([cell, angle(similarity)], ["cell", "angle"])
 
-    return place("embedding")
+def _nearest_only(cells: Cells, vectors: np.ndarray, _: np.ndarray) -> np.ndarray:
+    return cells.closest(vectors, 1, 1).argmax(axis=1)[:, None] == np.arange(len(cells.sizes))

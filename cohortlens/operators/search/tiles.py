@@ -13,68 +13,69 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortlens.operators.search.broadcast import hit_schema
+from cohortlens.operators.search.families import CellTable
 from cohortlens.operators.search.kernel import Block, as_matrix, best_matches, hit_table, unit_rows
-from cohortlens.settings import VECTORS_PER_TASK
+from cohortlens.settings import BROADCAST_ROWS, VECTORS_PER_TASK
+from cohortlens.storage.workspace import materialize
 
 # Beyond this many tiles, a task works through several of them in turn.
 MAX_TASKS = 100_000
 
-ROUTE_TYPE = "array<struct<region: int, cells: array<int>>>"
+# Up to this many visited cells are named in a filter, which lets a stored index skip the files of all others.
+_MAX_NAMED_CELLS = 32_768
 
+ROUTE_TYPE = "array<struct<region: int, cells: array<bigint>>>"
 
-def pack_regions(cell_sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """Each cell's region: runs of consecutive cells with about ``capacity`` vectors."""
-    vectors_before = np.cumsum(cell_sizes) - cell_sizes
-    return np.unique(vectors_before // max(capacity, 1), return_inverse=True)[1].astype(np.int32)
 
-
-def as_routes(marks: np.ndarray, regions: np.ndarray) -> pa.Array:
-    """Turn a query-by-cell matrix of marks into one route per query."""
+def as_routes(marks: np.ndarray, ids: np.ndarray, regions: np.ndarray) -> pa.Array:
+    """Turn a query-by-cell matrix of marks into one route per query, given the cells' ids and ascending regions."""
     query, cell = np.nonzero(marks)
-    stop_starts = np.flatnonzero(np.diff(query * len(regions) + regions[cell], prepend=-1))
-    cells = pa.ListArray.from_arrays(np.append(stop_starts, len(cell)).astype(np.int32), cell.astype(np.int32))
+    stop_starts = np.flatnonzero(np.diff((query << 32) + regions[cell], prepend=-1))
+    cells = pa.ListArray.from_arrays(np.append(stop_starts, len(cell)).astype(np.int32), ids[cell])
     stops = pa.StructArray.from_arrays([regions[cell[stop_starts]], cells], ["region", "cells"])
     route_starts = np.searchsorted(query[stop_starts], np.arange(len(marks) + 1))
     return pa.ListArray.from_arrays(route_starts.astype(np.int32), stops)
 
 
-def match_routes(
-    routed: DataFrame, vectors: DataFrame, regions: np.ndarray, cell_sizes: np.ndarray, k: int
-) -> DataFrame:
+def match_routes(routed: DataFrame, vectors: DataFrame, directory: CellTable, k: int) -> DataFrame:
     """Each query's ``k`` best hits in every tile that it visits.
 
     ``routed`` has query_id, embedding, max_distance and route. ``vectors`` is the base with its ``cell`` column.
     """
     spark, schema = routed.sparkSession, hit_schema(routed.schema, vectors.drop("cell").schema)
     stops = routed.select("query_id", F.col("embedding").alias("vector"), "max_distance", F.inline("route"))
-    visitors = stops.groupBy("region").count().toArrow()
-    if not visitors.num_rows:
+    capacity, cells = VECTORS_PER_TASK.of(spark), directory.rows.drop("centre")
+    slices = stops.groupBy("region").agg(F.ceil(F.count("*") / capacity).alias("slices"))
+    parts = cells.groupBy("region").agg(F.ceil(F.sum("size") / capacity).alias("parts"))
+    layout = materialize(slices.join(parts, "region"))
+    n_tiles, n_regions = layout.agg(F.sum(F.col("parts") * F.col("slices")), F.max("region") + 1).first()
+    if not n_tiles:
         return spark.createDataFrame([], schema)
 
-    capacity, visited = VECTORS_PER_TASK.of(spark), visitors["region"].to_numpy()
-    parts = np.ceil(np.bincount(regions, weights=cell_sizes)[visited] / capacity).astype(np.int64)
-    slices = np.ceil(visitors["count"].to_numpy() / capacity).astype(np.int64)
-    tiles = parts * slices
-    layout = pa.table({"region": visited, "parts": parts, "slices": slices, "first_tile": np.cumsum(tiles) - tiles})
-    cells = pa.table({"cell": np.arange(len(regions), dtype=np.int32), "region": regions})
-    cell_layout = cells.join(layout, "region", join_type="inner")
-
-    # Both layouts have at most one row per cell. The filter lets a stored index skip the cells that nobody visits.
-    query_tiles = stops.join(F.broadcast(spark.createDataFrame(layout)), "region").withColumns(
+    # Both layouts have at most one row per cell.
+    hint = "broadcast" if directory.at_most <= BROADCAST_ROWS.of(spark) else "merge"
+    cell_layout = cells.select("cell", "region").join(layout.hint(hint), "region")
+    if len(visited := cell_layout.select("cell").take(_MAX_NAMED_CELLS + 1)) <= _MAX_NAMED_CELLS:
+        vectors = vectors.where(f"cell IN ({', '.join(f'{row.cell}L' for row in visited)})")
+    query_tiles = stops.join(layout.hint(hint), "region").withColumns(
         {"slice": _one_of("slices", "query_id"), "part": _each_of("parts")}
     )
-    base_tiles = (
-        vectors.where(f"cell IN ({', '.join(map(str, cell_layout['cell'].to_pylist()))})")
-        .join(F.broadcast(spark.createDataFrame(cell_layout)), "cell")
-        .withColumns({"slice": _each_of("slices"), "part": _one_of("parts", "neighbor_id")})
+    base_tiles = vectors.join(cell_layout.hint(hint), "cell").withColumns(
+        {"slice": _each_of("slices"), "part": _one_of("parts", "neighbor_id")}
     )
 
+    def by_tile(side: DataFrame, columns: list[str]) -> GroupedData:
+        """Tiles are dealt out by number; hashing would give some tasks several and others none."""
+        tile = F.col("region") + (F.col("part") * F.col("slices") + F.col("slice")) * n_regions
+        tasks = min(n_tiles, MAX_TASKS)
+        tiled = side.select(*columns, tile.alias("tile"), F.pmod(tile, tasks).cast("int").alias("task"))
+        return tiled.repartitionById(tasks, "task").groupBy("task", "tile")
+
     def match(queries: pa.Table, base: pa.Table) -> pa.Table:
         return _match_tile(queries, base, k)
 
-    tasks = min(int(tiles.sum()), MAX_TASKS)
-    query_groups = _by_tile(query_tiles, ["query_id", "vector", "max_distance", "cells"], tasks)
-    return query_groups.cogroup(_by_tile(base_tiles, vectors.columns, tasks)).applyInArrow(match, schema)
+    query_groups = by_tile(query_tiles, ["query_id", "vector", "max_distance", "cells"])
+    return query_groups.cogroup(by_tile(base_tiles, vectors.columns)).applyInArrow(match, schema)
 
 
 def _one_of(count: str, key: str) -> Column:
@@ -85,13 +86,6 @@ def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _by_tile(side: DataFrame, columns: list[str], tasks: int) -> GroupedData:
-    """Tiles are dealt out by number; hashing would give some tasks several and others none."""
-    tile = F.col("first_tile") + F.col("part") * F.col("slices") + F.col("slice")
-    tiled = side.select(*columns, tile.alias("tile"), F.pmod(tile, tasks).cast("int").alias("task"))
-    return tiled.repartitionById(tasks, "task").groupBy("task", "tile")
-
-
 def _match_tile(queries: pa.Table, base: pa.Table, k: int) -> pa.Table:
     base = base.sort_by("neighbor_id")
     neighbors = base.drop_columns(["embedding", "cell", "tile", "task"])

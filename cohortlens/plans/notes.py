@@ -1,7 +1,5 @@
 """Jobs that match incoming notes against the stored patients."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from cohortlens.storage.workspace import materialize, output_folder
 
 def note_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
     """Find exactly the ten most similar stored patients for every incoming note, with their own note text."""
-    return _matches(spark, data_dir, k, payload=["note"]).select(
+    return neighborhoods.with_neighbor_notes(_matches(spark, data_dir, k), read_embeddings(spark, data_dir)).select(
         "note_id",
         "hit_rank",
         F.col("neighbor_id").alias("patient_id"),
@@ -73,9 +71,9 @@ def text_to_similar_patients(
     return _named(nearest(materialize(notes), materialize(patients), NEIGHBORS, query_id="note_id"))
 
 
-def _matches(spark: SparkSession, data_dir: str, k: int, payload: Sequence[str] = ()) -> DataFrame:
+def _matches(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     notes, patients = read_new_notes(spark, data_dir), read_embeddings(spark, data_dir)
-    return nearest(notes, patients, k, query_id="note_id", payload=payload)
+    return nearest(notes, patients, k, query_id="note_id")
 
 
 def _named(hits: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark import SparkContext
 
 from cohortlens import settings
-from cohortlens.operators.search import ApproximateIndex, nearest, nearest_others
+from cohortlens.operators.search import ApproximateIndex, nearest, nearest_others, partitioned
 from cohortlens.operators.search.cells import Cells, angle, nearest_centre, place_centres
 from cohortlens.operators.search.kernel import best_matches, unit_rows
 from cohortlens.plans import neighbors, neighbors_sql, notes, notes_sql, risk, risk_sql
@@ -141,6 +141,29 @@ def test_a_search_stays_exact_while_executors_come_and_go(spark, configure, monk
     assert_same_rows(hits, expected_hits(all_pairs(vectors, vectors), 5))
 
 
+@pytest.mark.parametrize("broadcast_limit", [250, 0], ids=["centres broadcast", "centres shuffled"])
+def test_an_index_of_several_families(spark, configure, scratch, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(partitioned, "CELL_SIZE", 15)
+    monkeypatch.setattr(partitioned, "CELLS_PER_FAMILY", 25)
+    configure(settings.BROADCAST_VECTORS, broadcast_limit)
+    configure(settings.VECTORS_PER_TASK, 300)
+    noise = np.random.default_rng(7).normal(size=(2_200, DIM))
+    queries, base = np.vstack([population(100, 1), noise[:200]]), np.vstack([population(1_000, 2), noise[200:]])
+    expected = expected_hits(all_pairs(queries, base), 10)
+    assert_same_rows(nearest(frame(spark, queries), frame(spark, base), 10, payload=["row"], dim=DIM), expected)
+
+    ApproximateIndex.build(frame(spark, base), 10, dim=DIM).save(scratch)
+    stored = ApproximateIndex.load(scratch)
+    assert len(stored.index.families.sizes) > 4 and stored.index.families.sizes.sum() / stored.index.n_cells <= 20
+    assert share_of_good_hits(stored.search(frame(spark, queries)), expected, "patient_id") >= 0.9
+
+
+def test_text_never_travels_through_a_search(spark):
+    patients = frame(spark, population(3, 0)).selectExpr("*", "patient_id AS note")
+    with pytest.raises(ValueError, match="fixed size"):
+        nearest(patients, patients, 1, payload=["note"], dim=DIM)
+
+
 def test_k_must_be_positive(spark):
     patients = frame(spark, population(3, 0))
     with pytest.raises(ValueError, match="at least 1"):
@@ -153,7 +176,7 @@ def test_an_index_keeps_its_recall_on_data_without_clusters(spark):
     hits = index.search(frame(spark, queries)).toArrow()
     distances = all_pairs(queries, base)
 
-    assert index.probes < len(index.index.cells.sizes)
+    assert index.probes < index.index.n_cells
     assert share_of_good_hits(hits, expected_hits(distances, 10), "patient_id") >= 0.95
     assert all(hit["distance"] == distances[int(hit["patient_id"]), int(hit["neighbor_id"])] for hit in rows_of(hits))
 
