@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.prompts import Question
 from cohortlens.operators.joins import salted_join
-from cohortlens.providers.generators import GenerationSettings, Provider
+from cohortlens.providers.generators import GenerationSettings, Provider, provider_name
 from cohortlens.storage.filesystem import Location
 from cohortlens.storage.tables import StoredTable
 from cohortlens.storage.workspace import materialize, output_folder
 
-# However many prompts there are, replies are stored in at most this many steps.
-MAX_INSTALMENTS = 64
-
 _REPLY_SCHEMA = "request_key string, question string, reply string, error string"
 
 
@@ -42,7 +39,7 @@ def answer_now(
     patients: DataFrame, questions: Sequence[Question], provider: Provider, policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
     """The answers for a short list of patients. The provider is called before this returns; nothing is stored."""
-    requests = _requests(patients, questions)
+    requests = _requests(patients, questions, provider_name(provider))
     replies = materialize(_ask(_distinct_prompts(requests), questions, provider, policy))
     return _per_patient(requests, requests.drop("question").join(replies, "request_key"), questions)
 
@@ -57,27 +54,27 @@ def answer_resumably(
     """The answers for any number of patients, keeping every reply in a table at ``store``.
 
     Equal prompts are asked once. Replies are stored in instalments, and a later run asks only the prompts that
-    have no valid answer yet. The table is keyed by prompt and settings, so use one store per provider.
+    have no valid answer yet. Replies are kept per ``provider_name``, so providers can share a store.
     """
-    table = StoredTable(store, ["request_key"])
-    requests = materialize(_requests(patients, questions))
+    table, name = StoredTable(store, ["request_key"]), provider_name(provider)
+    requests = materialize(_requests(patients, questions, name))
     pending = _distinct_prompts(requests)
     if table.exists():
         is_valid = F.array_contains(F.array(*(_answer(question).isNotNull() for question in questions)), True)
         pending = pending.join(table.read().where(is_valid), "request_key", "left_anti")
 
     for instalment in _instalments(materialize(pending), policy.prompts_per_instalment):
-        table.upsert(_ask(instalment, questions, provider, policy))
+        table.upsert(_ask(instalment, questions, provider, policy).withColumn("provider", F.lit(name)))
     asked = requests.select("patient_id", "request_key").dropna()
     return _per_patient(requests, salted_join(asked, table.read(), ["request_key"]), questions)
 
 
-def _requests(patients: DataFrame, questions: Sequence[Question]) -> DataFrame:
+def _requests(patients: DataFrame, questions: Sequence[Question], provider: str) -> DataFrame:
     """One row per patient and question; ``request_key`` is null where the prompt is."""
     prompts = (
         F.struct(
             F.lit(question.name).alias("question"),
-            F.lit(repr(question.settings)).alias("settings"),
+            F.lit(repr((provider, question.settings))).alias("settings"),
             question.prompt().alias("prompt"),
         )
         for question in questions
@@ -94,14 +91,14 @@ def _distinct_prompts(requests: DataFrame) -> DataFrame:
 def _instalments(pending: DataFrame, size: int) -> Iterator[DataFrame]:
     """All of ``pending``, in parts that are each spread over the whole cluster."""
     spark = pending.sparkSession
-    count = min(math.ceil(pending.count() / size), MAX_INSTALMENTS)
+    count = math.ceil(pending.count() / size)
     parts = [pending]
     if count > 1:
         # Laid out by instalment, so that each one reads only its own prompts.
-        path = output_folder(spark, None).path
-        pending.withColumn("part", F.pmod(F.xxhash64("request_key"), count)).write.partitionBy("part").parquet(path)
-        laid_out = spark.read.parquet(path)
-        parts = [laid_out.where(F.col("part") == part) for part in range(count)]
+        folder, part = output_folder(spark, None), F.pmod(F.xxhash64("request_key"), count)
+        pending.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(folder.path)
+        reader = spark.read.schema(pending.schema)
+        parts = (reader.parquet((folder / name).path) for name in folder.names() if name.startswith("part="))
     return (part.repartition(spark.sparkContext.defaultParallelism, "request_key") for part in parts)
 
 

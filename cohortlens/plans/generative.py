@@ -1,6 +1,6 @@
 """Jobs that put questions about patients to a text-generation provider.
 
-Unless the caller passes a ``provider``, the answers come from a rule-based stand-in and have no clinical value.
+Where ``provider`` is optional, the default is a rule-based stand-in whose answers have no clinical value.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def ai_batch_triage(
 ) -> DataFrame:
     """Ask for an ICU verdict and a risk score for every patient, and store them in ``ai_triage``.
 
-    Run again with the same ``output_dir``, it asks only what failed or was not reached.
+    Run again with the same ``output_dir`` and provider, it asks only what failed or was not reached.
     """
     output, questions = output_folder(spark, output_dir), (ICU_VERDICT, RISK_ESTIMATE)
     answered = answer_resumably(_notes_and_labs(spark, data_dir), questions, provider, output / REPLIES_TABLE, policy)
@@ -47,13 +47,13 @@ def ai_batch_triage(
 def ai_clinical_summaries(
     spark: SparkSession,
     data_dir: str,
+    provider: Provider,
     output_dir: str | None = None,
-    provider: Provider = offline_provider,
     policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
-    """Ask for a summary with next steps for every patient, and store it in ``clinical_summaries``.
+    """Ask a language model for a summary with next steps for every patient, and store it in ``clinical_summaries``.
 
-    Run again with the same ``output_dir``, it asks only what failed or was not reached.
+    Run again with the same ``output_dir`` and provider, it asks only what failed or was not reached.
     """
     output = output_folder(spark, output_dir)
     answered = answer_resumably(_notes_and_labs(spark, data_dir), [SUMMARY], provider, output / REPLIES_TABLE, policy)
@@ -72,9 +72,10 @@ def similar_patients_ai_review(
     """Ask all three questions about the ten nearest matches of one drawn patient, and about nobody else."""
     embeddings = read_embeddings(spark, data_dir)
     query = neighborhoods.draw_patients(embeddings, 1, seed).withColumnRenamed("patient_id", "query_id")
-    hits = nearest(query, embeddings, NEIGHBORS, query_id="query_id", payload=["note"])
+    hits = nearest(query, embeddings, NEIGHBORS, query_id="query_id")
     with_labs = neighborhoods.with_neighbor_columns(hits, _raw_labs(spark, data_dir))
-    matches = materialize(with_labs.withColumnRenamed("neighbor_id", "patient_id"))
+    with_notes = neighborhoods.with_neighbor_notes(with_labs, embeddings)
+    matches = materialize(with_notes.withColumnRenamed("neighbor_id", "patient_id"))
 
     numbers = {lab: finite_decimal(F.col(lab)) for lab in LABS}
     answered = matches.withColumns(numbers).join(answer_now(matches, QUESTIONS, provider), "patient_id")

@@ -1,5 +1,7 @@
 """Text-generation providers: one for a hosted model, and a stand-in that needs no network."""
 
+import hashlib
+import inspect
 import json
 import os
 import re
@@ -8,6 +10,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
+from pyspark import cloudpickle
+
 from cohortlens.clinical import LAB_LIMITS, LAB_NAMES, RISK_THRESHOLD
 
 
@@ -31,6 +35,19 @@ _FORMAT_INSTRUCTIONS = {
 }
 
 
+def provider_name(provider: Provider) -> str:
+    """The name under which a provider's replies are stored, so that no other provider is credited with them.
+
+    It is the attribute ``name``, or a top-level function's own name. Anything else is known by a digest of its code
+    and state; give it a ``name`` if a run is to resume after those have changed.
+    """
+    if name := getattr(provider, "name", None):
+        return name
+    if inspect.isfunction(provider) and "<" not in provider.__qualname__:
+        return f"{provider.__module__}.{provider.__qualname__}"
+    return f"unnamed-{hashlib.sha256(cloudpickle.dumps(provider)).hexdigest()[:32]}"
+
+
 @dataclass(frozen=True)
 class HostedProvider:
     """Calls an HTTP endpoint that speaks the common chat-completions format.
@@ -44,6 +61,11 @@ class HostedProvider:
     token_variable: str | None = None
     timeout_seconds: float = 60.0
 
+    @property
+    def name(self) -> str:
+        """The model and a digest of its address, which may hold a key."""
+        return f"{self.model}-{hashlib.sha256(self.url.encode()).hexdigest()[:12]}"
+
     def __call__(self, prompt: str, settings: GenerationSettings) -> str:
         body = {
             "model": self.model,

@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from cohortlens.operators.generation import CallPolicy
+from cohortlens.functions.prompts import SUMMARY
+from cohortlens.operators.generation import CallPolicy, answer_resumably
 from cohortlens.plans import generative, generative_sql, neighbors_sql
 from cohortlens.providers.generators import GenerationSettings, HostedProvider, offline_provider
 from cohortlens.storage.tables import StoredTable
@@ -23,13 +24,14 @@ def call_log(tmp_path) -> Path:
     return tmp_path / "calls"
 
 
-def logged(call_log: Path, provider=offline_provider):
+def logged(call_log: Path, provider=offline_provider, name="logged"):
     """The provider, leaving one file per call, since it runs in other processes."""
 
     def call(prompt, settings):
         (call_log / uuid.uuid4().hex).write_text(json.dumps([prompt, settings.temperature, settings.max_output_tokens]))
         return provider(prompt, settings)
 
+    call.name = name
     return call
 
 
@@ -69,6 +71,7 @@ def test_only_failed_and_unreadable_replies_are_asked_again(spark, scratch, tmp_
             raise TimeoutError
         return 1.5 if "rambling" in prompt and "score" in prompt else offline_provider(prompt, settings)
 
+    unreliable.name = "logged"
     first = generative.ai_batch_triage(spark, data_dir, scratch.path, unreliable, NO_RETRIES)
     assert dict(first.select("patient_id", "failed_calls").collect()) == {"a": 0, "copy of a": 0, "b": 2, "c": 1}
 
@@ -95,6 +98,36 @@ def test_a_stopped_run_keeps_the_instalments_it_finished(spark, awkward, scratch
     assert {row.failed_calls for row in triage.collect()} == {0}
 
 
+def test_providers_that_share_a_folder_never_get_each_others_answers(spark, awkward, scratch, call_log):
+    def summaries(provider) -> set[str]:
+        answered = generative.ai_clinical_summaries(spark, awkward, provider, scratch.path).dropna()
+        return {row.clinical_summary for row in answered.collect()}
+
+    def saying(text: str):
+        return lambda prompt, settings: text
+
+    assert summaries(logged(call_log, saying("first"))) == {"first"}
+    asked = calls(call_log)
+    assert summaries(saying("second")) == {"second"} and summaries(saying("third")) == {"third"}
+    assert summaries(logged(call_log, saying("first"))) == {"first"} and calls(call_log) == asked
+    stored = StoredTable(scratch / "provider_replies").read().groupBy("provider").count()
+    assert [row["count"] for row in stored.collect()] == [len(asked)] * 3
+
+
+def test_instalments_keep_their_size_however_many_there_are(spark, scratch, monkeypatch):
+    instalments, upsert = [], StoredTable.upsert
+
+    def store_only_the_first(table, rows):
+        instalments.append(rows)
+        if len(instalments) == 1:
+            upsert(table, rows)
+
+    monkeypatch.setattr(StoredTable, "upsert", store_only_the_first)
+    patients = spark.range(800).selectExpr(*(f"string(id) {name}" for name in ("patient_id", "note", *LAB_TEXTS)))
+    answer_resumably(patients, [SUMMARY], offline_provider, scratch, CallPolicy(prompts_per_instalment=10))
+    assert len(instalments) == 80 and instalments[-1].count() < 25
+
+
 def test_a_failed_call_is_tried_again(spark, tmp_path, call_log):
     data_dir = write_inputs(
         tmp_path / "data",
