@@ -1,7 +1,5 @@
 """Jobs that turn every registered patient's text into a vector."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from cohortlens.sources.records import RecordFolder
 from cohortlens.storage.tables import StoredTable
 from cohortlens.storage.workspace import output_folder
 
-logger = logging.getLogger(__name__)
-
 
 def embed_patient_notes(
     spark: SparkSession,
@@ -28,25 +24,22 @@ def embed_patient_notes(
 
 
 def pretrained_note_embeddings(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    batch_size: int = BATCH_SIZE,
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Embed every patient's text by meaning rather than by shared words, into ``semantic_embeddings``.
 
-    ``model_dir`` holds a pretrained sentence encoder in ONNX form. None comes with this library; without one,
-    word vectors are learnt from the notes themselves. The column ``encoder`` says which was used.
+    ``model_dir`` holds a pretrained sentence encoder in ONNX form, and is named in the column ``encoder``. No such
+    encoder comes with this library.
     """
-    notes = _notes(spark, data_dir)
-    if model_dir is None:
-        logger.warning("No pretrained sentence encoder was given; learning word vectors from the notes instead.")
-        embeddings, name = embed_learnt_words(notes, "note"), "word vectors learnt from the notes"
-    else:
-        embeddings, name = embed(notes, "note", OnnxSentenceEncoder(model_dir), batch_size), model_dir
+    embeddings = embed(_notes(spark, data_dir), "note", OnnxSentenceEncoder(model_dir), batch_size)
     table = StoredTable(output_folder(spark, output_dir) / "semantic_embeddings")
-    return table.replace(embeddings.withColumn("encoder", F.lit(name)))
+    return table.replace(embeddings.withColumn("encoder", F.lit(model_dir)))
+
+
+def learnt_note_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Embed every patient's text by word vectors learnt from the notes themselves, into ``learnt_embeddings``."""
+    embeddings = embed_learnt_words(_notes(spark, data_dir), "note")
+    return StoredTable(output_folder(spark, output_dir) / "learnt_embeddings").replace(embeddings)
 
 
 def _notes(spark: SparkSession, data_dir: str) -> DataFrame:

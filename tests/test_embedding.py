@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from cohortlens.clinical import EMBEDDING_DIM
 from cohortlens.operators.embedding import embed, embed_learnt_words
@@ -53,6 +54,21 @@ def test_like_notes_lie_close(spark):
     assert np.mean(alike) >= np.mean(unlike) + 0.1
 
 
+@pytest.mark.parametrize("size", [50, 1_200, 4_000])
+def test_like_notes_lie_close_at_any_length(spark, size):
+    starts = [topic * 10 * size + shift for topic in range(10) for shift in (0, size // 4)]
+    texts = [" ".join(f"word{number}" for number in range(start, start + size)) for start in starts]
+    vectors = vectors_of(embed(texts_frame(spark, texts), "text"))
+    similarity = vectors[::2] @ vectors[1::2].T
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
+    assert similarity.diagonal().min() > similarity[~np.eye(10, dtype=bool)].max() + 0.1
+
+
+def test_words_that_cancel_still_give_a_unit_vector(spark):
+    vectors = vectors_of(embed(texts_frame(spark, [f"a w{number}" for number in range(5_000)]), "text"))
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
+
+
 def test_a_callers_encoder_gets_batches_of_the_given_size(spark):
     def encoder(texts):
         assert len(texts) <= 3 and None not in texts
@@ -125,8 +141,12 @@ def test_the_result_names_the_encoder_that_was_used(spark, awkward, lookup_model
     assert len(pretrained) == 40 and {row["encoder"] for row in pretrained} == {str(lookup_model)}
     assert all((row["embedding"][2] > 0) == ("stay" in row["note"]) for row in pretrained if row["note"])
 
-    learnt = rows_of(embeddings.pretrained_note_embeddings(spark, awkward))
-    assert len(learnt) == 40 and {row["encoder"] for row in learnt} == {"word vectors learnt from the notes"}
+
+def test_learnt_vectors_do_not_depend_on_cores_or_partitions(spark, awkward, configure, monkeypatch):
+    first = by_key(embeddings.learnt_note_embeddings(spark, awkward), "patient_id")
+    configure("spark.sql.shuffle.partitions", 3)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 5)
+    assert len(first) == 40 and by_key(embeddings.learnt_note_embeddings(spark, awkward), "patient_id") == first
 
 
 def test_a_note_finds_its_own_text_first(spark, awkward):
