@@ -1,6 +1,7 @@
 """Run one of the library's jobs on a folder of input tables."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import pkgutil
@@ -17,7 +18,7 @@ _PLAIN_TYPES = {int: int, float: float, str: str, str | None: str}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of the job's optional parameters."""
+    """One subcommand per job, with an option for each of the job's further parameters."""
     parser = argparse.ArgumentParser(prog="cohortlens", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in JOBS:
@@ -47,13 +48,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    for parameter in inspect.signature(job).parameters.values():
-        if parameter.default is parameter.empty:
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if dataclasses.is_dataclass(parameter.default):
+            command.set_defaults(**{parameter.name: parameter.default})
+            for name, value in dataclasses.asdict(parameter.default).items():
+                setter = {"action": _SetField, "dest": parameter.name, "const": name, "metavar": name.upper()}
+                command.add_argument(_option(name), type=type(value), help=f"default: {value}", **setter)
             continue
+        is_required = parameter.default is parameter.empty
         if parameter.annotation is bool:
             kind = {"action": "store_true"}
         elif parameter.annotation in _PLAIN_TYPES:
-            kind = {"type": _PLAIN_TYPES[parameter.annotation], "help": "default: %(default)s"}
+            kind = {"type": _PLAIN_TYPES[parameter.annotation], "help": None if is_required else "default: %(default)s"}
         else:
             kind = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME", "help": "a Python object to import"}
-        command.add_argument("--" + parameter.name.replace("_", "-"), default=parameter.default, **kind)
+        command.add_argument(_option(parameter.name), default=parameter.default, required=is_required, **kind)
+
+
+def _option(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
+class _SetField(argparse.Action):
+    """Changes one field of a parameter that is a dataclass."""
+
+    def __call__(self, parser: argparse.ArgumentParser, options: argparse.Namespace, value: object, *_: str) -> None:
+        setattr(options, self.dest, dataclasses.replace(getattr(options, self.dest), **{self.const: value}))

@@ -23,11 +23,11 @@ _LINEAR_PASSES = 25
 
 def cross_validated_scores(patients: DataFrame, settings: Mapping[str, TreeSettings], folds: int) -> DataFrame:
     """Per ``setting`` and patient: the ``fold``, and ``prob`` from trees fitted on all other folds."""
-    spark = patients.sparkSession
+    spark, bins = patients.sparkSession, max(one.bins for one in settings.values())
     patients = materialize(patients.withColumn("fold", fold_number(F.col("patient_id"), folds)))
 
     def score_fold(fold: int) -> DataFrame:
-        training = TrainingCounts(patients.where(F.col("fold") != fold), F.col("icu_admit"))
+        training = TrainingCounts(patients.where(F.col("fold") != fold), F.col("icu_admit"), bins)
         held_out = patients.where(F.col("fold") == fold)
         for name, model in zip(settings, training.fit_each(list(settings.values()))):
             held_out = model.score(held_out, name)

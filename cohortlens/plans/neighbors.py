@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from cohortlens.clinical import DISTRIBUTION_SIZE, LABS, NEIGHBORS, SEED
 from cohortlens.functions.draws import draw_order
 from cohortlens.functions.labels import known_outcome
-from cohortlens.functions.vectors import as_doubles
+from cohortlens.functions.vectors import as_doubles, is_usable
 from cohortlens.operators import neighborhoods
 from cohortlens.operators.graph import spread_labels
 from cohortlens.operators.imputation import impute_from_neighbors
+from cohortlens.operators.joins import salted_join
 from cohortlens.operators.search import ApproximateIndex, drop_self_matches, nearest_others
-from cohortlens.sources.inputs import read_embeddings, read_labs
+from cohortlens.sources.inputs import origin_of, read_embeddings, read_labs
 from cohortlens.storage.tables import StoredTable
-from cohortlens.storage.workspace import output_folder
+from cohortlens.storage.workspace import materialize, output_folder
 
 PANEL_SIZE = 200
 MOST_ISOLATED = 100
@@ -50,10 +51,14 @@ def query_panel_sample(spark: SparkSession, data_dir: str, size: int = PANEL_SIZ
 def patient_neighbor_graph(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = NEIGHBORS
 ) -> DataFrame:
-    """Link every patient to exactly their ten most similar others, in the table ``patient_neighbors``."""
-    embeddings = read_embeddings(spark, data_dir)
-    links = nearest_others(embeddings, embeddings, k)
-    return StoredTable(output_folder(spark, output_dir) / "patient_neighbors").replace(links)
+    """Link every patient to exactly their ten most similar others, in the table ``patient_neighbors``.
+
+    The search runs only if the stored links were made from other vectors. Jobs that need these links, and are given
+    the same ``output_dir``, share them.
+    """
+    origin, embeddings = origin_of(spark, data_dir, ["patient_embeddings"], k=k), read_embeddings(spark, data_dir)
+    table = StoredTable(output_folder(spark, output_dir) / "patient_neighbors")
+    return table.read_or_make(origin, lambda: nearest_others(embeddings, embeddings, k))
 
 
 def approx_neighbor_graph(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
@@ -62,13 +67,14 @@ def approx_neighbor_graph(spark: SparkSession, data_dir: str, k: int = NEIGHBORS
     return drop_self_matches(ApproximateIndex.build(embeddings, k + 1).search(embeddings), k)
 
 
-def isolated_patients(spark: SparkSession, data_dir: str, count: int = MOST_ISOLATED) -> DataFrame:
+def isolated_patients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = MOST_ISOLATED
+) -> DataFrame:
     """Rank the patients who lie farthest from their neighbours, for whom neighbour evidence is weak."""
-    embeddings = read_embeddings(spark, data_dir)
     # Distances have nine decimals, so as decimals their mean is exact and equal distances tie exactly.
     mean_distance = F.round(F.avg(F.col("distance").cast("decimal(18,9)")), 9).cast("double")
     patients = (
-        nearest_others(embeddings, embeddings, NEIGHBORS)
+        patient_neighbor_graph(spark, data_dir, output_dir)
         .groupBy("patient_id")
         .agg(
             mean_distance.alias("mean_distance"),
@@ -86,24 +92,32 @@ def isolated_patients(spark: SparkSession, data_dir: str, count: int = MOST_ISOL
     )
 
 
-def neighbor_lab_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbor_lab_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each missing lab from the ten patients with the most similar notes, else from the table's mean."""
     labs = read_labs(spark, data_dir)
-    has_gap = F.greatest(*(F.col(lab).isNull() for lab in LABS)).alias("has_gap")
-    patients = neighborhoods.vectors_with(read_embeddings(spark, data_dir), labs, *LABS, has_gap)
-    return impute_from_neighbors(labs, nearest_others(patients.where("has_gap"), patients, NEIGHBORS, payload=LABS))
+    with_gaps = labs.where(F.greatest(*(F.col(lab).isNull() for lab in LABS)))
+    links = patient_neighbor_graph(spark, data_dir, output_dir)
+    return impute_from_neighbors(labs, _links_of(with_gaps, links, labs.select("patient_id", *LABS)))
 
 
-def icu_label_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def icu_label_spread(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate unknown ICU outcomes by spreading the known ones along chains of similar patients."""
     label = known_outcome(F.col("icu_admit")).alias("label")
-    patients = neighborhoods.vectors_with(read_embeddings(spark, data_dir), read_labs(spark, data_dir), label)
+    usable = read_embeddings(spark, data_dir).where(is_usable(F.col("embedding"))).select("patient_id")
+    patients = materialize(usable.join(read_labs(spark, data_dir).select("patient_id", label), "patient_id", "left"))
     base_rate = patients.agg(F.avg("label")).first()[0] or 0.0
 
     unlabelled = patients.where(F.col("label").isNull())
-    scores = spread_labels(nearest_others(unlabelled, patients, NEIGHBORS, payload=["label"]), base_rate)
+    links = patient_neighbor_graph(spark, data_dir, output_dir)
+    scores = spread_labels(_links_of(unlabelled, links, patients), base_rate)
     return (
         unlabelled.select("patient_id")
         .join(scores, "patient_id", "left")
         .fillna({"spread_score": base_rate, "labelled_neighbors": 0})
     )
+
+
+def _links_of(patients: DataFrame, links: DataFrame, values: DataFrame) -> DataFrame:
+    """The links that start at ``patients``, each with the neighbour's row of ``values``."""
+    own = materialize(links.join(patients, "patient_id", "left_semi"))
+    return salted_join(own, values.withColumnRenamed("patient_id", "neighbor_id"), ["neighbor_id"], "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.clinical import LABS
 from cohortlens.concurrency import run_together
+from cohortlens.operators.boosting import TreeSettings
 from cohortlens.operators.embedding import BATCH_SIZE, Encoder, embed
 from cohortlens.operators.features import patient_features
 from cohortlens.operators.targets import with_icu_target
@@ -27,13 +28,14 @@ def prepare_patients_end_to_end(
     output_dir: str | None = None,
     encoder: Encoder | None = None,
     batch_size: int = BATCH_SIZE,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Build patient features from raw records, train two ICU classifiers, embed the texts and export it all.
 
     Writes the tables ``patient_features`` and ``patient_embeddings``, which the warehouse jobs can read; the
     exports ``features_csv``, ``embeddings_jsonl`` and ``icu_probabilities_csv``; and last a ``run_report`` with the
     inputs' sizes and the held-out accuracy. Any of the four sources may be absent. Every output is replaced whole,
-    so a stopped run is simply repeated.
+    so a stopped run is simply repeated. ``settings`` are those of the model whose probabilities are exported.
     """
     folder, output = RecordFolder(spark, data_dir), output_folder(spark, output_dir)
     features = StoredTable(output / "patient_features").replace(patient_features(folder.records()))
@@ -49,7 +51,7 @@ def prepare_patients_end_to_end(
         return embedded
 
     def score_and_export() -> DataFrame:
-        scored = score_recorded_stays(patients)
+        scored = score_recorded_stays(patients, settings)
         export_stay_probabilities(scored, output)
         return scored
 

@@ -10,11 +10,11 @@ logger = logging.getLogger(__name__)
 
 
 class RunJournal:
-    """Goes on with the last run if it is unfinished and had the same inputs; otherwise begins a new one."""
+    """Goes on with the last run if it is unfinished with the same inputs and settings; otherwise begins a new one."""
 
-    def __init__(self, location: Location, inputs: Sequence[Location]):
+    def __init__(self, location: Location, inputs: Sequence[Location], settings: object = None):
         runs = Versions(location)
-        stamp = "\n".join(source.stamp() for source in inputs)
+        stamp = "\n".join([*(source.stamp() for source in inputs), repr(settings)])
         last = next(iter(runs.live()), None)
         if last is None or (last / "finished").exists() or (last / "inputs").read_text() != stamp:
             with runs.publish() as last:

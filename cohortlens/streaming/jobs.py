@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import known_outcome
-from cohortlens.operators.boosting import RiskModel, fit_risk_model
-from cohortlens.plans.models import SERVING_SETTINGS
+from cohortlens.operators.boosting import RiskModel, TreeSettings, fit_risk_model
 from cohortlens.sources.inputs import read_embeddings, read_labs, read_new_notes, read_outcomes
 from cohortlens.storage.filesystem import Location
 from cohortlens.storage.tables import Versions
@@ -63,7 +62,9 @@ def stream_standing_neighbors(spark: SparkSession, data_dir: str, output_dir: st
     return tables.standing_neighbors(patients, read_new_notes(spark, data_dir), location).catch_up()
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Score arriving patients into ``live_predictions`` with the saved model ``live_risk_model``.
 
     The first run trains the model on the known outcomes, and fixes the whole table's means as its fill values.
@@ -72,7 +73,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     output = output_folder(spark, output_dir)
     location, model = output / "live_predictions", output / "live_risk_model"
     if not Versions(model).live():
-        fit_risk_model(read_labs(spark, data_dir), known_outcome(F.col("icu_admit")), SERVING_SETTINGS).save(model)
+        fit_risk_model(read_labs(spark, data_dir), known_outcome(F.col("icu_admit")), settings).save(model)
     patients = _arrivals(data_dir, "patient_features", location)
     return tables.predictions(patients, RiskModel.load(model), location).catch_up()
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cohortlens import cli
 from cohortlens.clinical import LABS
+from cohortlens.operators.boosting import TreeSettings
 from cohortlens.plans import cohorts_sql, exports, neighbors_sql, prepare, records_sql, risk, risk_sql, warehouse
-from cohortlens.storage.files import read_csv
+from cohortlens.storage.csv_reader import read_csv
 from cohortlens.storage.filesystem import Location
 from cohortlens.storage.journal import RunJournal
 from cohortlens.storage.tables import StoredTable, Versions
@@ -116,3 +117,14 @@ def test_the_command_line_passes_options_and_stores_the_result(spark, awkward, s
 def test_the_command_line_imports_providers_by_name():
     options = cli.build_parser().parse_args(["ai_batch_triage", "data", "--provider", "json:dumps"])
     assert options.provider is json.dumps and options.output_dir is None
+
+
+def test_the_command_line_takes_tree_settings():
+    options = cli.build_parser().parse_args(["risk_model_predictions", "data", "--trees", "80", "--bins", "64"])
+    assert options.settings == TreeSettings(trees=80, depth=3, learning_rate=0.1, bins=64)
+
+
+@pytest.mark.parametrize("job", ["ai_clinical_summaries", "pretrained_note_embeddings"])
+def test_jobs_that_need_an_outside_model_do_not_run_without_one(job):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([job, "data"])
