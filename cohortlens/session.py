@@ -9,6 +9,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Spark delete a checkpoint that it wrote once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep state for every key that they have seen, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression is a large part of the time spent planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds artifacts to its session. Without isolation, generated code is compiled once instead of per stream.

@@ -1,7 +1,7 @@
 """Streams that each keep one table current.
 
 No stream has a watermark, because a row counts however late it comes. State therefore grows with the number of
-keys; on large data, run with Spark's RocksDB state store. Every batch writes only the rows that it changes, and
+keys; the recommended session keeps it in RocksDB, off the heap. Every batch writes only the rows that it changes, and
 writing a batch twice changes nothing, so a stream can be stopped and resumed at any point.
 """
 
@@ -93,7 +93,10 @@ def encounter_notes(encounters: DataFrame, location: Location) -> LiveTable:
 
 
 def latest_embeddings(lines: DataFrame, location: Location, quarantine: Location) -> LiveTable:
-    """Per patient: the accepted JSON line with the highest line_no, and the number of accepted lines."""
+    """Per patient: the accepted JSON line with the highest line_no, and the number of accepted lines.
+
+    No line_no may be delivered twice. The table itself is the only state.
+    """
     table, rejects = StoredTable(location, ["patient_id"]), StoredTable(quarantine, ["line_no"])
     content = ["line_no", *(name for name in FIELD_TYPES if name != "patient_id")]
     wins = merging.is_newer(["line_no"])
@@ -107,7 +110,7 @@ def latest_embeddings(lines: DataFrame, location: Location, quarantine: Location
         deliveries = merging.latest_per_key(accepted, table.key, ["line_no"]).join(counts, "patient_id")
         live.merge_once(table, deliveries, batch_id, {**latest, "delivery_count": live.added("delivery_count")})
 
-    return live.from_batches(lines.dropDuplicates(["line_no"]), table, write)
+    return live.from_batches(lines, table, write)
 
 
 def note_alerts(notes: DataFrame, embeddings: DataFrame, labs: DataFrame, location: Location) -> LiveTable:
