@@ -40,11 +40,12 @@ def export_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per site and file the lines that load and those that do not, by cause, to send back to the site."""
-    lines = read_table(spark, data_dir, "export_lines")
-    counts = (F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in site_exports.LINE_STATUSES)
-    parsed = site_exports.parse_lines(spread(lines), site_exports.discover_layouts(lines))
-    return parsed.groupBy("folder", "source", "file_name").agg(*counts)
+    """Count for every delivered file the data lines that load and those that do not, by cause, for the site to mend.
+
+    A file is ``shadowed`` by the other spelling of its name, or ``unrecognised``. Sound lines count as
+    ``site_rejected`` if another file without a patient id makes their whole site unusable.
+    """
+    return site_exports.count_outcomes(spread(read_table(spark, data_dir, "export_lines")))
 
 
 def load_encounters_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

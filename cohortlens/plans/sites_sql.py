@@ -71,12 +71,20 @@ EXPORT_COLUMN_DISCOVERY = f"""WITH {_LAYOUTS}
 SELECT folder, source, id_column, list_select(header, text_positions) AS text_columns, layout_status AS status
 FROM layouts"""
 
-SITE_DELIVERY_REPORT = f"""WITH {_PARSED}
-SELECT folder, source, file_name, count(*) FILTER (status = 'ok') AS ok_lines,
-       count(*) FILTER (status = 'no_id_column') AS no_id_column_lines,
-       count(*) FILTER (status = 'malformed') AS malformed_lines,
-       count(*) FILTER (status = 'no_patient') AS no_patient_lines
-FROM judged GROUP BY ALL"""
+_OUTCOMES = ("ok", "no_id_column", "malformed", "no_patient", "site_rejected", "shadowed", "unrecognised")
+
+SITE_DELIVERY_REPORT = f"""WITH {_PARSED},
+spellings AS (
+    SELECT DISTINCT source, unnest([source, upper(source[1]) || source[2:]]) || '.csv' AS file_name FROM inventory),
+outcomes AS (
+    SELECT folder, source, file_name,
+           CASE WHEN line_no = header_line_no THEN 'header' WHEN source IS NULL THEN 'unrecognised'
+                WHEN status = 'ok' AND folder IN (SELECT folder FROM layouts WHERE layout_status = 'error')
+                THEN 'site_rejected' ELSE coalesce(status, 'shadowed') END AS outcome
+    FROM export_lines JOIN files USING (folder, file_name) LEFT JOIN spellings USING (file_name)
+    LEFT JOIN (SELECT line_no, status FROM judged) USING (line_no))
+SELECT folder, source, file_name, {", ".join(f"count(*) FILTER (outcome = '{one}') {one}_lines" for one in _OUTCOMES)}
+FROM outcomes GROUP BY ALL"""
 
 LOAD_ENCOUNTERS_CSV = f"""WITH {_PARSED}
 SELECT line_no, folder, status, patient_id, text AS note, icu_admit

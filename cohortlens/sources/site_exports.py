@@ -141,6 +141,26 @@ def rejected_folders(layouts: DataFrame) -> DataFrame:
     )
 
 
+def count_outcomes(lines: DataFrame) -> DataFrame:
+    """Per file: folder, source, file_name, and ``<outcome>_lines`` that add up to its data lines."""
+    layouts = materialize(discover_layouts(lines))
+    by_status = (F.count_if(F.col("status") == status).alias(status) for status in LINE_STATUSES)
+    read = parse_lines(lines, layouts).groupBy("folder", "file_name").agg(*by_status)
+    rejected = rejected_folders(layouts).select("folder", F.lit(True).alias("is_rejected")).distinct()
+
+    source = F.coalesce(*(F.when(F.col("file_name").isin(*one.file_names), one.name) for one in RECORD_SOURCES))
+    unread = F.when(F.col(OK).isNull(), F.col("count") - 1)
+    outcomes = {status: F.col(status) for status in LINE_STATUSES} | {
+        OK: F.when(F.col("is_rejected").isNull(), F.col(OK)),
+        "site_rejected": F.when(F.col("is_rejected"), F.col(OK)),
+        "shadowed": F.when(source.isNotNull(), unread),
+        "unrecognised": F.when(source.isNull(), unread),
+    }
+    counts = (F.coalesce(count, F.lit(0)).alias(f"{outcome}_lines") for outcome, count in outcomes.items())
+    files = lines.groupBy("folder", "file_name").count().join(read, ["folder", "file_name"], "left")
+    return files.join(rejected, "folder", "left").select("folder", source.alias("source"), "file_name", *counts)
+
+
 def site_records(lines: DataFrame, layouts: DataFrame) -> Records:
     """The sound lines of all folders that are not rejected, scoped by folder."""
     folder = Window.partitionBy("folder")

@@ -189,6 +189,11 @@ DELIVERIES = [
     (" " + _line("note", "icu_admit", patient_id="p03", embedding=[2] * 384) + " ", None),
     (_line(patient_id="new", icu_admit=-7, embedding=vector(10**25, 0.1234567890123456789, 1e300)), None),
     (_line(note=None, icu_admit=None), None),
+    (_line()[:-1] + ', "meta": {"t": 1, "t": 2}, "meta": [], "seal": {}}', None),
+    (_line()[:-1] + ', "meta": {"t": }}', "invalid_json"),
+    (_line()[:-1] + ', "meta": "\\q"}', "invalid_json"),
+    (_line(note="BAD").replace("BAD", "\\q"), "invalid_json"),
+    (_line() + ',{"seal":1}]}', "invalid_json"),
     ("", "invalid_json"),
     (_line()[:-9], "invalid_json"),
     (_line() + " x", "invalid_json"),
