@@ -5,13 +5,16 @@ from cohortlens.plans import (
     embeddings,
     exports,
     generative,
+    imports,
     loading,
     models,
     neighbors,
     notes,
     prepare,
+    publishing,
     quality,
     records,
+    refresh,
     risk,
     scores,
     sites,
@@ -28,6 +31,7 @@ JOBS = (
     records.labs_median_imputed,
     records.patient_id_union,
     records.build_patient_features,
+    records.features_from_csv_folder,
     records.icu_target,
     records.train_test_split,
     sites.export_file_inventory,
@@ -48,12 +52,15 @@ JOBS = (
     loading.upsert_embeddings,
     loading.upsert_patient_features,
     loading.upsert_latest_scores,
+    imports.load_exported_files,
     exports.export_features_csv,
     exports.export_embeddings_jsonl,
     exports.export_alerts_csv,
     embeddings.embed_patient_notes,
     embeddings.pretrained_note_embeddings,
+    embeddings.learnt_note_embeddings,
     warehouse.warehouse_end_to_end,
+    publishing.publish_warehouse_tables,
     neighbors.similar_patients,
     neighbors.neighbor_distance_distribution,
     neighbors.query_panel_sample,
@@ -65,6 +72,7 @@ JOBS = (
     cohorts.rare_pattern_cohorts,
     cohorts.rare_cohort_members,
     cohorts.rare_pattern_components,
+    cohorts.lab_pattern_screen,
     cohorts.embedding_clusters,
     notes.note_neighbors,
     notes.note_neighbor_profiles,
@@ -74,6 +82,7 @@ JOBS = (
     notes.approx_note_search,
     notes.text_to_similar_patients,
     risk.patient_alerts,
+    refresh.refresh_alerts_after_delivery,
     risk.records_to_alerts,
     risk.approx_risk_scores,
     risk.heuristic_risk_evaluation,
@@ -83,6 +92,7 @@ JOBS = (
     models.export_icu_probabilities,
     models.risk_model_predictions,
     models.risk_model_evaluation,
+    models.score_with_saved_model,
     models.boosting_loss_curve,
     models.labs_and_text_risk_model,
     models.model_settings_comparison,

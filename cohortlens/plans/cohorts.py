@@ -1,31 +1,49 @@
-"""Jobs that find groups of similar patients, above all around the rare ones with high creatinine."""
+"""Jobs that find groups of similar patients, above all around rare ones.
+
+A ``pattern`` is an SQL condition on ``wbc``, ``hemoglobin`` and ``creatinine``, by default that of high creatinine.
+The patients who are known to meet it are its anchors.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.clinical import COHORT_SIZE
-from cohortlens.functions.labels import any_above_limit
+from cohortlens.functions.labels import any_above_limit, known_outcome
 from cohortlens.operators.clustering import cluster_patients
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.joins import salted_join
-from cohortlens.operators.neighborhoods import RARE_LAB, cohort_summaries, rare_cohorts, vectors_with
+from cohortlens.operators.neighborhoods import RARE_LAB, RARE_PATTERN, cohort_summaries, rare_cohorts, vectors_with
+from cohortlens.operators.search import nearest
 from cohortlens.sources.inputs import read_embeddings, read_labs
-from cohortlens.storage.workspace import materialize
+from cohortlens.storage.tables import StoredTable
+from cohortlens.storage.workspace import materialize, output_folder
 
 CLUSTERS = 16
 
+LAB_PATTERNS = {
+    "high_wbc": "wbc > 12",
+    "low_hemoglobin": "hemoglobin < 10",
+    "wbc_and_creatinine": "wbc > 12 AND creatinine > 2",
+}
 
-def rare_pattern_cohorts(spark: SparkSession, data_dir: str, k: int = COHORT_SIZE) -> DataFrame:
-    """Describe the cohort of the fifty most similar patients around each anchor, a patient with high creatinine."""
-    return cohort_summaries(_cohorts(spark, data_dir, k))
 
+def rare_pattern_cohorts(
+    spark: SparkSession, data_dir: str, k: int = COHORT_SIZE, pattern: str = RARE_PATTERN
+) -> DataFrame:
+    """Describe the cohort of the fifty most similar patients around each anchor."""
+    return cohort_summaries(_cohorts(spark, data_dir, k, pattern))
 
-def rare_cohort_members(spark: SparkSession, data_dir: str, k: int = COHORT_SIZE) -> DataFrame:
-    """Find patients without known high creatinine who fall into an anchor's cohort: candidates for a test."""
+
+def rare_cohort_members(
+    spark: SparkSession, data_dir: str, k: int = COHORT_SIZE, pattern: str = RARE_PATTERN
+) -> DataFrame:
+    """Find patients who are no anchors themselves but fall into an anchor's cohort: candidates for a test."""
     closest = F.min(F.struct("distance", "anchor_id"))
     return (
-        _cohorts(spark, data_dir, k)
-        .where(~any_above_limit(RARE_LAB))
+        _cohorts(spark, data_dir, k, pattern)
+        .where(~F.col("is_anchor"))
         .groupBy(F.col("neighbor_id").alias("patient_id"))
         .agg(
             F.count("*").alias("anchor_count"),
@@ -36,10 +54,12 @@ def rare_cohort_members(spark: SparkSession, data_dir: str, k: int = COHORT_SIZE
     )
 
 
-def rare_pattern_components(spark: SparkSession, data_dir: str, k: int = COHORT_SIZE) -> DataFrame:
+def rare_pattern_components(
+    spark: SparkSession, data_dir: str, k: int = COHORT_SIZE, pattern: str = RARE_PATTERN
+) -> DataFrame:
     """Join anchors that stand in each other's cohorts, directly or through others, into clusters."""
-    hits = materialize(_cohorts(spark, data_dir, k))
-    links = hits.where(any_above_limit(RARE_LAB))
+    hits = materialize(_cohorts(spark, data_dir, k, pattern))
+    links = hits.where("is_anchor")
     roots = connected_components(links, "anchor_id", "neighbor_id").withColumnRenamed("node", "anchor_id")
     anchors = materialize(
         hits.where(F.col("hit_rank") == 1)
@@ -50,6 +70,52 @@ def rare_pattern_components(spark: SparkSession, data_dir: str, k: int = COHORT_
     return salted_join(anchors, sizes, ["cluster_id"]).select("anchor_id", "cluster_id", "cluster_size")
 
 
+def lab_pattern_screen(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    patterns: Mapping[str, str] = LAB_PATTERNS,
+    k: int = COHORT_SIZE,
+) -> DataFrame:
+    """Compare, for each named pattern, the ICU rates of its anchors, of their look-alikes by note, and of all others.
+
+    One search serves all patterns. Their cohorts are stored in ``pattern_cohorts`` with anchor, member and distance.
+    """
+    if not patterns:
+        raise ValueError("Give at least one pattern.")
+    met = F.array_compact(F.array(*(F.when(F.expr(condition), name) for name, condition in patterns.items())))
+    columns = met.alias("met"), known_outcome(F.col("icu_admit")).alias("label")
+    patients = vectors_with(read_embeddings(spark, data_dir), read_labs(spark, data_dir), *columns)
+    anchors = patients.where(F.size("met") > 0).withColumnRenamed("patient_id", "anchor_id")
+    cohorts = StoredTable(output_folder(spark, output_dir) / "pattern_cohorts").replace(
+        nearest(anchors, patients, k, query_id="anchor_id")
+        .withColumnRenamed("neighbor_id", "member_id")
+        .join(anchors.select("anchor_id", "met"), "anchor_id")
+        .select(F.explode("met").alias("pattern_name"), "anchor_id", "member_id", "distance")
+    )
+
+    resembled = cohorts.groupBy(F.col("member_id").alias("patient_id")).agg(F.collect_set("pattern_name").alias("near"))
+    name = F.col("pattern_name")
+    role = F.when(F.array_contains("met", name), "anchor").when(F.array_contains("near", name), "lookalike")
+    roles = (
+        patients.join(resembled, "patient_id", "left")
+        .withColumn("pattern_name", F.explode(F.lit(list(patterns))))
+        .select("pattern_name", role.otherwise("other").alias("role"), "patient_id", "label")
+    )
+    # Rows without a patient give empty roles their row.
+    placeholders = spark.range(1).select(F.explode(F.lit(list(patterns))).alias("pattern_name"))
+    placeholders = placeholders.withColumn("role", F.explode(F.lit(["anchor", "lookalike", "other"])))
+    return (
+        roles.unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("pattern_name", "role")
+        .agg(
+            F.count("patient_id").alias("patient_count"),
+            F.count("label").alias("labelled_count"),
+            F.avg("label").alias("icu_share"),
+        )
+    )
+
+
 def embedding_clusters(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:
     """Divide all patients into cohorts by their notes, and count the high-creatinine patients in each."""
     patients = vectors_with(read_embeddings(spark, data_dir), read_labs(spark, data_dir), RARE_LAB)
@@ -57,5 +123,5 @@ def embedding_clusters(spark: SparkSession, data_dir: str, clusters: int = CLUST
     return cluster_patients(patients, clusters, [rare_count]).drop(RARE_LAB)
 
 
-def _cohorts(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    return rare_cohorts(read_embeddings(spark, data_dir), read_labs(spark, data_dir), k)
+def _cohorts(spark: SparkSession, data_dir: str, k: int, pattern: str) -> DataFrame:
+    return rare_cohorts(read_embeddings(spark, data_dir), read_labs(spark, data_dir), k, pattern)

@@ -25,3 +25,21 @@ reached(anchor_id, origin) AS (
     UNION SELECT there, origin FROM reached JOIN links ON here = anchor_id WHERE origin < there)
 SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
 FROM (SELECT anchor_id, min(origin) AS cluster_id FROM reached GROUP BY anchor_id)"""
+
+LAB_PATTERN_SCREEN = f"""WITH {LABS}, {SEARCHABLE},
+judged AS (
+    SELECT id, CASE WHEN icu_admit IN (0, 1) THEN icu_admit END AS label,
+           unnest(['high_wbc', 'low_hemoglobin', 'wbc_and_creatinine']) AS pattern_name,
+           unnest([wbc > 12, hemoglobin < 10, wbc > 12 AND creatinine > 2]) AS matches
+    FROM searchable LEFT JOIN labs ON patient_id = id),
+anchors AS (FROM searchable WHERE id IN (SELECT id FROM judged WHERE matches)),
+{hits("anchors", 50)},
+members AS (
+    SELECT DISTINCT pattern_name, neighbor_id AS id, true AS near FROM hits JOIN judged ON id = query_id AND matches),
+roles AS (
+    SELECT *, CASE WHEN matches THEN 'anchor' WHEN near THEN 'lookalike' ELSE 'other' END AS role
+    FROM judged LEFT JOIN members USING (pattern_name, id))
+SELECT pattern_name, role, count(id) AS patient_count, count(label) AS labelled_count, avg(label) AS icu_share
+FROM (SELECT unnest(['high_wbc', 'low_hemoglobin', 'wbc_and_creatinine']) AS pattern_name)
+CROSS JOIN (SELECT unnest(['anchor', 'lookalike', 'other']) AS role)
+LEFT JOIN roles USING (pattern_name, role) GROUP BY ALL"""
