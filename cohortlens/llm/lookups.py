@@ -16,12 +16,17 @@ def join_lookup(
     """Add to ``rows`` the columns of ``lookup``, whose ``n_rows`` says how many of ``rows`` have each key.
 
     The lookup is measured, and broadcast if it is small; ``entries`` weighs a lookup row that holds an array.
-    Otherwise both sides are shuffled, and the rows of a frequent key are split by the hash of ``spread_by``.
+    Otherwise this is ``join_shuffled``.
     """
     lookup = materialize(lookup)
     size = lookup.agg(F.sum(F.lit(1) if entries is None else entries + 1)).first()[0] or 0
     if size <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
+    return join_shuffled(rows, lookup, key, spread_by, how)
+
+
+def join_shuffled(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
+    """Join with a checkpointed lookup of any size. The rows of a frequent key are split by ``spread_by``."""
     hot = hot_keys(lookup, key)
     return salted(rows, hot, key, spread_by).join(replicated(lookup, hot, key), [key, "salt"], how).drop("salts", "salt")
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import batch_slices, flat_bytes, utf8_bytes, whole_groups
 from cohortlens.llm.expressions import row_key
-from cohortlens.llm.lookups import GROUP_ROWS, join_lookup
+from cohortlens.llm.lookups import GROUP_ROWS, join_shuffled
 from cohortlens.llm.suffix_sort import HASH_BASE, Suffixes, byte_extensions
 from cohortlens.llm.words import merged_spans, powers
+from cohortlens.storage.workspace import materialize
 
 WINDOW_BYTES = 200
 
@@ -55,7 +56,7 @@ def remove_repeated_bytes(
     shared = pieces.groupBy("anchor").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     parts = F.ceil(F.col("n_rows") / GROUP_ROWS.of(docs.sparkSession)).alias("parts")
     wanted = (
-        join_lookup(pieces, shared, "anchor", F.col("key"), "inner")
+        join_shuffled(pieces, materialize(shared), "anchor", F.col("key"))
         .groupBy("key")
         .agg(F.collect_set(F.struct("anchor", "start", "end", "lead", parts)).alias("pieces"))
     )
@@ -110,7 +111,8 @@ def _find_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 
 def _anchors(block: np.ndarray, window: int, weights: np.ndarray, inverses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the short substring at each position, and for each window the position of its leftmost smallest."""
-    gram = (window + 2) // 3
+    # Shorter anchors make fewer and longer pieces, which overlap less, but more of them recur by chance.
+    gram = (window + 4) // 5
     prefixes = np.append(np.uint64(0), np.cumsum(block * weights[: len(block)]))
     hashes = (prefixes[gram:] - prefixes[:-gram]) * inverses[: len(block) - gram + 1]
     position_bits = np.uint64((2 << _BLOCK_BITS) - 1)
