@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from cohortlens.llm.batches import broadcast_with_code, decoded, sliced_function, utf8_bytes
+from cohortlens.llm.expressions import packed, unpacked
 from cohortlens.llm.transducer import MergeTransducer, Utf8Stream
 from cohortlens.storage.filesystem import Location
 
@@ -23,6 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_TOKENS = 1_000_000
 _REMEMBERED_PIECES = 300_000
 _STEP = 1 << 16
+_ROUND_TRIP = pa.struct([("token_ids", pa.binary()), ("decoded", pa.string())])
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -119,6 +121,19 @@ def decode(rows: DataFrame, ranks: dict[bytes, int], token_ids: str = "token_ids
     return rows.withColumn("decoded", sliced_function(decode_all, pa.string())(sequence))
 
 
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The result of ``decode`` after ``encode`` with packed ids, from one Python worker per task instead of two."""
+    _check_size(ranks)
+    coders = broadcast_with_code(docs.sparkSession, (TextEncoder(ranks, pattern), TextDecoder(ranks)))
+
+    def there_and_back(texts: pa.Array) -> list[tuple[bytes, str]]:
+        encoder, decoder = coders.value
+        return [(ids, decoder.decode(np.frombuffer(ids, "<u4"))) for ids in map(encoder.encode, decoded(texts))]
+
+    coded = packed(docs, coded=sliced_function(there_and_back, _ROUND_TRIP)(utf8_bytes(text)))
+    return unpacked(coded, {name: F.col("coded")[name] for name in _ROUND_TRIP.names})
+
+
 def _check_size(ranks: dict[bytes, int]) -> None:
     if not ranks or max(len(ranks), *ranks.values()) > MAX_TOKENS:
         raise ValueError(f"A vocabulary must have between 1 and {MAX_TOKENS} tokens.")

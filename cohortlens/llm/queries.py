@@ -102,9 +102,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again; report the number of tokens and digests of ids and text."""
-    ranks = read_vocabulary(spark, ranks_file)
-    encoded = bpe.encode(read_documents(spark, data_dir), ranks, pack=True)
-    return bpe.decode(encoded.drop("text"), ranks).select(
+    return bpe.round_trip(read_documents(spark, data_dir), read_vocabulary(spark, ranks_file)).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
