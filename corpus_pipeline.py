@@ -44,8 +44,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty. Columns of these three names are replaced.
     """
-    ranks = read_vocabulary(spark)
-    coded = bpe.decode(bpe.encode(packed(docs, text=F.col("text")), ranks, pack=True), ranks)
+    coded = bpe.round_trip(packed(docs, text=F.col("text")), read_vocabulary(spark))
     results = {
         "token_ids": F.col("token_ids"),
         "n_tokens": (F.length("token_ids") / 4).cast("long"),
