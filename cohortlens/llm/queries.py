@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe
+from cohortlens.llm.batches import keep_batches_small
 from cohortlens.llm.decontamination import find_leaks
 from cohortlens.llm.expressions import hex_digits
 from cohortlens.llm.html_extraction import extract_main_text
@@ -22,6 +23,7 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 def read_documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     """``doc_id``, ``text`` and any further columns of the table ``documents``."""
+    keep_batches_small(spark)
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns))
 
 
