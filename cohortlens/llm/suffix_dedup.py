@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import batch_slices, flat_bytes, utf8_bytes, whole_groups
+from cohortlens.llm.checkpoints import end_phase
 from cohortlens.llm.expressions import row_key
 from cohortlens.llm.lookups import GROUP_ROWS, join_shuffled
 from cohortlens.llm.suffix_sort import HASH_BASE, Suffixes, byte_extensions
 from cohortlens.llm.words import merged_spans, powers
-from cohortlens.storage.workspace import materialize
 
 WINDOW_BYTES = 200
 
@@ -55,8 +55,8 @@ def remove_repeated_bytes(
     pieces = texts.mapInArrow(partial(_find_pieces, window=window), f"{key}, anchor long, start int, end int, lead int")
     shared = pieces.groupBy("anchor").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     parts = F.ceil(F.col("n_rows") / GROUP_ROWS.of(docs.sparkSession)).alias("parts")
-    wanted = (
-        join_shuffled(pieces, materialize(shared), "anchor", F.col("key"))
+    wanted = end_phase(
+        join_shuffled(pieces, end_phase(shared), "anchor", F.col("key"))
         .groupBy("key")
         .agg(F.collect_set(F.struct("anchor", "start", "end", "lead", parts)).alias("pieces"))
     )
