@@ -24,7 +24,7 @@ from cohortlens.settings import Limit
 from cohortlens.storage.workspace import materialize
 
 # About how much of a host's HTML goes into one suffix array.
-SHARD_BYTES = Limit("spark.cohortlens.llm.shardBytes", 2 << 20)
+SHARD_BYTES = Limit("spark.cohortlens.llm.shardBytes", 512 << 10)
 
 _REMEMBERED_PAGES = 100_000
 _PROSE_WORDS = 40
