@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.numbers import coarsen
 from cohortlens.llm.batches import broadcast_with_code, decoded, sliced_function, utf8_bytes
 from cohortlens.llm.expressions import packed, unpacked
 from cohortlens.llm.words import Alphabet, ranges, text_blocks
@@ -25,7 +26,10 @@ _DIMENSIONS = 16
 _STRETCHES, _STRETCH = 8, 128
 _STEPS_PER_LANGUAGE, _EXAMPLES_PER_STEP, _SUBWORDS_PER_STEP, _LEARNING_RATE = 250, 64, 24, 0.5
 _CALIBRATE_EVERY = 5
+# Draws are counted in bands that each reach at most an eighth further than the one before.
+_BAND_BITS = 4
 
+_EXAMPLE = pa.list_(pa.int32())
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 
 
@@ -114,8 +118,7 @@ def train_language_model(
     others, the model knows no language.
     """
     languages, examples, labels = _draw_examples(labelled, text, lang, examples_per_language, seed)
-    rank_in_language = np.arange(len(labels)) - np.searchsorted(labels, labels)
-    held_out = rank_in_language % _CALIBRATE_EVERY == _CALIBRATE_EVERY - 1
+    held_out = _ranks_in_language(labels) % _CALIBRATE_EVERY == _CALIBRATE_EVERY - 1
 
     def part(chosen: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         return [examples[index] for index in np.flatnonzero(chosen)], labels[chosen]
@@ -163,25 +166,36 @@ def _draw_examples(
     """The languages, the sampled examples sorted by language, and the index of each example's language."""
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.withColumn("draw", F.xxhash64("text", F.lit(seed)))
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
-    last_draws = drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")).limit(MAX_LANGUAGES + 1).toArrow()
-    if last_draws.num_rows > MAX_LANGUAGES:
-        raise ValueError(f"Column {lang} has more than {MAX_LANGUAGES} different labels.")
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1))
+    rows = rows.withColumn("band", coarsen(F.col("draw").cast("double"), _BAND_BITS))
     letters = Alphabet("LM")
-    stretches = sliced_function(lambda texts: [_stretches(one, letters) for one in decoded(texts)], pa.list_(pa.int32()))
+    stretches = sliced_function(lambda texts: [_stretches(one, letters) for one in decoded(texts)], _EXAMPLE)
     sample = (
-        rows.join(F.broadcast(rows.sparkSession.createDataFrame(last_draws)), "lang")
-        .where(F.col("draw") <= F.col("last_draw"))
+        rows.join(F.broadcast(_last_bands(rows, per_language)), "lang")
+        .where(F.col("band") <= F.col("last_band"))
         .dropDuplicates(["lang", "draw"])
         .select("lang", "draw", stretches(utf8_bytes("text")).alias("buckets"))
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("draw", "ascending")])
+        .where(F.size("buckets") > 0)
     )
-    sample = sample.filter(pa.array([len(buckets) > 0 for buckets in sample["buckets"]], pa.bool_()))
+    sample = sample.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    return tuple(languages), [buckets.values.to_numpy() for buckets in sample["buckets"]], labels
+    fits = _ranks_in_language(labels) < per_language
+    return tuple(languages), [buckets.values.to_numpy() for buckets in sample["buckets"].filter(fits)], labels[fits]
+
+
+def _ranks_in_language(labels: np.ndarray) -> np.ndarray:
+    return np.arange(len(labels)) - np.searchsorted(labels, labels)
+
+
+def _last_bands(rows: DataFrame, per_language: int) -> DataFrame:
+    """Per language, the band of draws in which its sample fills up. Ranking the draws would gather them in one task."""
+    counts = rows.groupBy("lang", "band").agg(F.count_distinct("draw").alias("count"))
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("band")) - F.col("count")
+    needed = counts.withColumn("before", before).where(F.col("before") < per_language)
+    last = needed.groupBy("lang").agg(F.max("band").alias("last_band")).limit(MAX_LANGUAGES + 1).toArrow()
+    if last.num_rows > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} different labels.")
+    return rows.sparkSession.createDataFrame(last)
 
 
 def _descend(
