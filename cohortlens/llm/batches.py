@@ -71,9 +71,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iter
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values in a row, and the bounds of the values among them."""
-    contents = values.to_pylist()
-    return np.frombuffer(b"".join(contents), np.uint8), np.cumsum([0, *map(len, contents)])
+    """Without a copy, the bytes of all values in a row, and the bounds of the values among them."""
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    (_, offsets, data), width = values.buffers(), np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    bounds = np.frombuffer(offsets, width, values.offset + len(values) + 1)[values.offset :].astype(np.int64)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:

@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ CONTAINMENT = 0.8
 BENCHMARK_BYTES = Limit("spark.cohortlens.llm.benchmarkBytes", 32 << 20)
 
 _SPARE_HASHES = 3
-_FILTER_BITS = 22
+_FILTER_BITS = 24
 _SKETCH = pa.struct([("width", pa.int32()), ("size", pa.int64()), ("min_hashes", pa.list_(pa.int64()))])
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
 
@@ -67,7 +68,7 @@ def find_leaks(
     rows = rows.withColumn("digest", F.sha2(body, 256))
     hits = reduce(DataFrame.union, (rows.select("digest", F.explode(more(body)).alias("leak")) for more in further))
     found = hits.groupBy("digest").agg(F.collect_set("leak").alias("found"), F.count("*").alias("n_rows"))
-    rows = join_lookup(rows, found, "digest", F.col(ROW).cast("string"), entries=F.size("found"))
+    rows = join_lookup(rows, found, "digest", F.col(ROW).cast("string"))
     return unpacked(rows, {"leaks": F.sort_array(F.concat(search(body), F.coalesce("found", F.array())))})
 
 
@@ -123,7 +124,7 @@ class _ContainmentIndex:
 
     def __init__(self, sketches: pa.Table, width: int, containment: float) -> None:
         self._width, self._containment = width, containment
-        self._ids, self._texts = sketches["item_id"], sketches["text"]
+        self._ids, self._texts = sketches["item_id"].combine_chunks(), sketches["text"].combine_chunks()
         sizes = sketches["size"].to_numpy()
         self._needed = pc.list_value_length(sketches["min_hashes"]).to_numpy() - _may_lack(sizes, containment)
         limits = np.array([_size_limit(size) for size in sizes.tolist()])
@@ -141,11 +142,11 @@ class _ContainmentIndex:
             matches = [part.matches(hashes) for part in self._partitions if n_shingles >= part.fewest_shingles]
             items, shared = np.unique(np.concatenate([np.zeros(0, np.int64), *matches]), return_counts=True)
             if len(candidates := items[shared >= self._needed[items]]):
-                shingles = self._shingle_set(texts[index], alphabet)
-                for item in candidates.tolist():
-                    wanted = self._shingle_set(self._texts[item].as_py().decode(errors="replace"), alphabet)
-                    if (share := len(wanted & shingles) / len(wanted)) >= self._containment:
-                        yield index, self._ids[item].as_py(), share
+                wanted = [set(self._shingles(item, alphabet)) for item in decoded(self._texts.take(candidates))]
+                present = set().union(*wanted).intersection(self._shingles(texts[index], alphabet))
+                for item_id, shingles in zip(self._ids.take(candidates).to_pylist(), wanted):
+                    if (share := len(shingles & present) / len(shingles)) >= self._containment:
+                        yield index, item_id, share
 
     def _min_hashes_in(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
         """Each text that has min-hashes of any item among its shingles, with those hashes."""
@@ -156,9 +157,9 @@ class _ContainmentIndex:
         indices, firsts = np.unique(words.text_of(places), return_index=True)
         return zip(indices.tolist(), map(np.unique, np.split(hashes[places], firsts[1:])))
 
-    def _shingle_set(self, text: str, alphabet: Alphabet) -> set[tuple[str, ...]]:
+    def _shingles(self, text: str, alphabet: Alphabet) -> Iterator[tuple[str, ...]]:
         words = alphabet.words(text)
-        return set(zip(*(words[step:] for step in range(self._width))))
+        return zip(*(islice(words, step, None) for step in range(self._width)))
 
 
 def _search(block: DataFrame, shingle_words: int, containment: float) -> Callable[[Column], Column]:

@@ -60,6 +60,7 @@ class Block:
 
 class _Element(NamedTuple):
     name: str = ""
+    depth: int = 0
     zone: Zone = Zone.UNMARKED
     in_frame: bool = False
     in_link: bool = False
@@ -83,6 +84,7 @@ class _BlockReader:
     def __init__(self) -> None:
         self._open, self._open_names = [_Element()], Counter()
         self._blocks, self._tags, self._texts, self._link_length = [], [], [], 0
+        # The element in which the current block began.
         self._holder = self._open[0]
 
     def read(self, html: str) -> list[Block]:
@@ -99,7 +101,7 @@ class _BlockReader:
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
         if element.in_frame == self._holder.in_frame:
-            self._texts.append(unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text)
+            self._texts.append(unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self._link_length += len(text.strip()) if element.in_link else 0
 
     def _add_tag(self, name: str, is_end: bool, attributes: str) -> None:
@@ -117,7 +119,7 @@ class _BlockReader:
         elif name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
             self._open.append(_child(self._open[-1], name, attributes))
             self._open_names[name] += 1
-        if is_block or not self._open_names[self._holder.name] and self._holder.name:
+        if is_block or self._open[-1].depth < self._holder.depth:
             self._end_block()
             self._holder = self._open[-1]
 
@@ -131,8 +133,8 @@ class _BlockReader:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            holder = self._holder
-            self._blocks.append(Block(self._tags, text, holder.zone, holder.in_frame, 2 * self._link_length > len(text)))
+            is_mostly_links = 2 * self._link_length > len(text)
+            self._blocks.append(Block(self._tags, text, self._holder.zone, self._holder.in_frame, is_mostly_links))
             self._tags = []
         self._texts, self._link_length = [], 0
 
@@ -140,12 +142,12 @@ class _BlockReader:
 def _child(parent: _Element, name: str, attributes: str) -> _Element:
     hints, is_hidden, role = _read_attributes(attributes) if attributes else (frozenset(), False, "")
     if "main" in (name, role) and not is_hidden:
-        return _Element(name, max(parent.zone, Zone.MAIN))
+        return _Element(name, parent.depth + 1, max(parent.zone, Zone.MAIN))
     is_header = parent.zone == Zone.UNMARKED and (name == "header" or "header" in hints)
     is_frame = name in _FRAME or is_hidden or is_header or not hints.isdisjoint(_FRAME_WORDS)
     zone = Zone.ARTICLE if name == "article" or role in ("article", "articlebody") else parent.zone
     in_frame = parent.in_frame or is_frame and name not in ("html", "body")
-    return _Element(name, zone, in_frame, name == "a" or parent.in_link)
+    return _Element(name, parent.depth + 1, zone, in_frame, name == "a" or parent.in_link)
 
 
 def _read_attributes(attributes: str) -> tuple[frozenset[str], bool, str]:

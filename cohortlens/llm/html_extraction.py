@@ -5,7 +5,6 @@ rest is found by repetition: the token streams of a host's pages are concatenate
 that many different pages share, and the blocks that such phrases cover are removed.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,15 +15,18 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.llm.batches import batch_slices, decoded, utf8_bytes
+from cohortlens.llm.checkpoints import end_phase
 from cohortlens.llm.html_blocks import Block, Zone, content_blocks
 from cohortlens.llm.lookups import join_lookup
 from cohortlens.settings import Limit
 from cohortlens.storage.workspace import materialize
 
-# About how much of a host's HTML goes into one suffix array.
+# About how much of a host's HTML goes into one suffix array, unless that is too few pages to show repetition.
 SHARD_BYTES = Limit("spark.cohortlens.llm.shardBytes", 512 << 10)
+MIN_SHARD_PAGES = 32
 
 _REMEMBERED_PAGES = 100_000
 _PROSE_WORDS = 40
@@ -44,6 +46,11 @@ class TemplateRule:
     article_share: float = 0.8
     article_pages: int = 5
 
+    @property
+    def least_share(self) -> float:
+        """The share below which a phrase counts against no block."""
+        return min(self.share, self.article_share)
+
     def pages_needed(self, block: Block, host_pages: int) -> float:
         """On how many pages a phrase must be to count against this block."""
         if block.zone == Zone.ARTICLE:
@@ -52,7 +59,11 @@ class TemplateRule:
 
 
 def extract_main_text(
-    pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", rule: TemplateRule = TemplateRule()
+    pages: DataFrame,
+    page_id: str = "page_id",
+    url: str = "url",
+    html: str = "html",
+    rule: TemplateRule = TemplateRule(),
 ) -> DataFrame:
     """Per row: ``page_id``, ``url``, the main ``text``, and ``n_template_blocks`` that were removed for repetition.
 
@@ -66,18 +77,16 @@ def extract_main_text(
     A large host is cut into shards. A phrase that is frequent on the host is so in one of its shards, and the shards'
     findings are counted again over all pages, so the result does not depend on the shards.
     """
-    pages = pages.select(
-        F.col(page_id).alias("page_id"), F.col(url).alias("url"), _host(url).alias("host"), utf8_bytes(html).alias("html")
-    )
+    passed_on = F.col(page_id).alias("page_id"), F.col(url).alias("url")
+    result = StructType(pages.select(*passed_on).schema.fields).add("text", "string").add("n_template_blocks", "long")
+    pages = pages.select(*passed_on, _host(url).alias("host"), utf8_bytes(html).alias("html"))
     sizes = pages.groupBy("host").agg(F.count("*").alias("n_rows"), F.sum(F.length("html") + 1).alias("bytes"))
     sizes = materialize(sizes.where(F.col("n_rows") > 1))
     sites = pages.select("host", "html").where(F.col("host") != "")
-    templates = _count_phrases(sites, _frequent_in_a_shard(sites, sizes, rule).join(sizes, "host"), rule)
+    templates = _count_phrases(sites, _candidate_phrases(sites, sizes, rule).join(sizes, "host"), rule)
 
-    lookup, entries = sizes.join(templates, "host", "left"), F.coalesce(F.array_size("template"), F.lit(0))
-    passed_on = pages.select("page_id", "url", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_template_blocks"))
-    pages = join_lookup(pages, lookup, "host", F.struct("page_id", "url"), entries=entries)
-    return pages.mapInArrow(partial(_extract, rule=rule), passed_on.schema)
+    pages = join_lookup(pages, sizes.join(templates, "host", "left"), "host", F.struct("page_id", "url"))
+    return pages.mapInArrow(partial(_extract, rule=rule), result)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,8 +102,8 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return entries & 0xFFFFFFFF, entries >> 32
 
 
-def repeated_phrases(streams: list[str], length: int, min_pages: int) -> list[str]:
-    """The runs of ``length`` tokens, other than tags alone, that at least ``min_pages`` of the streams contain."""
+def repeated_phrases(streams: list[str], length: int, min_pages: float) -> dict[str, int]:
+    """In how many streams each run of ``length`` tokens is, if in ``min_pages`` or more and not of tags alone."""
     split = pc.split_pattern(pa.array(streams, pa.large_string()), " ")
     coded, sizes = split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy()
     suffixes, intervals = suffix_array(coded.indices.to_numpy(), length)
@@ -103,9 +112,11 @@ def repeated_phrases(streams: list[str], length: int, min_pages: int) -> list[st
     suffixes, intervals, page = suffixes[within_page], intervals[within_page], page[within_page]
 
     is_first = np.diff(intervals, prepend=-1) != 0
-    n_pages = np.bincount(intervals[is_first | (np.diff(page, prepend=-1) != 0)])
-    phrases = (coded[start : start + length].to_pylist() for start in suffixes[is_first & (n_pages[intervals] >= min_pages)])
-    return [" ".join(phrase) for phrase in phrases if not all(token[0] + token[-1] == "<>" for token in phrase)]
+    n_pages = np.bincount(intervals[is_first | (np.diff(page, prepend=-1) != 0)])[intervals]
+    frequent = is_first & (n_pages >= min_pages)
+    phrases = (coded[start : start + length].to_pylist() for start in suffixes[frequent])
+    counted = zip(phrases, n_pages[frequent].tolist())
+    return {" ".join(phrase): count for phrase, count in counted if any(one[0] + one[-1] != "<>" for one in phrase)}
 
 
 def _host(url: str) -> Column:
@@ -139,25 +150,41 @@ def _fresh_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield rows.drop_columns("html").append_column("stream", pa.array(streams, pa.string())).drop_null()
 
 
-def _frequent_in_a_shard(sites: DataFrame, sizes: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Per host, as ``candidates``, the phrases that reach the rule's share in at least one shard."""
+def _candidate_phrases(sites: DataFrame, sizes: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Per host, as ``candidates``, all phrases that may reach the rule's share of its pages.
 
-    def search(shard: pa.Table) -> pa.Table:
-        streams, is_whole_host = pc.unique(shard["stream"]).to_pylist(), shard["shards"][0].as_py() == 1
-        min_pages = max(math.ceil(min(rule.share, rule.article_share) * len(streams) - 1e-9), 1 + is_whole_host)
-        phrases = pa.array(repeated_phrases(streams, rule.phrase_tokens, min_pages), pa.string())
-        return pa.table({"host": pa.repeat(shard["host"][0], len(phrases)), "phrase": phrases})
+    Each shard reports the phrases on half that share of its own pages. What goes unreported of a phrase is then less
+    than half the share of the host, so the reports must add up to the other half. That also bounds the list.
+    """
 
-    shards = sizes.select("host", "n_rows", F.ceil(F.col("bytes") / SHARD_BYTES.of(sites.sparkSession)).alias("shards"))
-    return (
+    def search(shard: pa.Table) -> pa.Table:
+        streams = pc.unique(shard["stream"]).to_pylist()
+        min_pages = rule.least_share / 2 * len(streams)
+        if shard["shards"][0].as_py() == 1:
+            min_pages = max(2 * min_pages, 2)
+        # The empty phrase is on every page, and so counts them.
+        found = {"": len(streams), **repeated_phrases(streams, rule.phrase_tokens, min_pages)}
+        hosts = pa.repeat(shard["host"][0], len(found))
+        return pa.table({"host": hosts, "phrase": list(found), "n_pages": list(found.values())})
+
+    for_bytes = F.ceil(F.col("bytes") / SHARD_BYTES.of(sites.sparkSession))
+    shards = sizes.withColumn("shards", F.least(for_bytes, F.ceil(F.col("n_rows") / MIN_SHARD_PAGES)))
+    reported = end_phase(
         join_lookup(sites, shards, "host", F.spark_partition_id(), "inner")
         .select("host", "shards", "html")
         .mapInArrow(_fresh_streams, "host string, shards long, stream string")
         .withColumn("shard", F.pmod(F.xxhash64("stream"), F.col("shards")))
         .groupBy("host", "shard")
-        .applyInArrow(search, "host string, phrase string")
+        .applyInArrow(search, "host string, phrase string, n_pages long")
+        .groupBy("host", "phrase")
+        .agg(F.sum("n_pages").alias("n_pages"))
+    )
+    totals = reported.groupBy("host").agg(F.max("n_pages").alias("host_pages"), F.count("*").alias("n_rows"))
+    return (
+        join_lookup(reported.where(F.col("phrase") != ""), totals, "host", F.col("phrase"), "inner")
+        .where(F.col("n_pages") >= F.col("host_pages") * rule.least_share / 2)
         .groupBy("host")
-        .agg(F.collect_set("phrase").alias("candidates"))
+        .agg(F.collect_list("phrase").alias("candidates"))
     )
 
 
@@ -166,14 +193,14 @@ def _count_phrases(sites: DataFrame, candidates: DataFrame, rule: TemplateRule)
 
     def phrases_present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _fresh_streams(batches):
-            streams, lists = rows["stream"].to_pylist(), (listed.as_py() for listed in rows["candidates"])
-            found = [[*set(listed).intersection(_phrases(one, rule.phrase_tokens))] for one, listed in zip(streams, lists)]
+            streams, sets = rows["stream"].to_pylist(), (set(listed.as_py()) for listed in rows["candidates"])
+            found = [[*wanted.intersection(_phrases(one, rule.phrase_tokens))] for one, wanted in zip(streams, sets)]
             digests = pa.array([xxhash.xxh3_128_digest(stream.encode()) for stream in streams], pa.binary())
             columns = [rows["host"], digests, pa.array(found, pa.list_(pa.string()))]
             yield pa.record_batch(columns, names=["host", "digest", "phrases"])
 
     different = materialize(
-        join_lookup(sites, candidates, "host", F.spark_partition_id(), "inner", F.size("candidates"))
+        join_lookup(sites, candidates, "host", F.spark_partition_id(), "inner")
         .mapInArrow(phrases_present, "host string, digest binary, phrases array<string>")
         .dropDuplicates(["host", "digest"])
     )
@@ -183,7 +210,7 @@ def _count_phrases(sites: DataFrame, candidates: DataFrame, rule: TemplateRule)
         .groupBy("host", "phrase")
         .agg(F.count("*").alias("n_pages"))
         .join(totals, "host")
-        .where(F.col("n_pages") >= F.col("host_pages") * min(rule.share, rule.article_share))
+        .where(F.col("n_pages") >= F.col("host_pages") * rule.least_share)
         .groupBy("host", "host_pages")
         .agg(F.collect_list(F.struct("phrase", "n_pages")).alias("template"))
     )
@@ -203,7 +230,9 @@ def _extract(batches: Iterator[pa.RecordBatch], rule: TemplateRule) -> Iterator[
         yield pa.record_batch(columns, names=["page_id", "url", "text", "n_template_blocks"])
 
 
-def _unique_blocks(blocks: list[Block], pages_of: dict[str, int], host_pages: int, rule: TemplateRule) -> Iterator[Block]:
+def _unique_blocks(
+    blocks: list[Block], pages_of: dict[str, int], host_pages: int, rule: TemplateRule
+) -> Iterator[Block]:
     stream = _tokens(blocks)
     starting = np.array([pages_of.get(phrase, 0) for phrase in _phrases(stream, rule.phrase_tokens)], np.int64)
     # For each token, the pages of the most widespread phrase that covers it.

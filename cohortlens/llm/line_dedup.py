@@ -9,7 +9,7 @@ from cohortlens.llm.lookups import join_lookup
 BOILERPLATE_RATIO = 0.02
 MIN_PAGES = 3
 
-_PADDING = " \t\r\f\v "
+_PADDING = " \t\r\f\v\u00a0"
 
 
 def drop_boilerplate_lines(
@@ -37,7 +37,7 @@ def drop_boilerplate_lines(
     pages = packed(docs, host=F.coalesce(F.col(host).cast("string"), F.lit("")))
     lines = F.split(F.col(ROW)[text], "\n")
     lists = _boilerplate_by_host(pages.select("host", lines.alias("lines")), ratio, min_pages)
-    pages = join_lookup(pages, lists, "host", F.col(ROW).cast("string"), entries=F.size("boilerplate"))
+    pages = join_lookup(pages, lists, "host", F.col(ROW).cast("string"))
 
     def stays(line: Column) -> Column:
         listed, key = F.col("boilerplate"), _line_hash(line)

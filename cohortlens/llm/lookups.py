@@ -9,26 +9,30 @@ from cohortlens.storage.workspace import materialize
 # A key with more rows than this is dealt out over several tasks.
 GROUP_ROWS = Limit("spark.cohortlens.llm.groupRows", 2_000)
 
+# The largest lookup table that is broadcast, in bytes of its rows written as text.
+BROADCAST_BYTES = Limit("spark.cohortlens.llm.broadcastBytes", 16 << 20)
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "left", entries: Column | None = None
-) -> DataFrame:
+# One task makes all copies of a lookup row. So many parts are enough to keep a large cluster busy with one key.
+_MAX_COPIES = 20_000
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "left") -> DataFrame:
     """Add to ``rows`` the columns of ``lookup``, whose ``n_rows`` says how many of ``rows`` have each key.
 
-    The lookup is measured, and broadcast if it is small; ``entries`` weighs a lookup row that holds an array.
-    Otherwise this is ``join_shuffled``.
+    The lookup's bytes are measured, and it is broadcast if they are few. Otherwise this is ``join_shuffled``.
     """
     lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.lit(1) if entries is None else entries + 1)).first()[0] or 0
-    if size <= BROADCAST_ROWS.of(rows.sparkSession):
+    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    if size <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
     return join_shuffled(rows, lookup, key, spread_by, how)
 
 
 def join_shuffled(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
     """Join with a checkpointed lookup of any size. The rows of a frequent key are split by ``spread_by``."""
-    hot = hot_keys(lookup, key)
-    return salted(rows, hot, key, spread_by).join(replicated(lookup, hot, key), [key, "salt"], how).drop("salts", "salt")
+    hot = hot_keys(lookup, key).withColumn("salts", F.least("salts", F.lit(_MAX_COPIES)))
+    joined = salted(rows, hot, key, spread_by).join(replicated(lookup, hot, key), [key, "salt"], how)
+    return joined.drop("salts", "salt")
 
 
 def hot_keys(counts: DataFrame, key: str) -> DataFrame:

@@ -29,7 +29,8 @@ def read_documents(spark: SparkSession, data_dir: str, *more_columns: str) -> Da
 
 def read_vocabulary(spark: SparkSession, ranks_file: str | None = None) -> dict[bytes, int]:
     """The given rank file, or else the multilingual one in the local folder that ``TOKENIZER_DIR`` names."""
-    return bpe.read_ranks(spark, ranks_file or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{VOCABULARY_FILE}")
+    path = ranks_file or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{VOCABULARY_FILE}"
+    return bpe.read_ranks(spark, path)
 
 
 def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every row of the table ``pages``, and its length in code points."""
+    keep_batches_small(spark)
     extracted = extract_main_text(spread(read_table(spark, data_dir, "pages")))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
 
 
 def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Finding credentials in texts: one automaton pass for keywords, patterns at its hits, then checksums."""
 
 import hashlib
+import heapq
 import re
 import string
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -91,6 +92,7 @@ class SecretScanner:
     def __init__(self, rules: Sequence[SecretRule]) -> None:
         self._rules = rules
         self._patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
+        self._longest = max(len(keyword) for rule in rules for keyword in rule.keywords)
         self._automaton = ahocorasick.Automaton()
         for index, rule in enumerate(rules):
             for keyword in map(_fold, rule.keywords):
@@ -99,15 +101,24 @@ class SecretScanner:
 
     def scan(self, text: str) -> list[tuple[str, int, int]]:
         """Kind, start and end of every secret, by start and then in the order of the rules."""
-        hits = self._automaton.iter(_fold(text))
         spans, used_up = [], [0] * len(self._rules)
-        for start, index in sorted((last + 1 - length, index) for last, uses in hits for length, index in uses):
+        for start, index in self._hits(text):
             if start >= used_up[index] and (match := self._patterns[index].match(text, start)):
                 used_up[index] = match.end()
                 if self._rules[index].is_valid(match):
                     spans.append((self._rules[index].kind, start, match.end()))
         return spans
 
+    def _hits(self, text: str) -> Iterator[tuple[int, int]]:
+        """Start and rule of every keyword by start. The automaton reports them by end, so each waits a little."""
+        waiting = []
+        for last, uses in self._automaton.iter(_fold(text)):
+            while waiting and waiting[0][0] <= last - self._longest:
+                yield heapq.heappop(waiting)
+            for length, index in uses:
+                heapq.heappush(waiting, (last + 1 - length, index))
+        yield from sorted(waiting)
+
 
 def find_secrets(
     docs: DataFrame, text: str = "text", rules: Sequence[SecretRule] = SHAPE_RULES + CHECKSUM_RULES

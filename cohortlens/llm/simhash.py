@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.numbers import long_array
 from cohortlens.llm.batches import sliced_function, utf8_bytes
 from cohortlens.llm.expressions import ROW, packed, row_key
 from cohortlens.llm.lookups import join_lookup
@@ -142,7 +143,7 @@ def _in_segment(bits: Column, segment: Column) -> Column:
 def _ball(radius: int) -> Column:
     """All masks over one segment with at most ``radius`` bits."""
     choices = (bits for count in range(radius + 1) for bits in combinations(range(_SEGMENT_BITS), count))
-    return F.from_json(F.lit(str([sum(1 << bit for bit in bits) for bits in choices])), "array<bigint>")
+    return long_array(sum(1 << bit for bit in bits) for bits in choices)
 
 
 def _with_keepers(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_distance: int) -> DataFrame:
@@ -150,7 +151,8 @@ def _with_keepers(docs: DataFrame, doc_id: str, text: str, shingle_words: int, m
     key = row_key(F.col(doc_id), F.col(text))
     rows = materialize(docs.select(key.alias("key"), simhash(text, shingle_words).alias("fingerprint")))
     classes = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("copies")))
-    roots = connected_components(close_fingerprints(classes.select("fingerprint"), max_distance), "fingerprint", "other")
+    links = close_fingerprints(classes.select("fingerprint"), max_distance)
+    roots = connected_components(links, "fingerprint", "other")
 
     members = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))

@@ -116,7 +116,7 @@ def match_fingerprints(
     compared = pairs
     for side, partner, name in (("class_id", "other_id", "own"), ("other_id", "class_id", "other")):
         lookup = pairs.groupBy(side).agg(F.count("*").alias("n_rows")).join(classes.toDF(side, name), side)
-        compared = join_lookup(compared, lookup, side, F.col(partner), "inner", F.size(name)).drop("n_rows")
+        compared = join_lookup(compared, lookup, side, F.col(partner), "inner").drop("n_rows")
     links = compared.select("class_id", "other_id", jaccard(F.col("own"), F.col("other")).alias("similarity"))
     return NearDuplicates(rows.select("doc_id", "class_id"), links.where(F.col("similarity") >= similarity))
 
@@ -124,7 +124,8 @@ def match_fingerprints(
 def _candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
     """Two similar sets must share one of their rarest elements, for all others together are too few."""
     size, rank, part = F.col("size"), F.col("rank"), length_partition(F.col("size"), similarity)
-    postings = classes.select("class_id", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    sized = classes.withColumn("size", F.size("signatures"))
+    postings = sized.select("class_id", "size", F.explode("signatures").alias("signature"))
     shared = postings.groupBy("signature").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     commonest_first = Window.partitionBy("class_id").orderBy(F.desc("n_rows"), "signature")
     index = materialize(

@@ -29,6 +29,9 @@ _BLOCK_BITS = 16
 _PIECES_AT_ONCE = 4096
 # The lead of a stretch that repeats itself with a short period. It is known to be a repeat, and is not sorted.
 _PERIODIC = -1
+
+_PIECE = "anchor long, start int, end int, lead int"
+_FINDING = "start long, end long, repeats boolean, digest binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -52,7 +55,7 @@ def remove_repeated_bytes(
     texts = docs.select(row_key(F.col(doc_id), F.col(text)).alias("key"), utf8_bytes(text).alias("text"))
     key = f"key {texts.schema['key'].dataType.simpleString()}"
 
-    pieces = texts.mapInArrow(partial(_find_pieces, window=window), f"{key}, anchor long, start int, end int, lead int")
+    pieces = texts.mapInArrow(partial(_find_pieces, window=window), f"{key}, {_PIECE}")
     shared = pieces.groupBy("anchor").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     parts = F.ceil(F.col("n_rows") / GROUP_ROWS.of(docs.sparkSession)).alias("parts")
     wanted = end_phase(
@@ -64,12 +67,12 @@ def remove_repeated_bytes(
     part = F.pmod(F.xxhash64("key", "start"), F.col("parts"))
     findings = (
         texts.join(wanted, "key")
-        .mapInArrow(_cut_pieces, f"{key}, anchor long, start int, end int, lead int, parts long, bytes binary")
+        .mapInArrow(_cut_pieces, f"{key}, {_PIECE}, parts long, bytes binary")
         .withColumns({"anchor": F.xxhash64("anchor", part), "is_split": F.col("parts") > 1})
         .drop("parts")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_find_repeats, window=window), f"{key}, start long, end long, repeats boolean, digest binary")
+        .mapInArrow(partial(_find_repeats, window=window), f"{key}, {_FINDING}")
     )
     # Only windows of split anchors have a digest, and each part reports it once, so these groups are small.
     same_window = Window.partitionBy("digest", F.when(F.col("digest").isNull(), F.col("key")))
@@ -109,7 +112,7 @@ def _find_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
                 yield pa.record_batch(columns, names=["key", "anchor", "start", "end", "lead"])
 
 
-def _anchors(block: np.ndarray, window: int, weights: np.ndarray, inverses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(block: np.ndarray, window: int, weights: np.ndarray, inverses: np.ndarray) -> tuple[np.ndarray, ...]:
     """The hash of the short substring at each position, and for each window the position of its leftmost smallest."""
     # Shorter anchors make fewer and longer pieces, which overlap less, but more of them recur by chance.
     gram = (window + 4) // 5

@@ -43,7 +43,8 @@ def test_equals_brute_force(spark, configure, containment, block_bytes):
 
 def test_dropping_keeps_clean_rows_as_they_are_without_a_shuffle(spark):
     item, clean = prose(0, 20), prose(1, 20)
-    docs = with_clashes(documents(spark, [f"so {item}", clean, clean, None], [1, 2, 2, None])).selectExpr("*", "7 leaks")
+    docs = documents(spark, [f"so {item}", clean, clean, None], [1, 2, 2, None])
+    docs = with_clashes(docs).selectExpr("*", "7 AS leaks")
     benchmark = with_clashes(spark.createDataFrame([(None, item)], ITEMS))
     kept = drop_contaminated(docs, benchmark)
     assert rows_of(kept) == rows_of(docs)[1:] and "Exchange" not in physical_plan(kept)

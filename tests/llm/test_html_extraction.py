@@ -10,9 +10,8 @@ from hypothesis import strategies as st
 
 from cohortlens.llm.html_blocks import content_blocks
 from cohortlens.llm.html_extraction import SHARD_BYTES, extract_main_text, repeated_phrases
-from cohortlens.llm.lookups import GROUP_ROWS
+from cohortlens.llm.lookups import BROADCAST_BYTES, GROUP_ROWS
 from cohortlens.llm.queries import page_texts
-from cohortlens.settings import BROADCAST_ROWS
 from tests.llm.support import prose, with_clashes
 from tests.support import by_key, read_input, rows_of, supplied
 
@@ -36,11 +35,12 @@ def unmarked_page(story: str) -> str:
         ("<div>no</div><ARTICLE><header><h1>Title</h1></header>body<footer>no</footer></ARTICLE>", "Title body"),
         ("<article>story<div id=comments><article>no</article></div><form>no</form></article>", "story"),
         ("<article>one <span class='ad'>no</span>two <button>no</button></article>", "one two"),
+        ("<span><span class=ad><div>no</div></span>after it</span>", "after it"),
         ("<form><div class='has-sidebar'><article>wrapped</article></div></form>", "wrapped"),
         ("<nav>unclosed<main><p>found</main>", "found"),
         ("<ul><li><a href=/a>Link</a><li><a href=/b>List</a></ul><p>See <a href=x>it</a> there", "See it there"),
         ("</div></p><article><p><b>bold<br><p>cut <a href='", "bold cut"),
-        ("<p>&#" + "9" * 5_000 + ";", "�"),
+        ("<p>&#" + "9" * 5_000 + ";", "\ufffd"),
         ("<div>" * 50_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],
@@ -57,14 +57,15 @@ def test_broken_markup_never_fails(parts):
 @given(st.lists(st.lists(st.sampled_from("abc"), min_size=1), min_size=1, max_size=6), st.integers(1, 6))
 def test_the_suffix_array_finds_the_phrases_that_pages_share(pages, length):
     phrases = [{" ".join(page[at : at + length]) for at in range(len(page) - length + 1)} for page in pages]
-    expected = [phrase for phrase, count in Counter(p for page in phrases for p in page).items() if count >= 2]
-    assert sorted(repeated_phrases([" ".join(page) for page in pages], length, 2)) == sorted(expected)
+    expected = {phrase: count for phrase, count in Counter(p for page in phrases for p in page).items() if count >= 2}
+    assert repeated_phrases([" ".join(page) for page in pages], length, 2) == expected
 
 
 @pytest.mark.parametrize("sharded", [False, True])
-def test_a_hosts_template_goes_without_any_hint_in_the_markup(spark, configure, sharded):
+def test_a_hosts_template_goes_without_any_hint_in_the_markup(spark, configure, monkeypatch, sharded):
     if sharded:
-        for limit, value in ((SHARD_BYTES, 900), (BROADCAST_ROWS, 0), (GROUP_ROWS, 4)):
+        monkeypatch.setattr("cohortlens.llm.html_extraction.MIN_SHARD_PAGES", 3)
+        for limit, value in ((SHARD_BYTES, 900), (BROADCAST_BYTES, 0), (GROUP_ROWS, 4)):
             configure(limit, value)
     stories = [prose(seed, 45) for seed in range(12)]
     rows = [(number, f"https://user@Big.example:80/{number}", unmarked_page(stories[number])) for number in range(12)]

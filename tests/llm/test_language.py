@@ -46,7 +46,7 @@ def test_scores_of_short_texts_match_their_accuracy(spark, model):
 
 
 def test_odd_and_foreign_texts(spark, model):
-    texts = [None, "", "12 + 3!", prose(0, 40, "αβγδεζηθ"), prose(0, 150_000, ALPHABETS["xc"]).upper(), "é́"]
+    texts = [None, "", "12 + 3!", prose(0, 40, "αβγδεζηθ"), prose(0, 150_000, ALPHABETS["xc"]).upper(), "é\u0301"]
     docs = with_clashes(documents(spark, texts)).selectExpr("*", "'old' AS score")
     result = by_key(identify_language(docs, model), "doc_id")
     assert {(result[doc]["lang_pred"], result[doc]["score"], result[doc]["rejected"]) for doc in range(3)} == {

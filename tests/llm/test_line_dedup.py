@@ -4,10 +4,9 @@ import duckdb
 import pytest
 
 from cohortlens.llm.line_dedup import drop_boilerplate_lines
-from cohortlens.llm.lookups import GROUP_ROWS
+from cohortlens.llm.lookups import BROADCAST_BYTES, GROUP_ROWS
 from cohortlens.llm.queries import boilerplate_free_documents
 from cohortlens.llm.queries_sql import BOILERPLATE_FREE_DOCUMENTS
-from cohortlens.settings import BROADCAST_ROWS
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, with_clashes
 from tests.support import assert_same_rows, by_key, physical_plan, rows_of, supplied
 
@@ -21,7 +20,7 @@ def pages(spark, rows):
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_equals_its_sql_with_and_without_a_broadcast(spark, configure, shuffled):
     if shuffled:
-        configure(BROADCAST_ROWS, 0)
+        configure(BROADCAST_BYTES, 0)
         configure(GROUP_ROWS, 7)
     with duckdb.connect() as connection:
         connection.read_parquet(f"{supplied('sf0.01')}/documents.parquet").create_view("documents")

@@ -15,7 +15,7 @@ from tests.support import by_key, read_input, rows_of, supplied
 
 SCANNER = SecretScanner(SHAPE_RULES + CHECKSUM_RULES)
 FRAGMENTS = [
-    *"password PassWd secre token api_KEY apikey toKen ſecret AKIA akia ABCDEF123456 = : \" ' é 😀 x".split(),
+    *"password PassWd secre token api_KEY apikey toKen \u017fecret AKIA akia ABCDEF123456 = : \" ' é 😀 x".split(),
     *("0123456789abcdef", "0123456789abcde", " ", "\n"),
 ]
 
@@ -61,7 +61,8 @@ def test_odd_rows(spark):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, long, long], [*range(len(ODD_TEXTS)), None, None]))
     result = rows_of(find_secrets(docs.selectExpr("*", "1 AS secrets")))
     expected = [("assign", 1_000_000, 1_000_046), ("hex", 1_000_006, 1_000_046)]
-    assert [[tuple(span.values()) for span in row["secrets"]] for row in result] == [[]] * len(ODD_TEXTS) + [expected] * 2
+    found = [[tuple(span.values()) for span in row["secrets"]] for row in result]
+    assert found == [[]] * len(ODD_TEXTS) + [expected] * 2
     assert_clashes_survive(result[0])
     assert find_secrets(docs.limit(0)).isEmpty()
 

@@ -7,10 +7,9 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from cohortlens.llm.lookups import GROUP_ROWS
+from cohortlens.llm.lookups import BROADCAST_BYTES, GROUP_ROWS
 from cohortlens.llm.queries import simhash_components
 from cohortlens.llm.simhash import SCANNED_BUCKET, close_fingerprints, drop_near_duplicates, near_duplicate_groups
-from cohortlens.settings import BROADCAST_ROWS
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes, with_edits
 from tests.support import by_key, read_input, rows_of, supplied
 
@@ -41,7 +40,7 @@ def test_the_job_equals_brute_force(spark):
 
 
 def test_odd_texts_and_a_crowd_of_near_copies_equal_brute_force(spark, configure):
-    for limit, value in ((BROADCAST_ROWS, 0), (GROUP_ROWS, 3), (SCANNED_BUCKET, 2)):
+    for limit, value in ((BROADCAST_BYTES, 0), (GROUP_ROWS, 3), (SCANNED_BUCKET, 2)):
         configure(limit, value)
     texts = [*ODD_TEXTS, "Two WORDS", "two\twords", prose(1, 270_000)]
     texts += [with_edits(prose(0, 400), 300, seed) for seed in range(80)]

@@ -6,9 +6,8 @@ from itertools import combinations, islice
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm.lookups import GROUP_ROWS
+from cohortlens.llm.lookups import BROADCAST_BYTES, GROUP_ROWS
 from cohortlens.llm.spotsigs import COMMON_WORDS, is_near, jaccard, match_fingerprints, with_fingerprints
-from cohortlens.settings import BROADCAST_ROWS
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes, with_edits
 from tests.support import by_key, physical_plan, read_input, rows_of, supplied
 
@@ -42,7 +41,7 @@ def test_signatures_by_hand(spark, text, settings, expected):
 @pytest.mark.parametrize(("similarity", "shuffled"), [(0.8, False), (0.5, True)])
 def test_matching_equals_comparing_all_pairs(spark, configure, similarity, shuffled):
     if shuffled:
-        configure(BROADCAST_ROWS, 0)
+        configure(BROADCAST_BYTES, 0)
         configure(GROUP_ROWS, 3)
     texts = [row["text"] for row in read_input(supplied("sf0.001"), "documents")]
     story = max(texts, key=lambda text: len(chains(text)))[:3_000]
@@ -50,8 +49,9 @@ def test_matching_equals_comparing_all_pairs(spark, configure, similarity, shuff
     matched = match_fingerprints(with_clashes(with_fingerprints(documents(spark, texts))), similarity=similarity)
     classes = {row["class_id"]: chains(texts[row["doc_id"]]) for row in rows_of(matched.members)}
     assert len(classes) == len(set(map(chains, texts)))
-    likeness = {(a, b): len(classes[a] & classes[b]) / len(classes[a] | classes[b]) for a, b in combinations(classes, 2)}
-    assert {frozenset(pair): row["similarity"] for pair, row in by_key(matched.links, "class_id", "other_id").items()} == {
+    likeness = {(a, b): len(x & y) / len(x | y) for (a, x), (b, y) in combinations(classes.items(), 2)}
+    links = by_key(matched.links, "class_id", "other_id")
+    assert {frozenset(pair): row["similarity"] for pair, row in links.items()} == {
         frozenset(pair): value for pair, value in likeness.items() if value >= similarity
     }
 

@@ -11,11 +11,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cohortlens.llm.lookups import GROUP_ROWS
+from cohortlens.llm.lookups import BROADCAST_BYTES, GROUP_ROWS
 from cohortlens.llm.queries import repeated_byte_report
 from cohortlens.llm.suffix_dedup import remove_repeated_bytes
 from cohortlens.llm.suffix_sort import HASH_BASE, Suffixes
-from cohortlens.settings import BROADCAST_ROWS
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, with_edits
 from tests.support import by_key, read_input, rows_of, supplied
 
@@ -50,7 +49,7 @@ def test_suffixes_are_sorted_even_if_hashes_collide(base, content, limit, group_
 @pytest.mark.parametrize(("window", "split"), [(1, False), (13, False), (13, True), (200, False), (200, True)])
 def test_equals_brute_force(spark, configure, window, split):
     if split:
-        configure(BROADCAST_ROWS, 0)
+        configure(BROADCAST_BYTES, 0)
         configure(GROUP_ROWS, 2)
     chance, passage = random.Random(window), prose(0, 120, "abcdé漢")
     texts = [*ODD_TEXTS, "z" * 199, "y" * 200, "x" * 201, "abc" * 30_000, "q" + "abc" * 70 + "r", passage * 2]
