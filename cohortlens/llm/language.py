@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numbers import coarsen
 from cohortlens.llm.batches import broadcast_with_code, decoded, sliced_function, utf8_bytes
 from cohortlens.llm.expressions import packed, unpacked
-from cohortlens.llm.words import Alphabet, ranges, text_blocks
+from cohortlens.llm.words import Alphabet, ranges
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1_000
 MAX_LANGUAGES = 256
 MIN_CONFIDENCE = 0.6
 
+_BLOCK = 1 << 16
 _LONGEST_SUBWORD = 4
 _BUCKET_BITS = 18
 _DIMENSIONS = 16
@@ -35,8 +36,9 @@ _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("
 
 def subwords(text: str, letters: Alphabet) -> Iterator[np.ndarray]:
     """Block by block, the buckets of all 1- to 4-grams of the words of a text, the marks around each word included."""
-    for _, block in text_blocks(text):
-        codes = letters.codes(f" {block} ")
+    padded = f" {text} "
+    for start in range(0, len(text) + 1, _BLOCK):
+        codes = letters.codes(padded[start : start + _BLOCK + _LONGEST_SUBWORD - 1])
         is_letter = codes != 0
         grams = np.empty((len(codes), _LONGEST_SUBWORD), np.uint32)
         in_word = np.zeros(grams.shape, bool)
@@ -46,7 +48,7 @@ def subwords(text: str, letters: Alphabet) -> Iterator[np.ndarray]:
         for extra in range(_LONGEST_SUBWORD):
             hashes = (hashes[:-1] + codes[extra:]) * np.uint32(0x9E3779B1)
             grams[: len(hashes), extra] = hashes
-        yield grams.compress(in_word.ravel()) >> (32 - _BUCKET_BITS)
+        yield grams[:_BLOCK].compress(in_word[:_BLOCK].ravel()) >> (32 - _BUCKET_BITS)
 
 
 @dataclass(frozen=True)

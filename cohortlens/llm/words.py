@@ -40,15 +40,6 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[
     return starts[has_gap[:-1]].tolist(), ends[has_gap[1:]].tolist()
 
 
-def text_blocks(text: str) -> Iterator[tuple[int, str]]:
-    """A text in blocks of limited length that are cut at white space, each with its offset."""
-    start = 0
-    while space := _SPACE.search(text, start + _BLOCK_CHARACTERS):
-        yield start, text[start : space.start()]
-        start = space.start()
-    yield start, text[start:]
-
-
 class Alphabet:
     """Maps the characters of some Unicode categories to their lower-case code points, and all others to 0."""
 
@@ -86,7 +77,7 @@ class Words:
     @classmethod
     def of(cls, texts: list[str], alphabet: Alphabet) -> "Words":
         """Split ``texts`` into the runs of the alphabet's characters."""
-        blocks = [_hash_runs(alphabet.codes(block), offset) for offset, block in text_blocks(" ".join(texts))]
+        blocks = [_hash_runs(alphabet.codes(block), offset) for offset, block in _text_blocks(" ".join(texts))]
         hashes, starts, ends = map(np.concatenate, zip(*blocks))
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         bounds = np.searchsorted(starts, text_starts)
@@ -111,6 +102,15 @@ class Words:
         return np.searchsorted(self.bounds, positions, "right") - 1
 
 
+def _text_blocks(text: str) -> Iterator[tuple[int, str]]:
+    """A text in blocks of limited length that are cut at white space, each with its offset."""
+    start = 0
+    while space := _SPACE.search(text, start + _BLOCK_CHARACTERS):
+        yield start, text[start : space.start()]
+        start = space.start()
+    yield start, text[start:]
+
+
 def _hash_runs(codes: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]

@@ -5,8 +5,9 @@ import zlib
 import numpy as np
 import pytest
 
-from cohortlens.llm.language import MAX_LANGUAGES, identify_language, train_language_model
+from cohortlens.llm.language import MAX_LANGUAGES, identify_language, subwords, train_language_model
 from cohortlens.llm.queries import language_predictions
+from cohortlens.llm.words import Alphabet
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import by_key, read_input, rows_of, supplied
 
@@ -58,6 +59,14 @@ def test_odd_and_foreign_texts(spark, model):
     assert identify_language(docs.limit(0), model).isEmpty()
 
 
+def test_blocks_do_not_change_the_subwords(monkeypatch):
+    text = "One, a wörd;  unbrokenrun x"
+    whole = np.concatenate(list(subwords(text, Alphabet("LM"))))
+    monkeypatch.setattr("cohortlens.llm.language._BLOCK", 3)
+    assert np.array_equal(np.concatenate(list(subwords(text, Alphabet("LM")))), whole)
+    assert len(whole) == 4 * sum(map(str.isalpha, text))
+
+
 def test_training_ignores_partitioning_and_repeated_rows(labelled):
     once = train_language_model(labelled, examples_per_language=20)
     twice = train_language_model(labelled.union(labelled).repartition(5), examples_per_language=20)
