@@ -1,9 +1,8 @@
 """Byte-level BPE encoding and decoding of text columns with a published vocabulary."""
 
 import base64
-import struct
-from collections.abc import Iterable, Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from cohortlens.llm.batches import broadcast_with_code, decoded, sliced_function, utf8_bytes
+from cohortlens.llm.batches import broadcast_with_code, decoded, flat_bytes, sliced_function, utf8_bytes
 from cohortlens.llm.expressions import packed, unpacked
 from cohortlens.llm.transducer import MergeTransducer, Utf8Stream
 from cohortlens.storage.filesystem import Location
@@ -22,8 +21,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The largest vocabulary that is broadcast.
 MAX_TOKENS = 1_000_000
-_REMEMBERED_PIECES = 300_000
-_STEP = 1 << 16
+
+# Longer texts are encoded so many pieces at a time, and all are decoded so many ids at a time.
+_LONG_TEXT, _STEP = 1 << 18, 1 << 16
 _ROUND_TRIP = pa.struct([("token_ids", pa.binary()), ("decoded", pa.string())])
 
 
@@ -33,29 +33,29 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-class TextEncoder(dict[str, bytes]):
-    """Encodes texts piece by piece, and remembers the transducer's output for recent pieces."""
+class TextEncoder:
+    """Splits texts into pieces and runs them through the transducer."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        super().__init__()
         self._transducer, self._pattern = MergeTransducer(ranks), regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("The split pattern must not capture groups.")
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        ids = self._transducer.encode(piece.encode())
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        return self.setdefault(piece, packed) if len(piece) <= 32 else packed
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        is_short = [len(text) <= _LONG_TEXT for text in texts]
+        short = self._encode_runs([self._pattern.findall(text, concurrent=False) for text in compress(texts, is_short)])
+        return [next(short) if fits else self._encode_long(text) for text, fits in zip(texts, is_short)]
+
+    def _encode_long(self, text: str) -> bytes:
+        """Never holds all pieces of the text at once."""
+        pieces = (match[0] for match in self._pattern.finditer(text))
+        return b"".join(next(self._encode_runs([run])) for run in batched(pieces, _STEP))
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        if len(text) <= _STEP:
-            return b"".join(map(self.__getitem__, self._pattern.findall(text)))
-        # Slower, but never holds all pieces of a long text at once.
-        pieces = (self[match[0]] for match in self._pattern.finditer(text))
-        return b"".join(map(b"".join, batched(pieces, _STEP)))
+    def _encode_runs(self, runs: Sequence[Sequence[str]]) -> Iterator[bytes]:
+        encoded = self._transducer.encode(pa.array(list(chain.from_iterable(runs)), pa.binary()))
+        ids, bounds = encoded.values.to_numpy().astype("<u4"), encoded.offsets.take(np.cumsum([0, *map(len, runs)]))
+        return (ids[start:end].tobytes() for start, end in pairwise(bounds.to_pylist()))
 
 
 class TextDecoder:
@@ -64,15 +64,14 @@ class TextDecoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         tokens = {rank: token for token, rank in ranks.items()}
         self._unknown = max(tokens) + 1
-        self._tokens = pa.array([tokens.get(rank, "�".encode()) for rank in range(self._unknown + 1)])
+        self._tokens = pa.array([tokens.get(rank, "\ufffd".encode()) for rank in range(self._unknown + 1)])
 
     def stream(self, deliveries: Iterable[np.ndarray]) -> Iterator[str]:
         """For each delivery of ids, the characters that it completes; at the end, what is left."""
         characters = Utf8Stream()
         for ids in deliveries:
             tokens = self._tokens.take(np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown))
-            _, offsets, data = tokens.buffers()
-            yield characters.feed(data[: np.frombuffer(offsets, np.int32)[len(tokens)]].to_pybytes())
+            yield characters.feed(flat_bytes(tokens)[0].tobytes())
         yield characters.finish()
 
     def decode(self, ids: np.ndarray) -> str:
@@ -95,7 +94,7 @@ def encode(
     encoder = broadcast_with_code(docs.sparkSession, TextEncoder(ranks, pattern))
 
     def encode_all(texts: pa.Array) -> list:
-        sequences = list(map(encoder.value.encode, decoded(texts)))
+        sequences = encoder.value.encode(decoded(texts))
         return sequences if pack else [np.frombuffer(ids, "<i4") for ids in sequences]
 
     to_ids = sliced_function(encode_all, pa.binary() if pack else pa.list_(pa.int32()))
@@ -128,7 +127,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pat
 
     def there_and_back(texts: pa.Array) -> list[tuple[bytes, str]]:
         encoder, decoder = coders.value
-        return [(ids, decoder.decode(np.frombuffer(ids, "<u4"))) for ids in map(encoder.encode, decoded(texts))]
+        return [(ids, decoder.decode(np.frombuffer(ids, "<u4"))) for ids in encoder.encode(decoded(texts))]
 
     coded = packed(docs, coded=sliced_function(there_and_back, _ROUND_TRIP)(utf8_bytes(text)))
     return unpacked(coded, {name: F.col("coded")[name] for name in _ROUND_TRIP.names})

@@ -1,12 +1,66 @@
 """The two state machines of byte-level BPE: one from bytes to token ids, one from token bytes to characters."""
 
-from itertools import pairwise
+import marshal
+from array import array
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from cohortlens.llm.batches import flat_bytes
+from cohortlens.llm.words import ranges
 
 # A way to read the bytes so far: tokens not yet emitted, then the beginning of one more.
 Reading = tuple[tuple[int, ...], bytes]
 
-MAX_ARCS = 400_000
+MAX_ARCS = 750_000
+
 _START: tuple[Reading, ...] = (((), b""),)
+# The input symbol that follows the last byte of a piece.
+_END = 256
+# So many pieces of up to so many bytes run through the machine side by side.
+_ABREAST, _SHORT_PIECE = 8_192, 32
+_IDS = pa.list_(pa.uint32())
+
+
+class _ArcTable:
+    """Arcs numbered from 1, in a hash table of flat arrays: small, and able to answer many lookups at once."""
+
+    def __init__(self, capacity: int) -> None:
+        self.size, self._slots = 0, np.zeros(2 << capacity.bit_length(), np.int32)
+        self._keys, self.targets, self.output_ends = np.zeros((3, capacity + 1), np.int32)
+        self.output = array("I")
+
+    def add(self, key: int, target: int, emitted: tuple[int, ...]) -> int:
+        """Store an arc that is not there yet, and give its number."""
+        self.size += 1
+        self.output.extend(emitted)
+        self._slots[self._slot_of(key)] = self.size
+        self._keys[self.size], self.targets[self.size], self.output_ends[self.size] = key, target, len(self.output)
+        return self.size
+
+    def find(self, key: int) -> int:
+        """The number of an arc, or 0."""
+        return self._slots.item(self._slot_of(key))
+
+    def find_all(self, keys: np.ndarray) -> np.ndarray:
+        """``find`` for many keys."""
+        slots, arcs, pending = self._home(keys), np.zeros(len(keys), np.int64), np.arange(len(keys))
+        while len(pending):
+            arcs[pending] = found = self._slots.take(slots, mode="wrap")
+            is_other = (found != 0) & (self._keys[found] != keys[pending])
+            pending, slots = pending[is_other], slots[is_other] + 1
+        return arcs
+
+    def _slot_of(self, key: int) -> int:
+        slot = self._home(key)
+        while (arc := self._slots.item(slot)) and self._keys.item(arc) != key:
+            slot = (slot + 1) % len(self._slots)
+        return slot
+
+    def _home(self, keys: np.ndarray | int) -> np.ndarray | int:
+        return (keys * 0x9E3779B1 & 0xFFFFFFFF) * len(self._slots) >> 32
 
 
 class MergeTransducer:
@@ -27,57 +81,95 @@ class MergeTransducer:
         self._ranks, self._max_arcs = ranks, max_arcs
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:length] for token in ranks for length in range(1, len(token))}
-        self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._neighbours: dict[tuple[int, ...], bool] = {}
-        self._readings, self._states = [_START], {_START: 0}
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of one piece of text. A piece that is a token as a whole is that token."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        state, ids, arc_at = 0, [], self._arcs.get
-        for byte in piece:
-            state, emitted = arc_at(state << 8 | byte) or self._build_arc(state, byte)
-            ids += emitted
-        # The last reading of a state is the one without an unfinished token.
-        ids += self._readings[state][-1][0]
-        return ids
-
-    def _build_arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        extended = [(tokens, begun + bytes([byte])) for tokens, begun in self._readings[state]]
+        self._whole_pieces, self._whole_ids = pa.array(ranks.keys(), pa.binary()), pa.array(zip(ranks.values()), _IDS)
+        self._forget()
+
+    def __reduce__(self) -> tuple:
+        return MergeTransducer, (self._ranks, self._max_arcs)
+
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece of text. A piece that is a token as a whole is that token."""
+        coded = pieces.dictionary_encode()
+        lengths = pc.binary_length(coded.dictionary).to_numpy()
+        order, n_long = np.argsort(-lengths), np.count_nonzero(lengths > _SHORT_PIECE)
+        longest_first = coded.dictionary.take(order)
+        encoded = [pa.array(map(self._run, longest_first[:n_long].to_pylist()), _IDS)]
+        encoded += [self._run_abreast(longest_first[at : at + _ABREAST]) for at in range(n_long, len(order), _ABREAST)]
+        whole = pc.index_in(coded.dictionary, self._whole_pieces).fill_null(-1).to_numpy()
+        places = np.where(whole < 0, np.argsort(order), len(order) + whole)
+        return pa.concat_arrays([*encoded, self._whole_ids]).take(places[coded.indices])
+
+    def _run(self, piece: bytes) -> np.ndarray:
+        state, ids = 0, array("I")
+        for symbol in chain(piece, [_END]):
+            if self._arcs.size >= self._max_arcs:
+                state = self._forget(keep=state)
+            arc = self._arcs.find(key := state << 9 | symbol) or self._build_arc(key)
+            state, ends = self._arcs.targets.item(arc), self._arcs.output_ends
+            ids += self._arcs.output[ends.item(arc - 1) : ends.item(arc)]
+        return np.asarray(ids)
+
+    def _run_abreast(self, longest_first: pa.Array) -> pa.ListArray:
+        if self._arcs.size >= self._max_arcs:
+            self._forget()
+        data, bounds = flat_bytes(longest_first)
+        symbols, bounds = np.insert(data.astype(np.int64), bounds[1:], _END), bounds + np.arange(len(bounds))
+        lengths, states, taken = np.diff(bounds), np.zeros(len(longest_first), np.int64), np.empty_like(symbols)
+        for step in range(lengths[0]):
+            places = bounds[: np.count_nonzero(lengths > step)] + step
+            arcs = self._arcs.find_all(keys := states[: len(places)] << 9 | symbols[places])
+            if not arcs.all():
+                missing, uses = np.unique(keys[arcs == 0], return_inverse=True)
+                arcs[arcs == 0] = np.array([self._build_arc(key) for key in missing.tolist()])[uses]
+            taken[places], states = arcs, self._arcs.targets[arcs].astype(np.int64)
+        starts = self._arcs.output_ends[taken - 1]
+        counts = self._arcs.output_ends[taken] - starts
+        ids = np.asarray(self._arcs.output)[ranges(starts, counts)]
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts))[bounds], ids)
+
+    def _build_arc(self, key: int) -> int:
+        state, symbol = divmod(key, 1 << 9)
+        readings = marshal.loads(self._readings[state])
+        if symbol == _END:
+            # The last reading of a state is the one without an unfinished token.
+            return self._arcs.add(key, 0, readings[-1][0])
+        extended = [(tokens, begun + bytes([symbol])) for tokens, begun in readings]
         finished = ((*tokens, self._ranks[begun]) for tokens, begun in extended if begun in self._ranks)
         complete = next(tokens for tokens in finished if self._stay_apart(tokens[-2:]))
         alive = [reading for reading in extended if reading[1] in self._beginnings] + [(complete, b"")]
         agreed = len(complete)
         while any(tokens[:agreed] != complete[:agreed] for tokens, _ in alive):
             agreed -= 1
-        readings = tuple((tokens[agreed:], begun) for tokens, begun in alive)
-        if len(self._arcs) >= self._max_arcs:
-            self._forget()
-            return self._state_of(readings), complete[:agreed]
-        return self._arcs.setdefault(state << 8 | byte, (self._state_of(readings), complete[:agreed]))
+        target = self._state_of(tuple((tokens[agreed:], begun) for tokens, begun in alive))
+        return self._arcs.add(key, target, complete[:agreed])
 
     def _state_of(self, readings: tuple[Reading, ...]) -> int:
-        state = self._states.setdefault(readings, len(self._readings))
+        # As bytes, a state takes a fraction of the memory. Version 2 writes equal values alike.
+        stored = marshal.dumps(readings, 2)
+        state = self._states.setdefault(stored, len(self._readings))
         if state == len(self._readings):
-            self._readings.append(readings)
+            self._readings.append(stored)
         return state
 
-    def _forget(self) -> None:
-        self._arcs.clear()
-        self._neighbours.clear()
-        self._readings, self._states = [_START], {_START: 0}
+    def _forget(self, keep: int = 0) -> int:
+        """Begin anew with the start state and one other, and give that one's new number."""
+        kept = marshal.loads(self._readings[keep]) if keep else _START
+        self._arcs, self._readings, self._states = _ArcTable(self._max_arcs + _ABREAST * (_SHORT_PIECE + 1)), [], {}
+        self._state_of(_START)
+        return self._state_of(kept)
 
     def _stay_apart(self, ids: tuple[int, ...]) -> bool:
         """Whether merging the bytes of one or two tokens, lowest rank first, gives these tokens."""
-        if ids not in self._neighbours:
-            tokens = [self._tokens[token] for token in ids]
-            parts = [bytes([byte]) for byte in b"".join(tokens)]
-            while merges := [(self._ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self._ranks]:
-                at = min(merges)[1]
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self._neighbours[ids] = parts == tokens
-        return self._neighbours[ids]
+        tokens = [self._tokens[token] for token in ids]
+        if len(tokens) == 2 and b"".join(tokens) in self._ranks:
+            return False
+        parts = [bytes([byte]) for byte in b"".join(tokens)]
+        while True:
+            merged = map(self._ranks.get, map(bytes.__add__, parts, parts[1:]))
+            if not (merges := [(rank, at) for at, rank in enumerate(merged) if rank is not None]):
+                return parts == tokens
+            at = min(merges)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
 class Utf8Stream:

@@ -4,6 +4,7 @@ import codecs
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -36,19 +37,20 @@ def test_any_text_is_encoded_as_the_library_does(ranks, library):
     @settings(max_examples=500, deadline=None)
     @given(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n\t\x1c\x85\xa0'stella0.")))
     def check(text):
-        ids = np.frombuffer(encoder.encode(text), "<u4")
+        ids = np.frombuffer(encoder.encode([text])[0], "<u4")
         assert ids.tolist() == library.encode_ordinary(text) and decoder.decode(ids) == text
 
     check()
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25), st.text("abc", min_size=1))
-def test_any_vocabulary_is_followed_even_while_arcs_are_forgotten(tokens, piece):
+@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25), st.lists(st.text("abc")))
+def test_any_vocabulary_is_followed_even_while_arcs_are_forgotten(tokens, pieces):
     ranks = {token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), *map(str.encode, tokens)])}
-    expected = library_encoding(ranks, ".+").encode_ordinary(piece)
-    assert MergeTransducer(ranks).encode(piece.encode()) == expected
-    assert MergeTransducer(ranks, max_arcs=3).encode(piece.encode()) == expected
+    pieces = [*pieces, *tokens, "".join(pieces) * 3]
+    expected = list(map(library_encoding(ranks, ".+").encode_ordinary, pieces))
+    for transducer in (MergeTransducer(ranks), MergeTransducer(ranks, max_arcs=3)):
+        assert transducer.encode(pa.array(pieces, pa.binary())).to_pylist() == expected
 
 
 @given(st.lists(st.binary(max_size=4) | st.sampled_from([b"\xf0\x9f", b"\x98", b"\x80", b"\xe6", b"\xc3"])))
@@ -77,7 +79,7 @@ def test_odd_rows_make_the_round_trip(spark, ranks, library):
 def test_unknown_ids_become_replacement_characters(spark, ranks):
     sequences = [(None,), ([ranks[b"a"], -1, None, 10**6, ranks[b"\xc3"]],)]
     decoded = bpe.decode(spark.createDataFrame(sequences, "token_ids array<long>"), ranks)
-    assert [row["decoded"] for row in rows_of(decoded)] == ["", "a" + "�" * 4]
+    assert [row["decoded"] for row in rows_of(decoded)] == ["", "a" + "\ufffd" * 4]
 
 
 def test_the_job_equals_the_library(spark, library):
