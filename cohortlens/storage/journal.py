@@ -24,13 +24,17 @@ class RunJournal:
     def run(self, *stages: Callable[[], object]) -> None:
         """Call the stages in turn, skipping those that this run has finished. A stage is known by its name."""
         for stage in stages:
-            marker = self._folder / f"{stage.__name__}.done"
-            if marker.exists():
-                logger.info("Stage %s has already finished.", stage.__name__)
-                continue
-            stage()
-            marker.write_text("")
-            logger.info("Stage %s finished.", stage.__name__)
+            self.run_as(stage.__name__, stage)
+
+    def run_as(self, name: str, stage: Callable[[], object]) -> None:
+        """Call a stage unless this run has finished one of that name."""
+        marker = self._folder / f"{name}.done"
+        if marker.exists():
+            logger.info("Stage %s has already finished.", name)
+            return
+        stage()
+        marker.write_text("")
+        logger.info("Stage %s finished.", name)
 
     def finish(self) -> None:
         """Close the run, so that the next one starts afresh."""
