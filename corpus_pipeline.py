@@ -1,5 +1,7 @@
 """From raw documents to token ids for training: five stages, each on what the one before it kept."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from cohortlens.llm.language import identify_language, train_language_model
 from cohortlens.llm.line_dedup import drop_boilerplate_lines
 from cohortlens.llm.queries import read_vocabulary
 from cohortlens.llm.simhash import drop_near_duplicates
-from cohortlens.sources.inputs import read_table, spread
+from cohortlens.session import build_session
+from cohortlens.sources.inputs import read_table, require_table, spread
+from cohortlens.storage.journal import RunJournal
+from cohortlens.storage.tables import StoredTable
 from cohortlens.storage.workspace import output_folder
 
 
@@ -70,13 +75,31 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's table ``documents``, and return the last one's result.
 
-    Each result is written as Parquet under its stage's name, below ``output_dir`` or a fresh folder in
-    ``spark.checkpoint.dir``; an existing one is never overwritten. Further columns pass through every stage, and an
-    empty table gives an empty result.
+    Each result is stored as a Parquet table under its stage's name, in ``output_dir`` or a fresh folder in
+    ``spark.checkpoint.dir``, and is read back for the next stage. A run that was stopped goes on with its unfinished
+    stages, unless the inputs have changed. Further columns pass through, and an empty table gives an empty result.
     """
     folder = output_folder(spark, output_dir)
+    inputs = [require_table(spark, sf_dir, name).location for name in ("documents", "benchmark")]
+    journal = RunJournal(folder / "pipeline_runs", inputs)
     docs = spread(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet((folder / name).path)
-        docs = spark.read.parquet((folder / name).path)
+        table = StoredTable(folder / name)
+        journal.run_as(name, lambda: table.replace(stage(spark, docs, sf_dir)))
+        docs = table.read()
+    journal.finish()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names, and print the size of the result."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of the tables documents and benchmark")
+    parser.add_argument("output_dir", help="the folder for the stages' tables")
+    options = parser.parse_args()
+    tokenized = run(build_session(), options.data_dir, options.output_dir)
+    tokenized.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
