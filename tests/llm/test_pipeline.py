@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from cohortlens.llm.bpe import TextDecoder
 from cohortlens.llm.queries import read_vocabulary
+from cohortlens.storage.tables import StoredTable
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, prose, with_clashes
 from tests.support import by_key, rows_of
 
@@ -27,14 +28,18 @@ def corpus(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_clean_documents_stay(spark, corpus, scratch):
+def test_every_stage_takes_effect_and_clean_documents_stay_across_a_stop(spark, corpus, scratch, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(KeyError, match="TOKENIZER_DIR"):
+        patch.delenv("TOKENIZER_DIR")
+        corpus_pipeline.run(spark, corpus, scratch.path)
     result = by_key(corpus_pipeline.run(spark, corpus, scratch.path), "doc_id")
     decoder = TextDecoder(read_vocabulary(spark))
     assert {doc: decoder.decode(np.frombuffer(row["token_ids"], "<u4")) for doc, row in result.items()} == CLEAN
     assert all(row["decodes_back"] and row["n_chars"] == len(CLEAN[doc]) for doc, row in result.items())
     assert_clashes_survive(result[0])
 
-    stored = [spark.read.parquet((scratch / name).path) for name, _ in corpus_pipeline.STAGES]
+    stored = [StoredTable(scratch / name).read() for name, _ in corpus_pipeline.STAGES]
+    assert [len((scratch / name).names()) for name, _ in corpus_pipeline.STAGES] == [1] * 5
     assert [table.count() for table in stored] == [43, 43, 41, 40, 40]
     assert all(table.dtypes == spark.read.parquet(f"{corpus}/documents.parquet").dtypes for table in stored[:-1])
 
