@@ -87,7 +87,7 @@ def encode(
     Each match of ``pattern`` is encoded on its own. There are no special tokens; their names are ordinary text.
 
     Each row is encoded whole and on its own, without a shuffle, so repeated rows give repeated results. A null or
-    empty text has no ids. Other columns pass through; one named ``token_ids`` is replaced.
+    empty text has no ids. Other columns pass through; one named ``token_ids`` is replaced. An empty table stays empty.
     """
     _check_size(ranks)
     # A worker keeps a broadcast value between tasks, and with it the arcs that it has built.

@@ -50,7 +50,8 @@ def find_leaks(
     runs of letters and digits. An item shorter than a shingle must occur whole; one without words occurs nowhere.
 
     Every row gives one row, also where rows repeat; repeated items count once, and null item ids are reported as
-    they are. A null or empty text has no leaks. Other columns pass through; one named ``leaks`` is replaced.
+    they are. A null or empty text has no leaks. Other columns pass through; one named ``leaks`` is replaced. Texts
+    of any length are read whole. An empty table stays empty, and an empty benchmark leaks nowhere.
 
     The corpus is read once per block of the benchmark, and is not shuffled if there is only one.
     """

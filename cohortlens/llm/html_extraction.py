@@ -72,7 +72,8 @@ def extract_main_text(
 
     Null or empty HTML gives the empty text. A page whose URL is null or names no host is judged by its markup alone,
     as is a host's only page. Every row gives one row, and pages with the same content count as one, so copies do not
-    erase each other. Ids are only passed on. Other columns are ignored.
+    erase each other. Ids are only passed on. Other columns are ignored. Pages of any length are read whole, and an
+    empty table gives an empty result.
 
     A large host is cut into shards. A phrase that is frequent on the host is so in one of its shards, and the shards'
     findings are counted again over all pages, so the result does not depend on the shards.

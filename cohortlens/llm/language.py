@@ -139,7 +139,7 @@ def identify_language(
     rejected, as is every text if the model knows no language.
 
     Each text is read whole and on its own, without a shuffle, so repeated rows give repeated results. Other columns
-    pass through, unless they are named like the three results, which replace them.
+    pass through, unless they are named like the three results, which replace them. An empty table stays empty.
     """
     shared, letters = broadcast_with_code(docs.sparkSession, model), Alphabet("LM")
     predict = sliced_function(

@@ -27,7 +27,8 @@ def drop_boilerplate_lines(
 
     Every row is one page and gives one row, also where rows repeat. A line counts once per page. A null text stays
     null, has no lines, and counts as a page. Null and empty hosts together form one host. Other columns pass
-    through, unless they are named like the two counts, which replace them.
+    through, unless they are named like the two counts, which replace them. Texts of any length are read whole, a share
+    of exactly ``ratio`` stays, and an empty table gives an empty result.
 
     Only line hashes are shuffled to count. A host's list of boilerplate cannot be longer than the lines of its
     average page divided by ``ratio``, however many pages it has.

@@ -129,7 +129,8 @@ def find_secrets(
     like the rules. The secrets themselves are not copied into the result.
 
     Each row is scanned whole and on its own, without a shuffle, so repeated rows give repeated results. A null or
-    empty text has no secrets. Other columns pass through; one named ``secrets`` is replaced.
+    empty text has no secrets. Other columns pass through; one named ``secrets`` is replaced. An empty table stays
+    empty.
     """
     if not rules:
         raise ValueError("Give at least one rule.")

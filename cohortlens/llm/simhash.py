@@ -53,7 +53,7 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that links connect.
     Null and empty texts have the fingerprint 0 and are linked like any other. Repeated rows give repeated results.
     A row with a null id still links others; a group without any id has a null ``component_id``. Other columns are
-    ignored.
+    ignored. Texts of any length are read whole, a tied bit is 0, and an empty table gives an empty result.
     """
     grouped = _with_keepers(docs, doc_id, text, shingle_words, max_distance)
     return grouped.select(F.col("key.id").alias("doc_id"), "fingerprint", F.col("keeper.id").alias("component_id"))
@@ -68,7 +68,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: that with the smallest id.
 
-    Null ids come last, and a hash of the row settles ties.
+    Null ids come last, and a hash of the row settles ties. All columns pass through, whatever their names.
     """
     grouped = _with_keepers(docs, doc_id, text, shingle_words, max_distance)
     verdicts = grouped.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("keeper").alias("keeper"))

@@ -67,7 +67,8 @@ def spot_signatures(
 def with_fingerprints(docs: DataFrame, text: str = "text", output: str = "signatures", **settings: object) -> DataFrame:
     """``docs`` with the ``spot_signatures`` of ``text`` as ``output``, which replaces a column of that name.
 
-    Each text is read whole and on its own, so equal texts and repeated rows have equal fingerprints.
+    Each text is read whole and on its own, so equal texts and repeated rows have equal fingerprints. Null counts as
+    empty, other columns pass through, and an empty table stays empty.
     """
     return docs.withColumn(output, spot_signatures(text, **settings))
 

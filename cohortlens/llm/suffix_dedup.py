@@ -45,7 +45,8 @@ def remove_repeated_bytes(
     ``kept`` is binary because a span may end within a character.
 
     A null text counts as empty, and one shorter than the window stays whole. Every row gives one row; a repeated
-    row is a second occurrence. Ids may be null or repeat. Other columns are ignored.
+    row is a second occurrence. Ids may be null or repeat. Other columns are ignored. Texts of any length are read
+    whole, and an empty table gives an empty result.
 
     An anchor with too many pieces is sorted in several parts, and the parts' different windows are then compared by
     128 bits of their SHA-256.
