@@ -1,4 +1,8 @@
-"""From raw documents to token ids for training: five stages, each on what the one before it kept."""
+"""From raw documents to token ids for training: five stages, each on what the one before it kept.
+
+Every stage reads whole texts, takes nulls in any column, passes further columns through whatever their names, and
+turns an empty table into an empty one. Repeated rows are treated alike, until near-dedup keeps one of them.
+"""
 
 import argparse
 
