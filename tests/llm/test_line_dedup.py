@@ -1,6 +1,5 @@
 """Site-relative line dedup."""
 
-import duckdb
 import pytest
 
 from cohortlens.llm.line_dedup import drop_boilerplate_lines
@@ -8,7 +7,7 @@ from cohortlens.llm.lookups import BROADCAST_BYTES, GROUP_ROWS
 from cohortlens.llm.queries import boilerplate_free_documents
 from cohortlens.llm.queries_sql import BOILERPLATE_FREE_DOCUMENTS
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, with_clashes
-from tests.support import assert_same_rows, by_key, physical_plan, rows_of, supplied
+from tests.support import assert_same_rows, by_key, physical_plan, rows_of, run_sql, supplied
 
 SCHEMA = "doc_id long, source string, text string"
 
@@ -22,11 +21,8 @@ def test_equals_its_sql_with_and_without_a_broadcast(spark, configure, shuffled)
     if shuffled:
         configure(BROADCAST_BYTES, 0)
         configure(GROUP_ROWS, 7)
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{supplied('sf0.01')}/documents.parquet").create_view("documents")
-        expected = connection.sql(BOILERPLATE_FREE_DOCUMENTS).to_arrow_table()
     cleaned = boilerplate_free_documents(spark, supplied("sf0.01"))
-    assert_same_rows(cleaned, expected)
+    assert_same_rows(cleaned, run_sql(supplied("sf0.01"), BOILERPLATE_FREE_DOCUMENTS))
     assert not any(node in physical_plan(cleaned) for node in ("Python", "Arrow", "Pandas"))
 
 

@@ -1,6 +1,7 @@
 """Spot signatures and their matching against brute force."""
 
 import re
+from collections.abc import Iterator
 from itertools import combinations, islice
 
 import pytest
@@ -14,11 +15,11 @@ from tests.support import by_key, physical_plan, read_input, rows_of, supplied
 
 def chains(text: str) -> frozenset[tuple[str, ...]]:
     words = re.findall(r"[^\W_]+", text.lower())
-    spots = {
-        (word, *islice((later for later in words[place + 1 :] if later not in COMMON_WORDS), 2))
-        for place, word in enumerate(words)
-        if word in COMMON_WORDS
-    }
+
+    def content_after(place: int) -> Iterator[str]:
+        return (words[later] for later in range(place + 1, len(words)) if words[later] not in COMMON_WORDS)
+
+    spots = {(word, *islice(content_after(place), 2)) for place, word in enumerate(words) if word in COMMON_WORDS}
     everywhere = {tuple(words[place : place + 3]) for place in range(len(words))}
     return frozenset({spot for spot in spots if len(spot) > 1} or everywhere or {(text,)})
 
