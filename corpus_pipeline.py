@@ -23,13 +23,16 @@ from cohortlens.storage.journal import RunJournal
 from cohortlens.storage.tables import StoredTable
 from cohortlens.storage.workspace import output_folder
 
+# Tokenizing returns nearly three bytes for each that it gets, on executors whose heap earlier stages have filled.
+BATCH_MEGABYTES = 1
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the documents that the model rejects.
 
     Null texts and texts without letters go, and so does everything if no document has a label. The rest is unchanged.
     """
-    keep_batches_small(spark)
+    keep_batches_small(spark, BATCH_MEGABYTES)
     judged = identify_language(packed(docs, text=F.col("text")), train_language_model(docs))
     return judged.where(~F.col("rejected")).select(f"{ROW}.*")
 
@@ -42,13 +45,13 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates. Texts without words are one group."""
-    keep_batches_small(spark)
+    keep_batches_small(spark, BATCH_MEGABYTES)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's table ``benchmark``. Null and empty texts stay."""
-    keep_batches_small(spark)
+    keep_batches_small(spark, BATCH_MEGABYTES)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -57,7 +60,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty. Columns of these three names are replaced.
     """
-    keep_batches_small(spark)
+    keep_batches_small(spark, BATCH_MEGABYTES)
     coded = bpe.round_trip(packed(docs, text=F.col("text")), read_vocabulary(spark))
     results = {
         "token_ids": F.col("token_ids"),
