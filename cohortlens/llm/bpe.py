@@ -6,6 +6,7 @@ from itertools import batched, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,20 @@ from cohortlens.storage.filesystem import Location
 # How byte-level BPE vocabularies split a text into pieces: contractions, words, numbers, punctuation, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that were added after Unicode 16, the version by which tiktoken splits a text.
+_NEWER_CHARACTERS = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3\U00016ff4-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+_NEWER, _UNASSIGNED = f"[{_NEWER_CHARACTERS}]", "\uffff"
+
 # The largest vocabulary that is broadcast.
 MAX_TOKENS = 1_000_000
 
@@ -43,13 +58,15 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        is_short = [len(text) <= _LONG_TEXT for text in texts]
-        short = self._encode_runs([self._pattern.findall(text, concurrent=False) for text in compress(texts, is_short)])
-        return [next(short) if fits else self._encode_long(text) for text, fits in zip(texts, is_short)]
-
-    def _encode_long(self, text: str) -> bytes:
-        """Never holds all pieces of the text at once."""
-        pieces = (match[0] for match in self._pattern.finditer(text))
+        has_newer = pc.match_substring_regex(pa.array(texts, pa.large_string()), _NEWER).to_pylist()
+        is_plain = [len(text) <= _LONG_TEXT and not newer for text, newer in zip(texts, has_newer)]
+        plain = self._encode_runs([self._pattern.findall(text, concurrent=False) for text in compress(texts, is_plain)])
+        return [next(plain) if fits else self._encode_stepwise(text) for text, fits in zip(texts, is_plain)]
+
+    def _encode_stepwise(self, text: str) -> bytes:
+        """Never holds all pieces of the text at once, and splits it as if the newer characters were unassigned."""
+        masked = pc.replace_substring_regex(text, _NEWER, _UNASSIGNED).as_py()
+        pieces = (text[match.start() : match.end()] for match in self._pattern.finditer(masked))
         return b"".join(next(self._encode_runs([run])) for run in batched(pieces, _STEP))
 
     def _encode_runs(self, runs: Sequence[Sequence[str]]) -> Iterator[bytes]:

@@ -2,6 +2,7 @@
 
 import codecs
 import hashlib
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ def test_any_text_is_encoded_as_the_library_does(ranks, library):
     encoder, decoder = bpe.TextEncoder(ranks), bpe.TextDecoder(ranks)
 
     @settings(max_examples=500, deadline=None)
-    @given(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n\t\x1c\x85\xa0'stella0.")))
+    @given(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n\t\x1c\x85\xa0'stella0.")))
     def check(text):
         ids = np.frombuffer(encoder.encode([text])[0], "<u4")
         assert ids.tolist() == library.encode_ordinary(text) and decoder.decode(ids) == text
@@ -43,6 +44,18 @@ def test_any_text_is_encoded_as_the_library_does(ranks, library):
     check()
 
 
+def test_every_code_point_of_the_first_four_planes_is_split_as_the_library_does():
+    # Each marker merges with the next byte, so the ids show whether it shares a piece with the next character.
+    markers = "a1!"
+    tokens = [start + bytes([byte]) for start in (b"", *map(str.encode, markers)) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    characters = (chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000)
+    texts = [marker + marker.join(block) for block in batched(characters, 256) for marker in markers]
+    library = library_encoding(ranks)
+    for text, ids in zip(texts, bpe.TextEncoder(ranks).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25), st.lists(st.text("abc")))
 def test_any_vocabulary_is_followed_even_while_arcs_are_forgotten(tokens, pieces):
