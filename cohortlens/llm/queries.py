@@ -39,7 +39,7 @@ def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of fifty words that an earlier one has, with what was cut and why."""
+    """Every document without the passages of fifty or more words that an earlier one has, with what was cut and why."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir))
     return cleaned.withColumn("n_spans", F.size("removed").cast("long"))
 
