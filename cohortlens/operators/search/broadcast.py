@@ -6,21 +6,14 @@ side comes as an Arrow table, which the caller collects after checking its size.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from cohortlens.operators.ranks import first_rows
-from cohortlens.operators.search.kernel import (
-    LARGEST_DISTANCE,
-    as_matrix,
-    best_matches,
-    hit_table,
-    ranks_within,
-    unit_rows,
-)
+from cohortlens.operators.search.kernel import as_matrix, best_matches, hit_table, ranks_within, unit_rows
+from cohortlens.operators.search.matches import Matches
 
 # Each scan task emits k rows per query, so this bounds the rows that meet in one query's final merge.
 MAX_SCAN_TASKS = 32_768
@@ -44,25 +37,14 @@ def search_few_queries(queries: pa.Table, base: DataFrame, k: int) -> DataFrame:
     if not queries.num_rows:
         return keep_best(spark.createDataFrame([], schema), k)
     shared = spark.sparkContext.broadcast((queries["query_id"].combine_chunks(), as_matrix(queries["embedding"])))
-    order = [(column, "ascending") for column in ("query_id", "distance", "neighbor_id")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, query_matrix = shared.value
-        query_vectors = unit_rows(query_matrix)
-        best, reach = None, np.full(len(query_vectors), LARGEST_DISTANCE)
+        matches = Matches(query_matrix, k)
         for batch in batches:
-            block = pa.table(batch).sort_by("neighbor_id")
-            base_vectors = unit_rows(as_matrix(block["embedding"]))
-            rows, found, distance = best_matches(query_vectors, base_vectors, k, max_distance=reach)
-            # Until the end, query_id holds the query's row number.
-            hits = hit_table(pa.array(rows), block.drop_columns("embedding").take(found), distance)
-            if best is not None:
-                hits = pa.concat_tables([best, hits]).sort_by(order)
-            ranks = ranks_within(hits["query_id"].to_numpy())
-            best, last = hits.take(np.flatnonzero(ranks <= k)), hits.take(np.flatnonzero(ranks == k))
-            reach[last["query_id"].to_numpy()] = last["distance"].to_numpy()
-        if best is not None:
-            yield from best.set_column(0, "query_id", query_ids.take(best["query_id"])).to_batches()
+            matches.compare(pa.table(batch))
+        for hits in matches.hits(query_ids):
+            yield from hits.drop_columns("hit_rank").to_batches()
 
     return keep_best(base.coalesce(MAX_SCAN_TASKS).mapInArrow(scan, schema), k)
 
