@@ -16,7 +16,7 @@ _SIMILARITY_SLACK = 1e-12
 _ANGLE_SLACK = 1e-6
 
 # Vectors are compared with all centres in slices of about this many pairs.
-_PAIRS_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 19
 
 
 class Cells(NamedTuple):

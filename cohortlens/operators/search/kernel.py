@@ -1,6 +1,6 @@
 """What one task does in a search: find the best matches between two blocks of vectors."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +9,9 @@ DISTANCE_DECIMALS = 9
 LARGEST_DISTANCE = 2.0
 
 # Similarities computed at once, and pairs measured at once. Both bound a task's working memory.
-_SCREENED_PAIRS = 1 << 22
+_SCREENED_PAIRS = 1 << 20
 _MEASURED_PAIRS = 128
 
-Block = tuple[np.ndarray, np.ndarray]
-
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
@@ -30,16 +28,12 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def best_matches(
-    queries: np.ndarray,
-    base: np.ndarray,
-    k: int,
-    blocks: Iterable[Block] | None = None,
-    max_distance: np.ndarray | None = None,
+    queries: np.ndarray, base: np.ndarray, k: int, max_distance: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query rows, base rows and distances of each query's ``k`` best matches, in that order of sorting.
 
-    Both matrices hold unit rows, and ties go to the earlier base row. ``blocks`` limits the comparison to
-    disjoint (query rows, ascending base rows) rectangles. Matches beyond a query's ``max_distance`` may be left out.
+    Both matrices hold unit rows, and ties go to the earlier base row. Matches beyond a query's ``max_distance`` may be
+    left out.
 
     Pairs are screened in single precision, with a margin that covers its worst rounding error. Those that pass
     are measured one by one in double precision, so a pair's distance does not depend on its block.
@@ -50,25 +44,21 @@ def best_matches(
     best = np.full((len(queries), k), -np.inf, dtype=np.float32)
     if max_distance is not None:
         best[:] = 1 - max_distance[:, None]
-    if blocks is None:
-        blocks = [(np.arange(len(queries)), np.arange(len(base)))]
 
     passed = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))]
-    for block_rows, columns in blocks:
-        members = rough_base[columns]
-        for rows in _pieces(block_rows, max(1, _SCREENED_PAIRS // len(columns))):
-            similarity = rough_queries[rows] @ members.T
-            improves = similarity.max(axis=1) >= best[rows, 0] - margin
-            rows, similarity = rows[improves], similarity[improves]
-            merged = np.hstack([best[rows], similarity])
-            merged.partition(-k, axis=1)
-            best[rows] = merged[:, -k:]
-            passes = similarity >= best[rows, :1] - margin
-            crowded = np.count_nonzero(passes, axis=1) > 2 * k + 16
-            if crowded.any():
-                passes[crowded] = _break_ties(queries[rows[crowded]], base[columns], k)
-            row, column = np.divmod(np.flatnonzero(passes), len(columns))
-            passed.append((rows[row], columns[column], similarity[row, column]))
+    for rows in _pieces(np.arange(len(queries)), max(1, _SCREENED_PAIRS // len(base))):
+        similarity = rough_queries[rows] @ rough_base.T
+        improves = similarity.max(axis=1) >= best[rows, 0] - margin
+        rows, similarity = rows[improves], similarity[improves]
+        merged = np.hstack([best[rows], similarity])
+        merged.partition(-k, axis=1)
+        best[rows] = merged[:, -k:]
+        passes = similarity >= best[rows, :1] - margin
+        crowded = np.count_nonzero(passes, axis=1) > 2 * k + 16
+        if crowded.any():
+            passes[crowded] = _break_ties(queries[rows[crowded]], base, k)
+        row, column = np.divmod(np.flatnonzero(passes), len(base))
+        passed.append((rows[row], column, similarity[row, column]))
 
     query_rows, base_rows, similarity = map(np.concatenate, zip(*passed))
     remains = similarity >= best[query_rows, 0] - margin

@@ -5,8 +5,6 @@ cells it needs there. A region with too many vectors is cut into parts and one w
 each part meets each slice in one tile.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -14,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.search.broadcast import hit_schema
 from cohortlens.operators.search.families import CellTable
-from cohortlens.operators.search.kernel import Block, as_matrix, best_matches, hit_table, unit_rows
+from cohortlens.operators.search.kernel import as_matrix, hit_table
+from cohortlens.operators.search.matches import Matches
 from cohortlens.settings import BROADCAST_ROWS, VECTORS_PER_TASK
 from cohortlens.storage.workspace import materialize
 
@@ -87,22 +86,14 @@ def _each_of(count: str) -> Column:
 
 
 def _match_tile(queries: pa.Table, base: pa.Table, k: int) -> pa.Table:
-    base = base.sort_by("neighbor_id")
-    neighbors = base.drop_columns(["embedding", "cell", "tile", "task"])
+    members, member_cells = base.drop_columns(["cell", "tile", "task"]), base["cell"].to_numpy()
+    no_hits = hit_table(queries["query_id"][:0], members.drop_columns("embedding")[:0], np.empty(0))
     if not (queries.num_rows and base.num_rows):
-        return hit_table(queries["query_id"][:0], neighbors[:0], np.empty(0))
-    rows, found, distance = best_matches(
-        unit_rows(as_matrix(queries["vector"])),
-        unit_rows(as_matrix(base["embedding"])),
-        k,
-        _cell_blocks(queries["cells"].combine_chunks(), base["cell"].to_numpy()),
-        queries["max_distance"].to_numpy(),
-    )
-    return hit_table(queries["query_id"].take(rows), neighbors.take(found), distance)
-
-
-def _cell_blocks(wanted_cells: pa.ListArray, member_cells: np.ndarray) -> Iterator[Block]:
-    """For each cell of a tile, the queries that want it and the vectors in it."""
-    visitors, wanted = wanted_cells.value_parent_indices().to_numpy(), wanted_cells.flatten().to_numpy()
-    for cell in np.unique(member_cells):
-        yield visitors[wanted == cell], np.flatnonzero(member_cells == cell)
+        return no_hits
+    matches = Matches(as_matrix(queries["vector"]), k, queries["max_distance"].to_numpy())
+    routes = queries["cells"].combine_chunks()
+    visitors, wanted = routes.value_parent_indices().to_numpy(), routes.flatten().to_numpy()
+    for cell in np.intersect1d(member_cells, wanted):
+        matches.compare(members.filter(member_cells == cell), visitors[wanted == cell])
+    found = [hits.drop_columns("hit_rank") for hits in matches.hits(queries["query_id"])]
+    return pa.concat_tables(found) if found else no_hits

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from cohortlens.operators.search.matches import Matches
+from cohortlens.operators.search.tiles import _match_tile
 from tests.support import assert_same_rows
 from tests.test_search import all_pairs, expected_hits, population
 
@@ -33,3 +34,11 @@ def test_a_large_batch_is_never_widened_whole():
     vectors = np.random.default_rng(1).standard_normal((24_000, 384), np.float32)
     base = pa.table({"neighbor_id": range(len(vectors)), "embedding": list(vectors)})
     assert peak_bytes(lambda: Matches(vectors[:200], 10).compare(base)) < vectors.nbytes
+
+
+def test_a_tile_is_never_widened_whole():
+    vectors, ids = np.random.default_rng(2).standard_normal((16_000, 384), np.float32), np.arange(16_000)
+    column, cells, limits = pa.array(list(vectors)), ids % 32, np.full(len(ids), 2.0)
+    queries = pa.table({"query_id": ids, "vector": column, "max_distance": limits, "cells": list(cells[:, None])})
+    base = pa.table({"neighbor_id": ids, "embedding": column, "cell": cells, "tile": 0 * ids, "task": 0 * ids})
+    assert peak_bytes(lambda: _match_tile(queries, base, 3)) < vectors.nbytes
