@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cohortlens.operators.joins import lookup_join
+from cohortlens.operators.joins import fits_broadcast, lookup_join
 from cohortlens.storage.filesystem import Location
 from cohortlens.storage.tables import StoredTable
 from cohortlens.storage.workspace import materialize
@@ -23,6 +23,9 @@ logger = logging.getLogger(__name__)
 # A record of several lines that is longer than this can only be the rest of a file behind an unclosed quote.
 MAX_RECORD_BYTES = 32 << 20
 
+# Quotes are followed through blocks of at most so many lines, of which one task sorts several.
+LINES_PER_BLOCK, _LINES_PER_TASK = 16_384, 262_144
+
 # Possessive quantifiers keep long fields off the stack.
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
@@ -172,14 +175,26 @@ def _quoted_so_far(opens: Column, stays_open: Column, in_order: WindowSpec) -> C
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the number of its ``record`` in its file, and say whether it ``is_whole``.
+    """Say whether each line ``is_whole``, and give the others the number of their ``record`` in its file."""
+    lines = lines.withColumn("line", F.col("order.line"))
+    parts = materialize(_record_parts(lines))
+    # A hash join on these few narrow rows spares the texts a sort.
+    parts = parts.hint("broadcast" if fits_broadcast(parts) else "shuffle_hash")
+    return lines.join(parts, "line", "left").withColumn("is_whole", F.col("record").isNull())
+
+
+def _record_parts(lines: DataFrame) -> DataFrame:
+    """The ``line`` and ``record`` numbers of the lines that are only part of a record, found without moving any text.
 
     A block cannot know whether it begins inside quotes, so it works out both cases. One row per block then decides.
     """
     in_block = Window.partitionBy("file", "block").orderBy("order.line")
     stays_open = ~F.col("text").contains('"') | F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES)
     quoted = F.col("quoted")
-    lines = lines.withColumns({"block": F.col("order.block"), "stays_open": stays_open})
+    block = F.struct("order.block", F.expr(f"line DIV {LINES_PER_BLOCK}").alias("run")).alias("block")
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, lines.count() // _LINES_PER_TASK)
+    lines = lines.select("file", "order", "opens", block, stays_open.alias("stays_open"))
+    lines = lines.repartition(tasks, "file", "block")
     lines = lines.withColumn("quoted", _quoted_so_far(F.col("opens"), F.col("stays_open"), in_block))
     ended = F.array(*(F.count_if(~quoted[case]).over(in_block) for case in (0, 1)))
     continues = F.coalesce(F.lag(quoted).over(in_block), F.lit([False, True]))
@@ -190,13 +205,9 @@ def _number_records(lines: DataFrame) -> DataFrame:
     blocks = blocks.withColumn("ends_quoted", _quoted_so_far(quoted[0], quoted[1], in_file)[0])
     blocks = blocks.withColumn("case", F.lag("ends_quoted", default=False).over(in_file).cast("int"))
     blocks = blocks.withColumn("before", F.sum(F.col("ended")[case]).over(in_file) - F.col("ended")[case])
-    return lookup_join(lines, blocks.select("file", "block", "case", "before"), ["file", "block"]).select(
-        "file",
-        "order",
-        "text",
-        (F.col("before") + F.col("ended")[case] + quoted[case].cast("int")).alias("record"),
-        (~quoted[case] & ~F.col("continues")[case]).alias("is_whole"),
-    )
+    placed = lookup_join(lines, blocks.select("file", "block", "case", "before"), ["file", "block"])
+    record = F.col("before") + F.col("ended")[case] + quoted[case].cast("int")
+    return placed.where(quoted[case] | F.col("continues")[case]).select("order.line", record.alias("record"))
 
 
 def _join_lines(numbered: DataFrame) -> DataFrame:

@@ -92,3 +92,16 @@ def test_columns_are_found_with_their_case(spark, tmp_path):
     header = "Id,patient,PATIENT,encounterclass,description,line_no"
     data_dir = encounters(tmp_path, f"{header}\ne1,wrong,007,inpatient,ICU,2\ne2,wrong,007,inpatient,later,1\n")
     assert [tuple(row) for row in records.encounter_notes(spark, data_dir).collect()] == [("007", "ICU later", 0, 2)]
+
+
+def test_quotes_are_followed_in_short_blocks_without_the_texts(spark, tmp_path, monkeypatch):
+    stored, materialize = [], csv_reader.materialize
+    monkeypatch.setattr(csv_reader, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    monkeypatch.setattr(csv_reader, "LINES_PER_BLOCK", 50)
+    note = "line\n" * 120
+    location = Location(spark, encounters(tmp_path, f'{HEADER}\ne,first,wellness,"{note}"\n{VISITS}'))
+    read = by_key(read_csv(location / "encounters.csv"), "PATIENT")
+    assert len(read) == 1_001 and read["first"]["DESCRIPTION"] == note
+    (followed,) = (rows for rows in stored if "quoted" in rows.columns)
+    assert "text" not in followed.columns
+    assert max(size for _, size in followed.groupBy("block").count().collect()) == 50
