@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cohortlens import settings
-from cohortlens.operators.search import nearest, partitioned, sweep
+from cohortlens.operators.search import nearest, partitioned, sweep, update_nearest
 from tests.support import assert_same_rows
 from tests.test_search import DIM, all_pairs, expected_hits, frame, population
 
@@ -24,3 +24,13 @@ def test_queries_stay_in_their_own_region(spark, monkeypatch):
     queries, base = np.vstack([population(300, 1), noise[:100]]), np.vstack([population(300, 2), noise[100:]])
     hits = nearest(frame(spark, queries), frame(spark, base), 10, payload=["row"], dim=DIM)
     assert_same_rows(hits, expected_hits(all_pairs(queries, base), 10))
+
+
+def test_an_update_over_many_regions_equals_a_new_search(spark):
+    draw = np.random.default_rng(8)
+    before = (draw.normal(size=(700, 6)) @ draw.normal(size=(6, 384))).astype(np.float32).astype(np.float64)
+    after = np.vstack([before[-40:] + draw.normal(scale=0.1, size=(40, 384)), before[40:]])
+    old, new = (expected_hits(all_pairs(vectors, vectors), 5).drop_columns("row") for vectors in (before, after))
+    patients = frame(spark, after)
+    changed = patients.where("row < 40").select("patient_id")
+    assert_same_rows(update_nearest(spark.createDataFrame(old), patients, changed, 5), new)
