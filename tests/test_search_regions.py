@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cohortlens import settings
-from cohortlens.operators.search import nearest, partitioned, sweep, update_nearest
+from cohortlens.operators.search import joins, nearest, partitioned, sweep, update_nearest
 from tests.support import assert_same_rows
 from tests.test_search import DIM, all_pairs, expected_hits, frame, population
 
@@ -34,3 +34,17 @@ def test_an_update_over_many_regions_equals_a_new_search(spark):
     patients = frame(spark, after)
     changed = patients.where("row < 40").select("patient_id")
     assert_same_rows(update_nearest(spark.createDataFrame(old), patients, changed, 5), new)
+
+
+@pytest.mark.parametrize(("n_changed", "n_searches"), [(5, 2), (60, 1)])
+def test_an_update_searches_only_once_if_most_patients_lose_a_hit(spark, configure, monkeypatch, n_changed, n_searches):
+    configure(settings.VECTORS_PER_TASK, 100)
+    draw, searches = np.random.default_rng(9), []
+    before = draw.normal(size=(150, 384))
+    after = np.vstack([draw.normal(size=(n_changed, 384)), before[n_changed:]])
+    old, new = (expected_hits(all_pairs(vectors, vectors), 5).drop_columns("row") for vectors in (before, after))
+    monkeypatch.setattr(joins, "nearest", lambda *sides: searches.append(sides) or nearest(*sides))
+    patients = frame(spark, after)
+    changed = patients.where(patients.row < n_changed).select("patient_id")
+    assert_same_rows(update_nearest(spark.createDataFrame(old), patients, changed, 5), new)
+    assert len(searches) == n_searches
