@@ -15,16 +15,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Small enough for the arrays made from one slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 _BYTES_PER_ROW = 64
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def keep_batches_small(spark: SparkSession, megabytes: int = 4) -> None:
-    """Have Spark send texts to Python so many MB at a time instead of 64, unless the session has its own setting.
-
-    Both sides hold several batches at once, outside of the executor's heap.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, f"{megabytes}m")
 
 
 def utf8_bytes(text: Column | str) -> Column:

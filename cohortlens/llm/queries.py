@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe
-from cohortlens.llm.batches import keep_batches_small
 from cohortlens.llm.decontamination import find_leaks
 from cohortlens.llm.expressions import hex_digits
 from cohortlens.llm.html_extraction import extract_main_text
@@ -16,6 +15,7 @@ from cohortlens.llm.passage_dedup import remove_repeated_passages
 from cohortlens.llm.secret_scan import SHAPE_RULES, find_secrets
 from cohortlens.llm.simhash import near_duplicate_groups
 from cohortlens.llm.suffix_dedup import remove_repeated_bytes
+from cohortlens.session import keep_batches_small
 from cohortlens.sources.inputs import read_table, spread
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"

@@ -18,6 +18,7 @@ from cohortlens.operators.search.broadcast import keep_best, search_few_queries,
 from cohortlens.operators.search.cells import Cells
 from cohortlens.operators.search.kernel import as_matrix, unit_rows
 from cohortlens.operators.search.partitioned import CellIndex, sample_rows
+from cohortlens.session import keep_batches_small
 from cohortlens.settings import BROADCAST_VECTORS
 from cohortlens.storage.filesystem import Location
 from cohortlens.storage.tables import Versions
@@ -60,6 +61,7 @@ def nearest(
     """
     _check_k(k)
     spark = base.sparkSession
+    keep_batches_small(spark)
     limit = BROADCAST_VECTORS.of(spark)
     query_vectors, base_vectors = _as_queries(queries, query_id, dim), _as_base(base, base_id, payload, dim)
 

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings and the caller's own. Without ``master``, spark-submit decides."""
@@ -29,6 +31,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder if master is None else builder.master(master)).getOrCreate()
 
 
+def keep_batches_small(spark: SparkSession, megabytes: int = 4) -> None:
+    """Have Spark send rows to Python so many MB at a time instead of 64, unless the session has its own setting.
+
+    Both sides hold several batches at once, outside of the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, f"{megabytes}m")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of the session run in its own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe
-from cohortlens.llm.batches import keep_batches_small
 from cohortlens.llm.decontamination import drop_contaminated
 from cohortlens.llm.expressions import ROW, packed, unpacked
 from cohortlens.llm.language import identify_language, train_language_model
 from cohortlens.llm.line_dedup import drop_boilerplate_lines
 from cohortlens.llm.queries import read_vocabulary
 from cohortlens.llm.simhash import drop_near_duplicates
-from cohortlens.session import build_session
+from cohortlens.session import build_session, keep_batches_small
 from cohortlens.sources.inputs import read_table, require_table, spread
 from cohortlens.storage.journal import RunJournal
 from cohortlens.storage.tables import StoredTable
