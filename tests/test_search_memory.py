@@ -42,3 +42,14 @@ def test_a_tile_is_never_widened_whole():
     queries = pa.table({"query_id": ids, "vector": column, "max_distance": limits, "cells": list(cells[:, None])})
     base = pa.table({"neighbor_id": ids, "embedding": column, "cell": cells, "tile": 0 * ids, "task": 0 * ids})
     assert peak_bytes(lambda: _match_tile(queries, base, 3)) < vectors.nbytes
+
+
+def test_the_matches_of_many_queries_are_merged_in_parts():
+    n_queries, k = 30_000, 50
+    matches, block = Matches(np.ones((n_queries, 4)), k), pa.table({"neighbor_id": range(k)})
+    found = [(rows, np.tile(np.arange(k), (len(rows), 1))) for rows in np.split(np.arange(n_queries), 15)]
+    matches._merge(block, found)
+    rivals = pa.table({"neighbor_id": range(k, 2 * k)})
+    assert peak_bytes(lambda: matches._merge(rivals, found)) < 4 * n_queries * k
+    hits = pa.concat_tables(matches.hits(pa.array(range(n_queries))))
+    assert np.array_equal(hits["neighbor_id"], np.tile(np.arange(k), n_queries))
