@@ -18,6 +18,9 @@ from cohortlens.operators.search.matches import Matches
 # Each scan task emits k rows per query, so this bounds the rows that meet in one query's final merge.
 MAX_SCAN_TASKS = 32_768
 
+# Rather than emit more rows than this for all queries together, a scan has fewer tasks, down to one per core.
+MAX_SCAN_HITS = 1 << 22
+
 
 def hit_schema(queries: StructType, base: StructType, ranked: bool = False) -> StructType:
     """query_id, the base's columns without the vector, distance and, if ``ranked``, hit_rank."""
@@ -46,7 +49,8 @@ def search_few_queries(queries: pa.Table, base: DataFrame, k: int) -> DataFrame:
         for hits in matches.hits(query_ids):
             yield from hits.drop_columns("hit_rank").to_batches()
 
-    return keep_best(base.coalesce(MAX_SCAN_TASKS).mapInArrow(scan, schema), k)
+    tasks = max(MAX_SCAN_HITS // (queries.num_rows * k), spark.sparkContext.defaultParallelism)
+    return keep_best(base.coalesce(min(tasks, MAX_SCAN_TASKS)).mapInArrow(scan, schema), k)
 
 
 def search_small_base(queries: DataFrame, base: pa.Table, k: int) -> DataFrame:

@@ -5,10 +5,11 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from cohortlens.operators.search import broadcast, nearest
 from cohortlens.operators.search.matches import Matches
 from cohortlens.operators.search.tiles import _match_tile
 from tests.support import assert_same_rows
-from tests.test_search import all_pairs, expected_hits, population
+from tests.test_search import DIM, all_pairs, expected_hits, frame, population
 
 
 def peak_bytes(work) -> int:
@@ -53,3 +54,13 @@ def test_the_matches_of_many_queries_are_merged_in_parts():
     assert peak_bytes(lambda: matches._merge(rivals, found)) < 4 * n_queries * k
     hits = pa.concat_tables(matches.hits(pa.array(range(n_queries))))
     assert np.array_equal(hits["neighbor_id"], np.tile(np.arange(k), n_queries))
+
+
+def test_the_matches_of_many_queries_are_held_once_per_core(spark, monkeypatch):
+    merged, keep_best, cores = [], broadcast.keep_best, spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(broadcast, "keep_best", lambda hits, k: merged.append(hits.count()) or keep_best(hits, k))
+    monkeypatch.setattr(broadcast, "MAX_SCAN_HITS", 100, raising=False)
+    queries, base = population(40, 1), population(600, 2)
+    hits = nearest(frame(spark, queries), frame(spark, base).repartition(4 * cores), 5, payload=["row"], dim=DIM)
+    assert_same_rows(hits, expected_hits(all_pairs(queries, base), 5))
+    assert merged[0] <= cores * len(queries) * 5
